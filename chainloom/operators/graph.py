@@ -109,6 +109,7 @@ def tx_vertices(txs: DataFrame) -> DataFrame:
         "block_hash",
         "tx_index",
         "txid",
+        "path",
     )
 
 
@@ -155,10 +156,11 @@ def mined_in_edges(txs: DataFrame) -> DataFrame:
     )
 
 
-def spent_edges(signed_inputs: DataFrame) -> DataFrame:
+def spent_edges(signed_inputs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Spent output (composed from the outpoint, never looked up) to spender."""
     src = C.outpoint_id(F.col("prev_txid"), F.col("prev_index"))
     return signed_inputs.select(
+        *carry,
         F.concat(F.lit("SPENT : "), src).alias("id"),
         F.lit("SPENT").alias("label"),
         src.alias("src"),
@@ -170,7 +172,7 @@ def spent_edges(signed_inputs: DataFrame) -> DataFrame:
     )
 
 
-def _produced_id(outputs: DataFrame | None = None) -> Column:
+def _produced_id() -> Column:
     return C.edge_id(
         F.lit("PRODUCED"), F.col("path"), F.col("seq"), F.col("tx_index"), F.col("txid"), F.col("output_index")
     )
@@ -205,7 +207,7 @@ def locked_at_edges(addressed: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------
 
 
-def _block_elements(blocks: DataFrame, graph_name: str, include_previous: bool) -> DataFrame:
+def _block_elements(blocks: DataFrame, graph_name: str, include_previous: bool, carry: tuple[str, ...]) -> DataFrame:
     v = block_vertices(blocks)
     data = F.struct(
         F.col("prev_hash").alias("PreviousBlockHash"),
@@ -227,10 +229,10 @@ def _block_elements(blocks: DataFrame, graph_name: str, include_previous: bool)
                 _edge_json("PREVIOUS", graph_name, pid, F.col("id"), F.col("prev_hash"), _EMPTY),
             )
         )
-    return v.select(F.explode(F.array(*items)).alias("e")).select("e.*")
+    return v.select(F.explode(F.array(*items)).alias("e"), *carry).select("e.*", *carry)
 
 
-def _tx_elements(txs: DataFrame, graph_name: str) -> DataFrame:
+def _tx_elements(txs: DataFrame, graph_name: str, carry: tuple[str, ...]) -> DataFrame:
     v = tx_vertices(txs)
     base = [
         F.col("version").alias("Version"),
@@ -256,11 +258,11 @@ def _tx_elements(txs: DataFrame, graph_name: str) -> DataFrame:
             _edge_json("MINED_IN", graph_name, mid, F.col("id"), F.col("block_hash"), _EMPTY),
         ),
     ]
-    return v.select(F.explode(F.array(*items)).alias("e")).select("e.*")
+    return v.select(F.explode(F.array(*items)).alias("e"), *carry).select("e.*", *carry)
 
 
-def _spent_elements(signed_inputs: DataFrame, graph_name: str) -> DataFrame:
-    e = spent_edges(signed_inputs)
+def _spent_elements(signed_inputs: DataFrame, graph_name: str, carry: tuple[str, ...]) -> DataFrame:
+    e = spent_edges(signed_inputs, carry)
     data = F.struct(
         F.col("signed_by").alias("SignedBy"),
         F.col("signed_by_address").alias("SignedBy_Address"),
@@ -273,10 +275,11 @@ def _spent_elements(signed_inputs: DataFrame, graph_name: str) -> DataFrame:
         "src",
         "dst",
         _edge_json("SPENT", graph_name, F.col("id"), F.col("src"), F.col("dst"), data).alias("json"),
+        *carry,
     )
 
 
-def _output_elements(addressed: DataFrame, graph_name: str) -> DataFrame:
+def _output_elements(addressed: DataFrame, graph_name: str, carry: tuple[str, ...]) -> DataFrame:
     op = F.col("outpoint")
     txout_data = F.struct(
         F.col("value").alias("Value"),
@@ -304,27 +307,33 @@ def _output_elements(addressed: DataFrame, graph_name: str) -> DataFrame:
             ),
         ),
     ]
-    return addressed.select(F.explode(F.filter(F.array(*items), lambda x: x.isNotNull())).alias("e")).select("e.*")
+    return addressed.select(
+        F.explode(F.filter(F.array(*items), lambda x: x.isNotNull())).alias("e"), *carry
+    ).select("e.*", *carry)
 
 
 def graph_elements(
-    blocks: DataFrame, graph_name: str = GRAPH_NAME, include_previous: bool = True
+    blocks: DataFrame,
+    graph_name: str = GRAPH_NAME,
+    include_previous: bool = True,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """Bag union of every vertex and edge of the given good blocks.
 
     Columns: label, id, src, dst (null for vertices), json.  Nothing is
     removed or merged: a block met twice gives its elements twice.  Pass
     blocks that are materialized (checkpointed) when the result is consumed
-    whole, since four branches read them.
+    whole, since four branches read them.  ``carry`` names occurrence
+    columns (such as ``path``) to keep on every element.
     """
     txs = flatten.explode_transactions(blocks)
     signed = flatten.with_signers(flatten.explode_inputs(txs))
     addressed = addressed_outputs(flatten.explode_outputs(txs))
     return (
-        _block_elements(blocks, graph_name, include_previous)
-        .unionByName(_tx_elements(txs, graph_name))
-        .unionByName(_spent_elements(signed, graph_name))
-        .unionByName(_output_elements(addressed, graph_name))
+        _block_elements(blocks, graph_name, include_previous, carry)
+        .unionByName(_tx_elements(txs, graph_name, carry))
+        .unionByName(_spent_elements(signed, graph_name, carry))
+        .unionByName(_output_elements(addressed, graph_name, carry))
     )
 
 
