@@ -176,14 +176,17 @@ def _spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def decode_lines(lines: DataFrame, spread: bool = True) -> DataFrame:
+def decode_lines(lines: DataFrame, spread: bool = True, occurrence_ids: bool = True) -> DataFrame:
     """Decode hex shard lines (``path``, ``value``) into the ``DECODED`` table.
 
     Each line gets a ``seq`` id that tells repeated lines apart; good lines
     carry header fields and transactions, bad ones an ``error`` and their
-    text in ``bad_value``.
+    text in ``bad_value``.  Streaming plans pass ``spread=False,
+    occurrence_ids=False`` (``seq`` is then 0), since neither applies to an
+    unbounded input.
     """
-    df = lines.select("path", "value").withColumn("seq", F.monotonically_increasing_id())
+    seq = F.monotonically_increasing_id() if occurrence_ids else F.lit(0).cast("long")
+    df = lines.select("path", "value").withColumn("seq", seq)
     if spread:
         df = _spread(df)
     return df.mapInArrow(_decoder(True), schemas.DECODED).withColumn(
@@ -257,3 +260,27 @@ def decode_block_headers(lines: DataFrame) -> DataFrame:
             le_uint(F.substring("h", 153, 8)).alias("nonce"),
         )
     )
+
+
+# Reference SQL of :func:`decode_block_headers` over the selected shard lines.
+BLOCK_HEADERS_SQL = """
+WITH q AS (
+  SELECT path, lower(substr(value, 1, 160)) AS h FROM hex_shard_lines
+  WHERE path LIKE 'output/%' AND path LIKE '%.gz' AND value <> ''
+    AND regexp_full_match(value, '[0-9a-fA-F]*') AND length(value) % 2 = 0 AND length(value) >= 160
+), le AS (
+  SELECT path, h,
+    array_to_string(list_reverse(regexp_extract_all(sha256(unhex(sha256(unhex(h)))), '..')), '') AS block_hash,
+    CAST(('0x' || array_to_string(list_reverse(regexp_extract_all(substr(h, 1, 8), '..')), ''))::UBIGINT AS BIGINT) AS v,
+    array_to_string(list_reverse(regexp_extract_all(substr(h, 9, 64), '..')), '') AS prev_hash,
+    array_to_string(list_reverse(regexp_extract_all(substr(h, 73, 64), '..')), '') AS merkle_root,
+    CAST(('0x' || array_to_string(list_reverse(regexp_extract_all(substr(h, 137, 8), '..')), ''))::UBIGINT AS BIGINT) AS t,
+    CAST(('0x' || array_to_string(list_reverse(regexp_extract_all(substr(h, 145, 8), '..')), ''))::UBIGINT AS BIGINT) AS bits,
+    CAST(('0x' || array_to_string(list_reverse(regexp_extract_all(substr(h, 153, 8), '..')), ''))::UBIGINT AS BIGINT) AS nonce
+  FROM q
+)
+SELECT path, block_hash,
+  CAST(CASE WHEN v >= 2147483648 THEN v - 4294967296 ELSE v END AS INTEGER) AS version,
+  prev_hash, merkle_root, to_timestamp(t) AS time, bits, nonce
+FROM le
+"""

@@ -69,3 +69,51 @@ def hex_lines_by_shard_object(lines: DataFrame, objects: DataFrame) -> DataFrame
         F.coalesce(F.col("n_lines"), F.lit(0)).alias("n_lines"),
         F.coalesce(F.col("n_empty"), F.lit(0)).alias("n_empty"),
     )
+
+
+# Reference SQL for the views above, over tables registered under their own
+# names; tests run it in DuckDB and compare.
+
+SELECTED_SHARD_OBJECTS_SQL = """
+SELECT name, count(*) AS n_listed
+FROM shard_objects
+WHERE name LIKE 'output/%' AND name LIKE '%.gz'
+GROUP BY name
+"""
+
+SHARD_DELIVERIES_SQL = """
+SELECT shard,
+       count(DISTINCT msg_id) AS n_messages,
+       count(DISTINCT CAST(msg_id AS VARCHAR) || ':' || CAST(delivery_no AS VARCHAR)) AS n_deliveries,
+       count(DISTINCT CAST(msg_id AS VARCHAR) || ':' || CAST(delivery_no AS VARCHAR))
+         > count(DISTINCT msg_id) AS redelivered,
+       min(delivered_at) AS first_delivered,
+       max(delivered_at) AS last_delivered
+FROM work_messages
+GROUP BY shard
+"""
+
+LISTING_QUEUE_DIFFERENCE_SQL = """
+WITH listed AS (
+  SELECT DISTINCT name FROM shard_objects WHERE name LIKE 'output/%' AND name LIKE '%.gz'
+), delivered AS (
+  SELECT DISTINCT shard AS name FROM work_messages
+)
+SELECT name, 'listed_only' AS side FROM listed WHERE name NOT IN (SELECT name FROM delivered)
+UNION ALL
+SELECT name, 'delivered_only' AS side FROM delivered WHERE name NOT IN (SELECT name FROM listed)
+"""
+
+LINES_PER_SHARD_OBJECT_SQL = """
+WITH per_path AS (
+  SELECT path AS name, count(*) AS n_lines, count(*) FILTER (WHERE value = '') AS n_empty
+  FROM hex_shard_lines GROUP BY path
+), listed AS (
+  SELECT DISTINCT name FROM shard_objects
+)
+SELECT coalesce(l.name, p.name) AS name,
+       l.name IS NOT NULL AS listed,
+       coalesce(p.n_lines, 0) AS n_lines,
+       coalesce(p.n_empty, 0) AS n_empty
+FROM listed l FULL OUTER JOIN per_path p ON l.name = p.name
+"""

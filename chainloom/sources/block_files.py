@@ -36,3 +36,9 @@ def filter_block_files(files: DataFrame, name_glob: str | None = None) -> DataFr
     )
     name = F.regexp_extract(F.col("path"), r"([^/]*)$", 1)
     return out.filter(name.rlike(f"^{pattern}$"))
+
+
+# Reference SQL of :func:`filter_block_files` without a name filter.
+ALL_BLOCK_FILES_SQL = """
+SELECT path, modification_time, length, content FROM block_files
+"""

@@ -35,3 +35,10 @@ def read_shard_folder(spark: SparkSession, path: str) -> DataFrame:
     return df.select(F.col("_metadata.file_path").alias("path"), "value").filter(
         F.col("value") != ""
     )
+
+
+# Reference SQL of :func:`scan_hex_shards` with the default prefix.
+SELECTED_SHARD_LINES_SQL = """
+SELECT path, value FROM hex_shard_lines
+WHERE path LIKE 'output/%' AND path LIKE '%.gz' AND value <> ''
+"""
