@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from chainloom.functions import columns as C
 
-_NO_GRAPHS = F.array().cast("array<string>")
+def _no_graphs() -> F.Column:
+    return F.array().cast("array<string>")
 
 
 def _text(c) -> F.Column:
@@ -30,7 +31,7 @@ def compact_block_nodes(blocks: DataFrame) -> DataFrame:
         F.lit("MerkleRoot"), F.col("merkle_root"),
     )
     return blocks.select(
-        F.col("block_hash").alias("id"), F.lit("block").alias("label"), _NO_GRAPHS.alias("graph"), props.alias("props")
+        F.col("block_hash").alias("id"), F.lit("block").alias("label"), _no_graphs().alias("graph"), props.alias("props")
     )
 
 
@@ -44,5 +45,5 @@ def compact_tx_nodes(txs: DataFrame) -> DataFrame:
         F.lit("version"), _text(F.col("version")),
     )
     return txs.select(
-        F.col("txid").alias("id"), F.lit("transaction").alias("label"), _NO_GRAPHS.alias("graph"), props.alias("props")
+        F.col("txid").alias("id"), F.lit("transaction").alias("label"), _no_graphs().alias("graph"), props.alias("props")
     )

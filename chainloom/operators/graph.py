@@ -31,7 +31,9 @@ LABELS = VERTEX_LABELS + EDGE_LABELS
 
 JSON_OPTIONS = {"ignoreNullFields": "false"}
 
-_EMPTY = F.create_map().cast("map<string,string>")
+def _empty() -> Column:
+    """An empty property bag; serializes as ``{}``."""
+    return F.create_map().cast("map<string,string>")
 
 
 def _meta(label: str, graph_name: str) -> Column:
@@ -226,7 +228,7 @@ def _block_elements(blocks: DataFrame, graph_name: str, include_previous: bool,
                 pid,
                 F.col("id"),
                 F.col("prev_hash"),
-                _edge_json("PREVIOUS", graph_name, pid, F.col("id"), F.col("prev_hash"), _EMPTY),
+                _edge_json("PREVIOUS", graph_name, pid, F.col("id"), F.col("prev_hash"), _empty()),
             )
         )
     return v.select(F.explode(F.array(*items)).alias("e"), *carry).select("e.*", *carry)
@@ -255,7 +257,7 @@ def _tx_elements(txs: DataFrame, graph_name: str, carry: tuple[str, ...]) -> Dat
             mid,
             F.col("id"),
             F.col("block_hash"),
-            _edge_json("MINED_IN", graph_name, mid, F.col("id"), F.col("block_hash"), _EMPTY),
+            _edge_json("MINED_IN", graph_name, mid, F.col("id"), F.col("block_hash"), _empty()),
         ),
     ]
     return v.select(F.explode(F.array(*items)).alias("e"), *carry).select("e.*", *carry)
@@ -291,19 +293,19 @@ def _output_elements(addressed: DataFrame, graph_name: str, carry: tuple[str, ..
     address_json = F.when(
         F.col("public_key").isNotNull(),
         _vertex_json("address", graph_name, F.col("address"), F.struct(F.col("public_key").alias("Public_Key"))),
-    ).otherwise(_vertex_json("address", graph_name, F.col("address"), _EMPTY))
+    ).otherwise(_vertex_json("address", graph_name, F.col("address"), _empty()))
     lid = _locked_at_id()
     items = [
         _element("txout", op, None, None, _vertex_json("txout", graph_name, op, txout_data)),
         _element(
-            "PRODUCED", pid, F.col("txid"), op, _edge_json("PRODUCED", graph_name, pid, F.col("txid"), op, _EMPTY)
+            "PRODUCED", pid, F.col("txid"), op, _edge_json("PRODUCED", graph_name, pid, F.col("txid"), op, _empty())
         ),
         F.when(has_address, _element("address", F.col("address"), None, None, address_json)),
         F.when(
             has_address,
             _element(
                 "LOCKED_AT", lid, op, F.col("address"),
-                _edge_json("LOCKED_AT", graph_name, lid, op, F.col("address"), _EMPTY),
+                _edge_json("LOCKED_AT", graph_name, lid, op, F.col("address"), _empty()),
             ),
         ),
     ]

@@ -1,0 +1,124 @@
+"""Decoding and graph building on small tables built by the tests."""
+
+import datetime
+
+from pyspark.sql import functions as F
+
+from chainloom.operators import decode, flatten, framing, graph
+from chainloom.plans.decoding import ingest_counts
+from chainloom.sources import shards
+from fixtures import GENESIS, GENESIS_HASH, SEGWIT, SEGWIT_HASH, frame
+
+
+def _files(spark, files):
+    when = datetime.datetime(2020, 1, 1)
+    rows = [(p, when, len(c), bytearray(c)) for p, c in files]
+    return spark.createDataFrame(rows, "path string, modification_time timestamp, length long, content binary")
+
+
+def _lines(spark, rows):
+    return spark.createDataFrame(rows, "path string, value string")
+
+
+def test_files_to_block_summary(spark):
+    files = _files(
+        spark,
+        [
+            ("blocks/blk00000.dat", frame(GENESIS) + frame(SEGWIT) + bytes(16)),
+            ("blocks/blk00001.dat", frame(GENESIS) + bytes.fromhex("f9be")),
+            ("blocks/backup/blk00000.dat", frame(GENESIS) + frame(SEGWIT)),
+            ("blocks/empty.dat", b""),
+            ("blocks/blk00002.dat", bytes.fromhex("f9beb4d900000000")),
+        ],
+    )
+    results = {r.path: r for r in framing.route_file_results(files).collect()}
+    assert results["blocks/blk00001.dat"].ok is False and results["blocks/blk00001.dat"].error
+    assert results["blocks/empty.dat"].ok and results["blocks/empty.dat"].n_frames == 0
+    assert results["blocks/blk00000.dat"].end_offset == len(frame(GENESIS) + frame(SEGWIT))
+    frames = framing.split_block_frames(files)
+    assert frames.count() == 5
+    good = decode.good_blocks(decode.decode_frames(frames))
+    summary = {
+        r.block_hash: (r.n_tx, r.total_out)
+        for r in good.select("block_hash", F.size("txs").alias("n_tx"),
+                             F.aggregate("txs", F.lit(0).cast("long"), lambda a, t: a + t["total_out"]).alias("total_out"))
+        .distinct().collect()
+    }
+    assert summary == {GENESIS_HASH: (1, 5000000000), SEGWIT_HASH: (2, 5000016000)}
+
+
+def test_quarantine_law_and_report(spark):
+    rows = [
+        ("output/part-00000.gz", GENESIS),
+        ("output/part-00000.gz", "not hex"),
+        ("output/part-00000.gz", SEGWIT),
+        ("output/part-00001.gz", GENESIS[:170]),
+        ("output/part-00001.gz", GENESIS.upper()),
+        ("output/part-00001.gz", ""),
+        ("output/part-00002", GENESIS),
+        ("output-old/part-00003.gz", GENESIS),
+    ]
+    scanned = shards.scan_hex_shards(_lines(spark, rows))
+    assert scanned.count() == 5
+    decoded = decode.decode_lines(scanned)
+    bad = decode.quarantine_bad_blocks(decoded).collect()
+    assert sorted(r.value for r in bad) == sorted(["not hex", GENESIS[:170]])
+    assert all(r.error for r in bad)
+    assert decode.good_blocks(decoded).count() + len(bad) == scanned.count()
+    report = {r.path: (r.n_ok, r.n_failed) for r in ingest_counts(decoded).collect()}
+    assert report == {"output/part-00000.gz": (2, 1), "output/part-00001.gz": (1, 1)}
+
+
+def test_segwit_block_graph_counts(spark):
+    blocks = decode.good_blocks(decode.decode_lines(_lines(spark, [("output/a.gz", SEGWIT)])))
+    counts = {r.label: r.n for r in graph.count_by_label(graph.graph_elements(blocks)).collect()}
+    assert counts == {
+        "block": 1, "tx": 2, "txout": 8, "address": 4, "PREVIOUS": 1,
+        "MINED_IN": 2, "SPENT": 3, "PRODUCED": 8, "LOCKED_AT": 4,
+    }
+    addresses = graph.address_vertices(
+        graph.addressed_outputs(flatten.explode_outputs(flatten.explode_transactions(blocks)))
+    ).collect()
+    assert {a.id for a in addresses} == {"1BgGZ9tcN4rm9KBzDn7KprQz87SZ26SAMH"}
+    assert sum(a.public_key is not None for a in addresses) == 1
+
+
+def test_genesis_json_documents(spark):
+    import json
+
+    blocks = decode.good_blocks(decode.decode_lines(_lines(spark, [("output/a.gz", GENESIS)])))
+    docs = {r.label: json.loads(r.json) for r in graph.graph_elements(blocks).collect()}
+    block = docs["block"]
+    assert block["Id"] == GENESIS_HASH
+    assert block["Meta"] == {"Label": "block", "Graphs": ["Bitcion"]}
+    assert block["Data"]["Time"] == "2009-01-03T18:15:05+00:00"
+    assert block["Data"]["Difficulty"] == {"Difficulty": 1.0}
+    assert block["Data"]["Nonce"] == 2083236893
+    mined = docs["MINED_IN"]
+    assert mined["Id"] == GENESIS_HASH + "-0" and mined["Target"] == GENESIS_HASH and mined["Data"] == {}
+    tx = docs["tx"]["Data"]
+    assert tx["IsCoinBase"] is True and tx["ScriptLength"] == 77 and tx["LockTime"] == "Height : 0"
+    assert docs["address"]["Id"] == "1A1zP1eP5QGefi2DMPTfTL5SLmv7DivfNa"
+    assert "Public_Key" in docs["address"]["Data"]
+    assert "SPENT" not in docs
+
+
+def test_edge_ids_distinct_for_repeated_blocks(spark):
+    lines = _lines(spark, [("output/a.gz", SEGWIT), ("output/a.gz", SEGWIT), ("output/b.gz", SEGWIT)])
+    blocks = decode.good_blocks(decode.decode_lines(lines))
+    elements = graph.graph_elements(blocks)
+    random_ids = elements.filter(F.col("label").isin("PREVIOUS", "PRODUCED", "LOCKED_AT"))
+    assert random_ids.count() == 3 * (1 + 8 + 4)
+    assert random_ids.select("id").distinct().count() == random_ids.count()
+    assert random_ids.filter(~F.col("id").rlike("^[A-Za-z0-9+/]{22}$")).count() == 0
+
+
+def test_lock_time_and_difficulty_text(spark):
+    df = spark.createDataFrame([(100, 0x1D00FFFF), (1514764800, 0x1B04864C), (4294967295, 0x1D000000)],
+                               "lock_time long, bits long")
+    from chainloom.functions import columns as C
+
+    rows = df.select(C.lock_time_text(F.col("lock_time")).alias("t"), C.difficulty(F.col("bits")).alias("d")).collect()
+    assert rows[0].t == "Height : 100" and rows[0].d == 1.0
+    assert rows[1].t == "Date : 01/01/2018 00:00:00 +00:00" and round(rows[1].d, 6) == 14484.162361
+    assert rows[2].t == "Date : 02/07/2106 06:28:15 +00:00" and rows[2].d is None
