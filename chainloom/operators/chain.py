@@ -145,16 +145,19 @@ def heights_with_jumps(distinct: DataFrame, keep_jumps: bool = False) -> tuple[D
     Returns ``(heights, jumps)``: heights has block_hash, height, root_hash;
     ``jumps[k]`` (when ``keep_jumps``) lists ``(block_hash, anc)`` pairs
     where anc is exactly 2^k blocks up, for every block at least that high.
-    Only unfinished blocks take part in a round's join.
+    Only unfinished blocks take part in a round's join; those are exactly the
+    blocks whose pointer spans 2^k, so the jump tables are the checkpointed
+    round states themselves and cost nothing extra.
     """
-    state = materialize(_jump_state(distinct))
+    nodes = materialize(distinct.select("block_hash", "prev_hash"))
+    state = materialize(_jump_state(nodes))
     jumps: list[DataFrame] = []
     while True:
         active = state.filter(~F.col("done"))
         if active.isEmpty():
             break
         if keep_jumps:
-            jumps.append(materialize(active.select("block_hash", "anc")))
+            jumps.append(active.select("block_hash", "anc"))
         look = state.select(
             F.col("block_hash").alias("anc"),
             F.col("anc").alias("next_anc"),

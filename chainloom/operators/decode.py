@@ -243,7 +243,7 @@ def decode_block_headers(lines: DataFrame) -> DataFrame:
     160 digits long; bytes after the header are not looked at.
     """
     v = F.col("value")
-    ok = v.rlike("^[0-9a-fA-F]*$") & (F.length(v) % 2 == 0) & (F.length(v) >= 160)
+    ok = v.rlike("^[0-9a-fA-F]*\\z") & (F.length(v) % 2 == 0) & (F.length(v) >= 160)
     h = F.lower(F.substring(v, 1, 160))
     version = le_uint(F.substring(F.col("h"), 1, 8))
     return (
