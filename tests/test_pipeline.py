@@ -122,3 +122,16 @@ def test_lock_time_and_difficulty_text(spark):
     assert rows[0].t == "Height : 100" and rows[0].d == 1.0
     assert rows[1].t == "Date : 01/01/2018 00:00:00 +00:00" and round(rows[1].d, 6) == 14484.162361
     assert rows[2].t == "Date : 02/07/2106 06:28:15 +00:00" and rows[2].d is None
+
+
+def test_block_file_name_filter(spark):
+    from chainloom.sources.block_files import filter_block_files
+
+    files = _files(
+        spark,
+        [("blocks/blk00000.dat", b""), ("blocks/rev00000.dat", b""), ("blocks/index/LOG", b""),
+         ("blocks/backup/blk00001.dat", b"")],
+    )
+    kept = sorted(r.path for r in filter_block_files(files, "blk*.dat").collect())
+    assert kept == ["blocks/backup/blk00001.dat", "blocks/blk00000.dat"]
+    assert filter_block_files(files).count() == 4
