@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainloom import schemas
-from chainloom.functions.codec import split_frames
+from chainloom.functions.codec import DecodeError, decode_block, split_frames
 
 _FRAMES_ARROW = pa.schema(
     [
@@ -78,6 +78,63 @@ def _results_of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         yield pa.RecordBatch.from_pydict(out, schema=_RESULTS_ARROW)
 
 
+_REPORT_ARROW = pa.schema(
+    [
+        ("path", pa.string()),
+        ("ok", pa.bool_()),
+        ("n_frames", pa.int32()),
+        ("n_blocks", pa.int32()),
+        ("n_empty", pa.int32()),
+        ("n_bad", pa.int32()),
+        ("ignored_bytes", pa.int64()),
+    ]
+)
+
+FILE_REPORT = (
+    "path string, ok boolean, n_frames int, n_blocks int, n_empty int, n_bad int, ignored_bytes bigint"
+)
+
+
+def _report_of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        out = {name: [] for name in _REPORT_ARROW.names}
+        paths = batch.column("path").to_pylist()
+        contents = batch.column("content")
+        for i, path in enumerate(paths):
+            content = contents[i].as_py() or b""
+            frames, error = split_frames(content)
+            n_blocks = n_empty = n_bad = 0
+            if error is None:
+                for _, start, length in frames:
+                    if length == 0:
+                        n_empty += 1
+                        continue
+                    try:
+                        decode_block(content[start : start + length])
+                        n_blocks += 1
+                    except DecodeError:
+                        n_bad += 1
+            end = frames[-1][1] + frames[-1][2] if frames else 0
+            out["path"].append(path)
+            out["ok"].append(error is None)
+            out["n_frames"].append(len(frames) if error is None else 0)
+            out["n_blocks"].append(n_blocks)
+            out["n_empty"].append(n_empty)
+            out["n_bad"].append(n_bad)
+            out["ignored_bytes"].append(len(content) - end if error is None else None)
+        yield pa.RecordBatch.from_pydict(out, schema=_REPORT_ARROW)
+
+
+def block_file_report(files: DataFrame) -> DataFrame:
+    """Per file, in one pass over its bytes: outcome, frames, decodable,
+    empty and bad payloads, and bytes left after the last frame.
+
+    Files are independent, so this is a single map over the file scan: no
+    shuffle, no join, and each file's content is read once.
+    """
+    return files.select("path", "content").mapInArrow(_report_of_batches, FILE_REPORT)
+
+
 def split_block_frames(files: DataFrame) -> DataFrame:
     """One row per payload of every file that frames cleanly.
 

@@ -171,24 +171,4 @@ def block_tx_summary(spark: SparkSession, folder: str) -> DataFrame:
 def block_file_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per block file: outcome, frames, decodable, empty and bad payloads,
     and bytes left after the last frame."""
-    files = tables.block_files(spark, folder)
-    results = framing.route_file_results(files)
-    frames = framing.split_block_frames(files)
-    empty = frames.filter(F.length("payload") == 0).groupBy("path").agg(F.count("*").alias("n_empty"))
-    decoded = decode.decode_frames(frames).groupBy("path").agg(
-        F.count_if(F.col("error").isNull()).alias("n_blocks"),
-        F.count_if(F.col("error").isNotNull()).alias("n_bad"),
-    )
-    return (
-        results.join(decoded, "path", "left")
-        .join(empty, "path", "left")
-        .select(
-            "path",
-            "ok",
-            "n_frames",
-            F.coalesce(F.col("n_blocks"), F.lit(0)).cast("int").alias("n_blocks"),
-            F.coalesce(F.col("n_empty"), F.lit(0)).cast("int").alias("n_empty"),
-            F.coalesce(F.col("n_bad"), F.lit(0)).cast("int").alias("n_bad"),
-            F.when(F.col("ok"), F.col("length") - F.col("end_offset")).alias("ignored_bytes"),
-        )
-    )
+    return framing.block_file_report(tables.block_files(spark, folder))

@@ -135,3 +135,24 @@ def test_block_file_name_filter(spark):
     kept = sorted(r.path for r in filter_block_files(files, "blk*.dat").collect())
     assert kept == ["blocks/backup/blk00001.dat", "blocks/blk00000.dat"]
     assert filter_block_files(files).count() == 4
+
+
+def test_block_file_report_matches_frames_and_decoding(spark):
+    files = _files(
+        spark,
+        [
+            ("a.dat", frame(GENESIS) + frame("") + frame("00" * 79) + bytes(7)),
+            ("b.dat", frame(GENESIS) + bytes.fromhex("f9be")),
+            ("c.dat", b""),
+        ],
+    )
+    report = {r.path: r for r in framing.block_file_report(files).collect()}
+    a = report["a.dat"]
+    assert (a.ok, a.n_frames, a.n_blocks, a.n_empty, a.n_bad, a.ignored_bytes) == (True, 3, 1, 1, 1, 7)
+    b = report["b.dat"]
+    assert (b.ok, b.n_frames, b.n_blocks, b.ignored_bytes) == (False, 0, 0, None)
+    c = report["c.dat"]
+    assert (c.ok, c.n_frames, c.ignored_bytes) == (True, 0, 0)
+    decoded = decode.decode_frames(framing.split_block_frames(files))
+    assert decoded.filter(F.col("error").isNull()).count() == sum(r.n_blocks for r in report.values())
+    assert decoded.filter(F.col("error").isNotNull()).count() == sum(r.n_bad for r in report.values())
