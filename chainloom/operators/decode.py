@@ -262,7 +262,7 @@ def decode_block_headers(lines: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL of :func:`decode_block_headers` over the selected shard lines.
+# Equivalent SQL of :func:`decode_block_headers` over the selected shard lines.
 BLOCK_HEADERS_SQL = """
 WITH q AS (
   SELECT path, lower(substr(value, 1, 160)) AS h FROM hex_shard_lines

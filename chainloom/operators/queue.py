@@ -71,7 +71,7 @@ def hex_lines_by_shard_object(lines: DataFrame, objects: DataFrame) -> DataFrame
     )
 
 
-# Reference SQL for the views above, over tables registered under their own
+# Equivalent SQL for the views above, over tables registered under their own
 # names; tests run it in DuckDB and compare.
 
 SELECTED_SHARD_OBJECTS_SQL = """

@@ -38,7 +38,7 @@ def filter_block_files(files: DataFrame, name_glob: str | None = None) -> DataFr
     return out.filter(name.rlike(f"^{pattern}$"))
 
 
-# Reference SQL of :func:`filter_block_files` without a name filter.
+# Equivalent SQL of :func:`filter_block_files` without a name filter.
 ALL_BLOCK_FILES_SQL = """
 SELECT path, modification_time, length, content FROM block_files
 """

@@ -37,7 +37,7 @@ def read_shard_folder(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-# Reference SQL of :func:`scan_hex_shards` with the default prefix.
+# Equivalent SQL of :func:`scan_hex_shards` with the default prefix.
 SELECTED_SHARD_LINES_SQL = """
 SELECT path, value FROM hex_shard_lines
 WHERE path LIKE 'output/%' AND path LIKE '%.gz' AND value <> ''

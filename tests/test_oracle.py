@@ -1,4 +1,4 @@
-"""Queries compared with their reference SQL run in DuckDB over the same tables."""
+"""Queries compared with equivalent SQL run in DuckDB over the same tables."""
 
 import os
 
@@ -32,7 +32,7 @@ def _norm(value):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("query, sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, data_root, scale, query, sql):
+def test_matches_equivalent_sql(spark, data_root, scale, query, sql):
     folder = os.path.join(data_root, scale)
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
