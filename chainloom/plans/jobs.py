@@ -90,17 +90,18 @@ def blocks_to_compact_nodes(files: DataFrame, output: str, errors: str, n: int =
 
 
 def queue_build_graph(messages: DataFrame, lines: DataFrame, out: GraphOutput,
-                      graph_name: str = graph.GRAPH_NAME) -> None:
+                      prefix: str = shards.DEFAULT_PREFIX, graph_name: str = graph.GRAPH_NAME) -> None:
     """Convert the shards named by a work queue.
 
-    The set of shards is the distinct names the queue delivered; however
+    Shard lines are selected as in :func:`build_graph` and kept when their
+    shard is among the distinct names the queue delivered; however
     often a shard was delivered, it is converted once per run, and the
     output is partitioned by shard with dynamic overwrite, so a later run
     for a redelivered shard replaces its output instead of adding to it.
     The report lists the shards processed with their line counts.
     """
     delivered = messages.select(F.col("shard").alias("path")).distinct()
-    chosen = lines.filter(F.col("value") != "").join(delivered, "path", "left_semi")
+    chosen = shards.scan_hex_shards(lines, prefix).join(delivered, "path", "left_semi")
     decoded = materialize(decode.decode_lines(chosen))
     bad = decoded.filter(F.col("error").isNotNull()).select(
         "path", F.col("bad_value").alias("value"), "error", F.col("path").alias("shard")

@@ -45,3 +45,33 @@ def test_stream_restart_equals_batch(spark, scratch_dir):
     want_report = {r.path: (r.n_ok, r.n_failed) for r in ingest_counts(decoded).collect()}
     assert got_report == want_report
     assert got_report["output/x/part-00001.gz"] == (0, 1)
+
+
+def test_stream_summary_and_balances_count_repeats_once(spark, scratch_dir):
+    from chainloom.operators import chain, flatten, ledger
+
+    source = f"{scratch_dir}/src"
+    # The SegWit block's second transaction spends its own coinbase output;
+    # arriving twice and in either order must not change the totals.
+    _shard(source, "output/part-00000.gz", [SEGWIT, SEGWIT])
+    summary, balances = f"{scratch_dir}/summary", f"{scratch_dir}/state"
+    shard_stream.stream_block_summary(shard_stream.read_shard_stream(spark, source, 1), summary, f"{scratch_dir}/c1")
+    shard_stream.stream_address_balances(shard_stream.read_shard_stream(spark, source, 1), balances, f"{scratch_dir}/c2")
+    _shard(source, "output/part-00001.gz", [GENESIS, SEGWIT])
+    shard_stream.stream_block_summary(shard_stream.read_shard_stream(spark, source, 1), summary, f"{scratch_dir}/c1")
+    shard_stream.stream_address_balances(shard_stream.read_shard_stream(spark, source, 1), balances, f"{scratch_dir}/c2")
+
+    got = {r.block_hash: (r.n_tx, r.total_out) for r in shard_stream.read_block_summary(spark, summary).collect()}
+    lines = spark.createDataFrame(
+        [("output/part-00000.gz", SEGWIT), ("output/part-00000.gz", SEGWIT),
+         ("output/part-00001.gz", GENESIS), ("output/part-00001.gz", SEGWIT)],
+        "path string, value string",
+    )
+    blocks = decode.good_blocks(decode.decode_lines(lines))
+    want = {r.block_hash: (r.n_tx, r.total_out) for r in chain.distinct_blocks(blocks).collect()}
+    assert got == want and len(got) == 2
+    txs = flatten.explode_transactions(blocks)
+    batch = ledger.address_balances(ledger.outpoints(flatten.explode_outputs(txs)), ledger.spends(flatten.explode_inputs(txs)))
+    streamed = shard_stream.read_address_balances(spark, balances)
+    key = ["address", "n_received", "received", "n_spent", "spent", "balance"]
+    assert sorted(streamed.select(key).collect()) == sorted(batch.select(key).collect())
