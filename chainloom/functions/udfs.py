@@ -20,17 +20,16 @@ from chainloom.functions.script import (
 
 
 @F.pandas_udf(T.StringType())
-def key_hash_address(key_hash: pd.Series) -> pd.Series:
-    """Version 00 Base58Check address of a 20-byte key hash."""
-    return key_hash.map(lambda h: None if h is None else base58check(P2PKH_VERSION, bytes(h)))
+def legacy_address(payload: pd.Series, is_key: pd.Series) -> pd.Series:
+    """Version 00 Base58Check address of a key (hashed first) or a key hash."""
 
+    def one(data, key):
+        if data is None:
+            return None
+        data = bytes(data)
+        return base58check(P2PKH_VERSION, hash160(data) if key else data)
 
-@F.pandas_udf(T.StringType())
-def public_key_address(key_hex: pd.Series) -> pd.Series:
-    """Version 00 Base58Check address of hash160 of a public key given as hex."""
-    return key_hex.map(
-        lambda k: None if k is None else base58check(P2PKH_VERSION, hash160(bytes.fromhex(k)))
-    )
+    return pd.Series([one(d, k) for d, k in zip(payload, is_key)], dtype=object)
 
 
 @F.pandas_udf(T.StringType())

@@ -106,21 +106,18 @@ def classify_output_scripts(outputs: DataFrame) -> DataFrame:
 def with_addresses(outputs: DataFrame) -> DataFrame:
     """Add ``script_type``, ``public_key`` (P2PK) and ``address`` (P2PK, P2PKH).
 
-    Classification is a regex on the script hex; only P2PK and P2PKH rows
-    reach the Base58Check UDFs, and other rows pass null.
+    Classification is a regex on the script hex; one Arrow UDF turns the
+    key (P2PK) or key hash (P2PKH) into the address, and other rows pass
+    null.
     """
     typed = classify_output_scripts(outputs)
     kind = F.col("script_type")
-    key = F.when(kind == "p2pk", C.p2pk_key_hex(F.col("script")))
-    key_hash = F.when(kind == "p2pkh", C.p2pkh_hash(F.col("script")))
-    return (
-        typed.withColumn("public_key", key)
-        .withColumn("_kh", key_hash)
-        .withColumn(
-            "address",
-            F.coalesce(udfs.public_key_address(F.col("public_key")), udfs.key_hash_address(F.col("_kh"))),
-        )
-        .drop("_kh")
+    script = F.col("script")
+    payload = F.when(kind == "p2pk", script.substr(F.lit(2), F.length(script) - 2)).when(
+        kind == "p2pkh", C.p2pkh_hash(script)
+    )
+    return typed.withColumn("public_key", F.when(kind == "p2pk", C.p2pk_key_hex(script))).withColumn(
+        "address", udfs.legacy_address(payload, kind == "p2pk")
     )
 
 
