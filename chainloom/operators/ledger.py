@@ -257,9 +257,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     current = materialize(edges.filter(F.col("u") != F.col("v")).select("u", "v").distinct())
     while True:
         nxt = materialize(_small_star(_large_star(current)))
-        changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
+        before = current.withColumn("before", F.lit(True))
+        after = nxt.withColumn("after", F.lit(True))
+        changed = before.join(after, ["u", "v"], "full_outer").filter(
+            F.col("before").isNull() | F.col("after").isNull()
+        )
         current = nxt
-        if changed == 0:
+        if changed.isEmpty():
             break
     # In the converged star every non-minimal node has one edge, to its minimum.
     label = current.groupBy("u").agg(F.min("v").alias("m"))
