@@ -210,6 +210,17 @@ def decode_frames(frames: DataFrame, spread: bool = True) -> DataFrame:
     )
 
 
+def decode_blocks(df: DataFrame, spread: bool = True) -> DataFrame:
+    """Decode blocks from hex lines (a ``value`` column) or frames (``payload``).
+
+    Hex lines go through :func:`decode_lines`, frames through
+    :func:`decode_frames`; both give the ``DECODED`` table.
+    """
+    if "value" in df.columns:
+        return decode_lines(df, spread)
+    return decode_frames(df, spread)
+
+
 def good_blocks(decoded: DataFrame) -> DataFrame:
     return decoded.filter(F.col("error").isNull())
 

@@ -8,6 +8,7 @@
 * :func:`blocks_to_compact_nodes`: block files to compact nodes.
 * :func:`queue_build_graph`: phase two for the shards a work queue delivered,
   each shard's output replaced, never appended, on redelivery.
+* :func:`dispatch_shards`: the work items, one per selected shard object.
 
 Each job takes DataFrames of its inputs and output folders, and returns the
 folders it wrote.  Decoded blocks feed several writers, so they are
@@ -18,10 +19,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from chainloom.operators import compact, decode, flatten, framing, graph
+from chainloom.operators import compact, decode, flatten, framing, graph, queue
 from chainloom.plans.decoding import ingest_counts
 from chainloom.session import materialize
 from chainloom.sources import shards, sinks
@@ -43,23 +44,40 @@ def extract_blocks(files: DataFrame, output: str, errors: str, n: int = 1800) ->
 
 
 def build_graph(lines: DataFrame, out: GraphOutput, prefix: str = shards.DEFAULT_PREFIX,
-                graph_name: str = graph.GRAPH_NAME, include_previous: bool = True) -> None:
+                graph_name: str = graph.GRAPH_NAME, include_previous: bool = True) -> dict:
     """Phase two: selected shard lines to graph elements by label.
 
     A line that fails to decode yields nothing, is logged with its shard, the
     line and the reason, and the rest of the shard continues.  The ingest
-    report counts good and failed lines per shard.
+    report counts good and failed lines per shard; the totals are returned.
     """
     decoded = materialize(decode.decode_lines(shards.scan_hex_shards(lines, prefix)))
     bad = decoded.filter(F.col("error").isNotNull()).select("path", F.col("bad_value").alias("value"), "error")
     sinks.write_bad_blocks(bad, out.bad_blocks)
     elements = graph.graph_elements(decode.good_blocks(decoded), graph_name, include_previous)
     sinks.write_graph_by_label(elements, out.elements)
-    ingest_counts(decoded).repartition(1).write.mode("overwrite").json(out.report)
+    return _write_report(decoded, out.report)
+
+
+def _write_report(decoded: DataFrame, path: str) -> dict:
+    """Per-shard counts as one JSON file; totals gathered while it is written.
+
+    The totals (shards processed, blocks decoded, blocks failed) come from an
+    ``Observation`` on the same write, so they cost no extra pass.
+    """
+    totals = Observation("ingest_totals")
+    report = ingest_counts(decoded).observe(
+        totals,
+        F.count("*").alias("shards"),
+        F.coalesce(F.sum("n_ok"), F.lit(0)).alias("blocks_ok"),
+        F.coalesce(F.sum("n_failed"), F.lit(0)).alias("blocks_failed"),
+    )
+    report.repartition(1).write.mode("overwrite").json(path)
+    return totals.get
 
 
 def blocks_to_graph(files: DataFrame, out: GraphOutput, errors: str,
-                    graph_name: str = graph.GRAPH_NAME, include_previous: bool = True) -> None:
+                    graph_name: str = graph.GRAPH_NAME, include_previous: bool = True) -> dict:
     """Block files straight to graph elements; a bad payload is logged with
     its file and frame index and only that block is skipped."""
     sinks.write_file_errors(framing.failed_files(framing.route_file_results(files)), errors)
@@ -70,9 +88,7 @@ def blocks_to_graph(files: DataFrame, out: GraphOutput, errors: str,
     sinks.write_bad_blocks(bad, out.bad_blocks)
     elements = graph.graph_elements(decode.good_blocks(decoded), graph_name, include_previous)
     sinks.write_graph_by_label(elements, out.elements)
-    decoded.groupBy("path").agg(
-        F.count_if(F.col("error").isNull()).alias("n_ok"), F.count_if(F.col("error").isNotNull()).alias("n_failed")
-    ).repartition(1).write.mode("overwrite").json(out.report)
+    return _write_report(decoded, out.report)
 
 
 def compact_nodes(blocks: DataFrame) -> DataFrame:
@@ -90,7 +106,7 @@ def blocks_to_compact_nodes(files: DataFrame, output: str, errors: str, n: int =
 
 
 def queue_build_graph(messages: DataFrame, lines: DataFrame, out: GraphOutput,
-                      prefix: str = shards.DEFAULT_PREFIX, graph_name: str = graph.GRAPH_NAME) -> None:
+                      prefix: str = shards.DEFAULT_PREFIX, graph_name: str = graph.GRAPH_NAME) -> dict:
     """Convert the shards named by a work queue.
 
     Shard lines are selected as in :func:`build_graph` and kept when their
@@ -98,7 +114,8 @@ def queue_build_graph(messages: DataFrame, lines: DataFrame, out: GraphOutput,
     often a shard was delivered, it is converted once per run, and the
     output is partitioned by shard with dynamic overwrite, so a later run
     for a redelivered shard replaces its output instead of adding to it.
-    The report lists the shards processed with their line counts.
+    The report lists the shards processed with their line counts; the
+    totals are returned.
     """
     delivered = messages.select(F.col("shard").alias("path")).distinct()
     chosen = shards.scan_hex_shards(lines, prefix).join(delivered, "path", "left_semi")
@@ -112,4 +129,17 @@ def queue_build_graph(messages: DataFrame, lines: DataFrame, out: GraphOutput,
     elements = graph.graph_elements(decode.good_blocks(decoded), graph_name, carry=("path",))
     elements = elements.withColumnRenamed("path", "shard")
     sinks.write_graph_by_label(elements, out.elements, ["shard"])
-    ingest_counts(decoded).repartition(1).write.mode("overwrite").json(out.report)
+    return _write_report(decoded, out.report)
+
+
+def dispatch_shards(objects: DataFrame, path: str, prefix: str = shards.DEFAULT_PREFIX) -> int:
+    """Publish one durable work item per selected shard name.
+
+    Work items are written as one text line per distinct name (committed
+    atomically by the file commit protocol); the number published is
+    gathered by an ``Observation`` on the same write.
+    """
+    published = Observation("published")
+    items = queue.dispatch_shards(objects, prefix).select("name").observe(published, F.count("*").alias("n"))
+    items.write.mode("overwrite").text(path)
+    return published.get["n"]

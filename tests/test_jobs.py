@@ -66,3 +66,20 @@ def test_compact_nodes_round_trip(spark, scratch_dir):
     assert nodes["block"].props["Difficulty"] == "486604799"
     assert nodes["transaction"].props == {"isCoinBase": "true", "isTimeLocked": "false", "memo": None, "version": "1"}
     assert len([f for f in os.listdir(f"{scratch_dir}/nodes") if f.startswith("part-")]) <= 2
+
+
+def test_build_graph_totals_and_dispatch(spark, scratch_dir):
+    lines = spark.createDataFrame(
+        [("output/a.gz", GENESIS), ("output/a.gz", "junk"), ("output/b.gz", SEGWIT), ("other/c.gz", GENESIS)],
+        "path string, value string",
+    )
+    out = jobs.GraphOutput(f"{scratch_dir}/g", f"{scratch_dir}/bad", f"{scratch_dir}/report")
+    totals = jobs.build_graph(lines, out)
+    assert (totals["shards"], totals["blocks_ok"], totals["blocks_failed"]) == (2, 2, 1)
+    objects = spark.createDataFrame(
+        [("output/a.gz",), ("output/a.gz",), ("output/PART-1.GZ",), ("output/x/b.gz",), ("output-old/c.gz",)],
+        "name string",
+    )
+    assert jobs.dispatch_shards(objects, f"{scratch_dir}/items") == 2
+    items = sorted(r.value for r in spark.read.text(f"{scratch_dir}/items").collect())
+    assert items == ["output/a.gz", "output/x/b.gz"]
