@@ -40,14 +40,18 @@ def _meta(label: str, graph_name: str) -> Column:
     return F.struct(F.lit(label).alias("Label"), F.array(F.lit(graph_name)).alias("Graphs"))
 
 
-def _vertex_json(label: str, graph_name: str, id_col: Column, data: Column) -> Column:
+def _vertex_json(label: str, graph_name: str | None, id_col: Column, data: Column) -> Column:
+    if graph_name is None:
+        return F.lit(None).cast("string")
     return F.to_json(
         F.struct(id_col.alias("Id"), _meta(label, graph_name).alias("Meta"), data.alias("Data")),
         JSON_OPTIONS,
     )
 
 
-def _edge_json(label: str, graph_name: str, id_col: Column, src: Column, dst: Column, data: Column) -> Column:
+def _edge_json(label: str, graph_name: str | None, id_col: Column, src: Column, dst: Column, data: Column) -> Column:
+    if graph_name is None:
+        return F.lit(None).cast("string")
     return F.to_json(
         F.struct(
             id_col.alias("Id"),
@@ -209,7 +213,7 @@ def locked_at_edges(addressed: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------
 
 
-def _block_elements(blocks: DataFrame, graph_name: str, include_previous: bool, carry: tuple[str, ...]) -> DataFrame:
+def _block_elements(blocks: DataFrame, graph_name: str | None, include_previous: bool, carry: tuple[str, ...]) -> DataFrame:
     v = block_vertices(blocks)
     data = F.struct(
         F.col("prev_hash").alias("PreviousBlockHash"),
@@ -234,7 +238,7 @@ def _block_elements(blocks: DataFrame, graph_name: str, include_previous: bool,
     return v.select(F.explode(F.array(*items)).alias("e"), *carry).select("e.*", *carry)
 
 
-def _tx_elements(txs: DataFrame, graph_name: str, carry: tuple[str, ...]) -> DataFrame:
+def _tx_elements(txs: DataFrame, graph_name: str | None, carry: tuple[str, ...]) -> DataFrame:
     v = tx_vertices(txs)
     base = [
         F.col("version").alias("Version"),
@@ -263,8 +267,18 @@ def _tx_elements(txs: DataFrame, graph_name: str, carry: tuple[str, ...]) -> Dat
     return v.select(F.explode(F.array(*items)).alias("e"), *carry).select("e.*", *carry)
 
 
-def _spent_elements(signed_inputs: DataFrame, graph_name: str, carry: tuple[str, ...]) -> DataFrame:
-    e = spent_edges(signed_inputs, carry)
+def _spent_elements(inputs: DataFrame, graph_name: str | None, carry: tuple[str, ...]) -> DataFrame:
+    if graph_name is None:
+        src = C.outpoint_id(F.col("prev_txid"), F.col("prev_index"))
+        return inputs.select(
+            F.lit("SPENT").alias("label"),
+            F.concat(F.lit("SPENT : "), src).alias("id"),
+            src.alias("src"),
+            F.col("txid").alias("dst"),
+            F.lit(None).cast("string").alias("json"),
+            *carry,
+        )
+    e = spent_edges(flatten.with_signers(inputs), carry)
     data = F.struct(
         F.col("signed_by").alias("SignedBy"),
         F.col("signed_by_address").alias("SignedBy_Address"),
@@ -281,16 +295,18 @@ def _spent_elements(signed_inputs: DataFrame, graph_name: str, carry: tuple[str,
     )
 
 
-def _output_elements(addressed: DataFrame, graph_name: str, carry: tuple[str, ...]) -> DataFrame:
+def _output_elements(addressed: DataFrame, graph_name: str | None, carry: tuple[str, ...]) -> DataFrame:
     op = F.col("outpoint")
-    txout_data = F.struct(
-        F.col("value").alias("Value"),
-        F.col("script_length").alias("ScriptLength"),
-        F.col("script_asm").alias("Script"),
-    )
+    txout_data = None
+    if graph_name is not None:
+        txout_data = F.struct(
+            F.col("value").alias("Value"),
+            F.col("script_length").alias("ScriptLength"),
+            F.col("script_asm").alias("Script"),
+        )
     pid = _produced_id()
     has_address = F.col("address").isNotNull()
-    address_json = F.when(
+    address_json = F.lit(None).cast("string") if graph_name is None else F.when(
         F.col("public_key").isNotNull(),
         _vertex_json("address", graph_name, F.col("address"), F.struct(F.col("public_key").alias("Public_Key"))),
     ).otherwise(_vertex_json("address", graph_name, F.col("address"), _empty()))
@@ -319,6 +335,7 @@ def graph_elements(
     graph_name: str = GRAPH_NAME,
     include_previous: bool = True,
     carry: tuple[str, ...] = (),
+    with_json: bool = True,
 ) -> DataFrame:
     """Bag union of every vertex and edge of the given good blocks.
 
@@ -326,16 +343,22 @@ def graph_elements(
     removed or merged: a block met twice gives its elements twice.  Pass
     blocks that are materialized (checkpointed) when the result is consumed
     whole, since four branches read them.  ``carry`` names occurrence
-    columns (such as ``path``) to keep on every element.
+    columns (such as ``path``) to keep on every element.  With
+    ``with_json=False`` the documents (and the signer and assembly UDFs
+    that only feed them) are skipped and ``json`` is null.
     """
+    name = graph_name if with_json else None
     txs = flatten.explode_transactions(blocks)
-    signed = flatten.with_signers(flatten.explode_inputs(txs))
-    addressed = addressed_outputs(flatten.explode_outputs(txs))
+    inputs = flatten.explode_inputs(txs)
+    outputs = flatten.with_addresses(flatten.explode_outputs(txs))
+    if with_json:
+        outputs = flatten.with_assembly(outputs)
+    addressed = outputs.withColumn("outpoint", C.outpoint_id(F.col("txid"), F.col("output_index")))
     return (
-        _block_elements(blocks, graph_name, include_previous, carry)
-        .unionByName(_tx_elements(txs, graph_name, carry))
-        .unionByName(_spent_elements(signed, graph_name, carry))
-        .unionByName(_output_elements(addressed, graph_name, carry))
+        _block_elements(blocks, name, include_previous, carry)
+        .unionByName(_tx_elements(txs, name, carry))
+        .unionByName(_spent_elements(inputs, name, carry))
+        .unionByName(_output_elements(addressed, name, carry))
     )
 
 

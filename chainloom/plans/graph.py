@@ -74,7 +74,8 @@ def elements(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def graph_elements(spark: SparkSession, folder: str) -> DataFrame:
-    return elements(spark, folder).select("label", "id", "src", "dst")
+    blocks = inputs.blocks(spark, folder, materialize=True)
+    return graph.graph_elements(blocks, with_json=False).select("label", "id", "src", "dst")
 
 
 def elements_to_json(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,7 +83,8 @@ def elements_to_json(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def group_elements_by_label(spark: SparkSession, folder: str) -> DataFrame:
-    return graph.count_by_label(elements(spark, folder).select("label"))
+    blocks = inputs.blocks(spark, folder, materialize=True)
+    return graph.count_by_label(graph.graph_elements(blocks, with_json=False).select("label"))
 
 
 def graph_invariants(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,7 +94,7 @@ def graph_invariants(spark: SparkSession, folder: str) -> DataFrame:
     PREVIOUS equals block, and SPENT equals the number of non-coinbase inputs.
     """
     blocks = inputs.blocks(spark, folder, materialize=True)
-    counts = graph.count_by_label(graph.graph_elements(blocks).select("label"))
+    counts = graph.count_by_label(graph.graph_elements(blocks, with_json=False).select("label"))
     n_inputs = flatten.explode_inputs(flatten.explode_transactions(blocks)).agg(
         F.count("*").alias("n")
     ).select(F.lit("inputs").alias("label"), "n")
