@@ -2,8 +2,10 @@
 
 The byte walk runs once per block inside ``mapInArrow``; everything after it
 (exploding transactions, hashing ids, classifying scripts, grouping) is
-JVM-side Column work.  Output batches are cut by payload bytes, so a task
-never holds more than a bounded slice of decoded blocks in Python.
+JVM-side Column work.  Input batches are bounded by
+``spark.sql.execution.arrow.maxBytesPerBatch`` (64 MB by default) and output
+batches are cut by payload bytes, so a task never holds more than a bounded
+slice of blocks in Python.
 
 Header-only questions do not need Python at all:
 :func:`decode_block_headers` reads the 80 header bytes with ``unhex``,
