@@ -63,7 +63,6 @@ _DECODED_ARROW = pa.schema(
     ]
 )
 
-_HEADER_KEYS = ("block_hash", "version", "prev_hash", "merkle_root", "time", "bits", "nonce")
 
 
 class _Builder:
