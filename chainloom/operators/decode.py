@@ -24,7 +24,7 @@ from chainloom import schemas
 from chainloom.functions.codec import DecodeError, decode_block, hex_to_bytes
 
 # Flush an Arrow batch once this many payload bytes were decoded into it.
-BATCH_BYTES = 32 * 1024 * 1024
+BATCH_BYTES = 16 * 1024 * 1024
 
 _INPUT_T = pa.struct(
     [

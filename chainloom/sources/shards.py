@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,20 +23,25 @@ def scan_hex_shards(lines: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame
     )
 
 
-def read_shard_folder(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of the gzip text shards under a folder, with each line's shard.
+def read_shard_folder(spark: SparkSession, root: str, prefix: str = DEFAULT_PREFIX) -> DataFrame:
+    """Lines of the gzip text shards under ``root``/``prefix``, at any depth.
 
-    Only names ending ``.gz`` are read, at any depth; empty lines are dropped.
-    Gzip is not splittable, so each shard is one task.
+    Only names ending ``.gz`` (case-sensitive) are read; ``path`` is the
+    object name relative to ``root`` (``output/part-00000.gz``), and empty
+    lines are dropped.  Lines split on ``\n`` only, so a carriage return
+    stays part of its line.  Gzip is not splittable: each shard is one task,
+    and the number of shards is the parallelism of the read.
     """
+    base = root.rstrip("/")
+    local = re.sub(r"^[a-z]+:/+", "/", base)
     df = (
         spark.read.option("pathGlobFilter", "*" + SHARD_SUFFIX)
         .option("recursiveFileLookup", "true")
-        .text(path)
-    )
-    return df.select(F.col("_metadata.file_path").alias("path"), "value").filter(
-        F.col("value") != ""
+        .option("lineSep", "\n")
+        .text(f"{base}/{prefix}")
     )
+    name = F.regexp_extract(F.col("_metadata.file_path"), re.escape(local) + "/(.*)$", 1)
+    return df.select(name.alias("path"), "value").filter(F.col("value") != "")
 
 
 # Equivalent SQL of :func:`scan_hex_shards` with the default prefix.

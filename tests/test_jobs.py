@@ -83,3 +83,30 @@ def test_build_graph_totals_and_dispatch(spark, scratch_dir):
     assert jobs.dispatch_shards(objects, f"{scratch_dir}/items") == 2
     items = sorted(r.value for r in spark.read.text(f"{scratch_dir}/items").collect())
     assert items == ["output/a.gz", "output/x/b.gz"]
+
+
+def test_read_shard_folder_matches_selection(spark, scratch_dir):
+    import gzip
+
+    from chainloom.sources import shards
+
+    rows = [
+        ("output/part-00000.gz", GENESIS),
+        ("output/part-00000.gz", ""),
+        ("output/part-00000.gz", SEGWIT + "\r"),
+        ("output/tmp/part-00001.gz", SEGWIT),
+        ("output/PART-00002.GZ", GENESIS),
+        ("output/part-00003", GENESIS),
+        ("output-old/part-00004.gz", GENESIS),
+    ]
+    by_name = {}
+    for name, value in rows:
+        by_name.setdefault(name, []).append(value)
+    for name, values in by_name.items():
+        path = os.path.join(scratch_dir, name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with gzip.open(path, "wt", newline="") as f:
+            f.write("".join(v + "\n" for v in values))
+    got = sorted(shards.read_shard_folder(spark, scratch_dir).collect())
+    want = sorted(shards.scan_hex_shards(spark.createDataFrame(rows, "path string, value string")).collect())
+    assert got == want
