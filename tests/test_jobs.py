@@ -110,3 +110,23 @@ def test_read_shard_folder_matches_selection(spark, scratch_dir):
     got = sorted(shards.read_shard_folder(spark, scratch_dir).collect())
     want = sorted(shards.scan_hex_shards(spark.createDataFrame(rows, "path string, value string")).collect())
     assert got == want
+
+
+def test_command_line_phases(spark, scratch_dir):
+    from chainloom.__main__ import main
+
+    blocks = os.path.join(scratch_dir, "blocks")
+    os.makedirs(blocks)
+    with open(os.path.join(blocks, "blk00000.dat"), "wb") as f:
+        f.write(frame(GENESIS) + frame(SEGWIT) + bytes(32))
+    with open(os.path.join(blocks, "blk00001.dat"), "wb") as f:
+        f.write(frame(GENESIS) + bytes.fromhex("f9beb4"))
+    with open(os.path.join(blocks, "rev00000.dat"), "wb") as f:
+        f.write(frame("00" * 10))
+    store = os.path.join(scratch_dir, "store")
+    main(["extract-blocks", blocks, f"{store}/output", f"{scratch_dir}/errors", "--n", "4", "--name-glob", "blk*.dat"])
+    main(["build-graph", store, f"{scratch_dir}/graph"])
+    counts = {r.label: r.n for r in graph.count_by_label(sinks.read_graph_by_label(spark, f"{scratch_dir}/graph/epgm")).collect()}
+    assert counts["block"] == 2 and counts["tx"] == 3 and counts["SPENT"] == 3
+    errors = sinks.read_file_errors(spark, f"{scratch_dir}/errors").collect()
+    assert [os.path.basename(e.path) for e in errors] == ["blk00001.dat"]
