@@ -52,13 +52,13 @@ _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by the Python workers of the session.
+    """Make this package importable by the Python workers of a local session.
 
     Python UDFs and ``mapInArrow`` run in worker processes that import
-    ``chainloom``.  When the package's folder is not already on the workers'
-    ``PYTHONPATH``, a zip of it is added with ``addPyFile`` (once per
-    SparkContext); the zip is written under the checkpoint folder when one is
-    set, so executors fetch it from shared storage.
+    ``chainloom``.  On a cluster the package is shipped with
+    ``spark-submit --py-files``; in local mode, when the package's folder is
+    not on the workers' ``PYTHONPATH``, a zip of it is added with
+    ``addPyFile`` once per SparkContext.
     """
     import os
     import tempfile
@@ -68,19 +68,19 @@ def ship_package(spark: SparkSession) -> None:
     key = sc.applicationId
     if key in _SHIPPED:
         return
+    _SHIPPED.add(key)
+    if not sc.master.startswith("local"):
+        return
     here = os.path.dirname(os.path.abspath(__file__))
     parent = os.path.dirname(here)
     python_path = os.environ.get("PYTHONPATH", "").split(os.pathsep)
-    if parent not in [os.path.abspath(p) for p in python_path if p]:
-        root = spark.conf.get(CHECKPOINT_KEY, None) or sc.getCheckpointDir()
-        folder = root.replace("file:", "") if root and root.startswith(("/", "file:")) else tempfile.mkdtemp()
-        os.makedirs(folder, exist_ok=True)
-        target = os.path.join(folder, f"chainloom-{uuid.uuid4().hex[:8]}.zip")
-        with zipfile.ZipFile(target, "w") as zf:
-            for dirpath, _, files in os.walk(here):
-                for name in files:
-                    if name.endswith(".py") or name.endswith(".sql"):
-                        full = os.path.join(dirpath, name)
-                        zf.write(full, os.path.relpath(full, parent))
-        sc.addPyFile(target)
-    _SHIPPED.add(key)
+    if parent in [os.path.abspath(p) for p in python_path if p]:
+        return
+    target = os.path.join(tempfile.mkdtemp(prefix="chainloom-"), "chainloom.zip")
+    with zipfile.ZipFile(target, "w") as zf:
+        for dirpath, _, files in os.walk(here):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(dirpath, name)
+                    zf.write(full, os.path.relpath(full, parent))
+    sc.addPyFile(target)
