@@ -11,7 +11,10 @@ def scan_block_files(spark: SparkSession, path: str, name_glob: str | None = Non
 
     No name filter by default, so undo files and logs are read too;
     ``name_glob`` (for example ``blk*.dat``) keeps matching file names only.
-    Columns: path, modification_time, length, content.
+    Columns: path, modification_time, length, content.  Spark's file
+    listing skips zero-length files, so an empty block file has no row here;
+    it would frame cleanly with no frames, so no block is lost, but per-file
+    reports over this reader do not list it.
     """
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
     if name_glob:
