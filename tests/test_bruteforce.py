@@ -70,14 +70,17 @@ class Model:
                             self.signers[txid].add(s[1])
 
 
-@pytest.fixture(scope="module")
-def model(data_root):
-    return Model(os.path.join(data_root, "sf0.01"))
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request, data_root):
+    path = os.path.join(data_root, request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} tables")
+    return path
 
 
 @pytest.fixture(scope="module")
-def folder(data_root):
-    return os.path.join(data_root, "sf0.01")
+def model(folder):
+    return Model(folder)
 
 
 def _day(seconds):
@@ -230,8 +233,7 @@ def test_script_types_and_payment_links(spark, model, folder):
     assert got == dict(links)
 
 
-def test_block_file_summary_and_report(spark, data_root):
-    folder = os.path.join(data_root, "sf0.01")
+def test_block_file_summary_and_report(spark, folder):
     files = pq.read_table(os.path.join(folder, "block_files.parquet")).to_pylist()
     summary, report = {}, {}
     for f in files:

@@ -34,6 +34,8 @@ def _norm(value):
 @pytest.mark.parametrize("query, sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_equivalent_sql(spark, data_root, scale, query, sql):
     folder = os.path.join(data_root, scale)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {scale} tables")
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
