@@ -257,3 +257,77 @@ def test_block_file_summary_and_report(spark, folder):
     got = {r.path: (r.ok, r.n_frames, r.n_blocks, r.n_empty, r.n_bad, r.ignored_bytes)
            for r in decoding.block_file_report(spark, folder).collect()}
     assert got == report
+
+
+def test_heights_main_chain_and_stale(spark, model, folder):
+    from test_chain import _brute
+
+    edges = [(b, h["prev_hash"]) for b, (h, _) in model.blocks.items()]
+    heights, roots, on_main = _brute(edges)
+    got = {r.block_hash: (r.height, r.root_hash, r.on_main) for r in chain.main_chain(spark, folder).collect()}
+    assert got == {b: (heights[b], roots[b], b in on_main) for b in heights}
+    stale = {r.block_hash for r in chain.stale_blocks(spark, folder).collect()}
+    assert stale == set(heights) - on_main
+
+
+def test_clusters_and_heavy_hitters(spark, model, folder):
+    parent = {a: a for signers in model.signers.values() for a in signers}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for signers in model.signers.values():
+        first, *rest = sorted(signers)
+        for other in rest:
+            parent[find(other)] = find(first)
+    members = defaultdict(list)
+    for a in parent:
+        members[find(a)].append(a)
+    want = {a: (min(members[find(a)]), len(members[find(a)])) for a in parent}
+    got = {r.address: (r.cluster, r.cluster_size) for r in ledger.address_clusters(spark, folder).collect()}
+    assert got == want
+
+    counts = defaultdict(int)
+    for _, address, _, _, _ in model.outpoints.values():
+        if address:
+            counts[address] += 1
+    total = sum(counts.values())
+    hitters = {r.address: r.share for r in ledger.heavy_hitter_addresses(spark, folder).collect()}
+    for address, n in counts.items():
+        share = n / total
+        if share >= 0.01:
+            assert abs(hitters[address] - share) <= 0.1 * share
+        if share < 0.005:
+            assert address not in hitters
+
+
+def test_lock_times_and_signers(spark, model, folder):
+    def lock_text(t):
+        if t < 500000000:
+            return f"Height : {t}"
+        return "Date : " + datetime.datetime.fromtimestamp(t, datetime.timezone.utc).strftime("%m/%d/%Y %H:%M:%S") + " +00:00"
+
+    want = defaultdict(int)
+    for _, _, txs in model.good:
+        for tx in txs:
+            locked = tx[3] != 0 and any(i[3] != 4294967295 for i in tx[5])
+            want[(tx[0], lock_text(tx[3]), locked)] += 1
+    got = defaultdict(int)
+    for r in decoding.tx_lock_times(spark, folder).collect():
+        got[(r.txid, r.lock_time_text, r.is_time_locked)] += 1
+    assert got == want
+    signers = defaultdict(int)
+    for _, _, txs in model.good:
+        for tx in txs:
+            if _is_coinbase(tx):
+                continue
+            for i, inp in enumerate(tx[5]):
+                s = input_signer(inp[2])
+                signers[(tx[0], i, s[0] if s else None, s[1] if s else None)] += 1
+    got = defaultdict(int)
+    for r in decoding.derive_input_signers(spark, folder).collect():
+        got[(r.txid, r.input_index, r.signed_by, r.signed_by_address)] += 1
+    assert got == signers
