@@ -38,6 +38,10 @@ _RESULTS_ARROW = pa.schema(
 )
 
 
+# Largest payload slice of one file handed back to Spark in one Arrow batch.
+FRAME_BATCH_BYTES = 16 * 1024 * 1024
+
+
 def _frames_of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         paths = batch.column("path").to_pylist()
@@ -47,15 +51,23 @@ def _frames_of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
             frames, error = split_frames(content)
             if error is not None or not frames:
                 continue
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array([path] * len(frames), pa.string()),
-                    pa.array(range(len(frames)), pa.int32()),
-                    pa.array([f[0] for f in frames], pa.int64()),
-                    pa.array([content[s : s + n] for _, s, n in frames], pa.binary()),
-                ],
-                schema=_FRAMES_ARROW,
-            )
+            start = 0
+            while start < len(frames):
+                end, size = start, 0
+                while end < len(frames) and (end == start or size + frames[end][2] <= FRAME_BATCH_BYTES):
+                    size += frames[end][2]
+                    end += 1
+                chunk = frames[start:end]
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array([path] * len(chunk), pa.string()),
+                        pa.array(range(start, end), pa.int32()),
+                        pa.array([f[0] for f in chunk], pa.int64()),
+                        pa.array([content[s : s + n] for _, s, n in chunk], pa.binary()),
+                    ],
+                    schema=_FRAMES_ARROW,
+                )
+                start = end
 
 
 def _results_of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

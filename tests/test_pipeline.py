@@ -156,3 +156,20 @@ def test_block_file_report_matches_frames_and_decoding(spark):
     decoded = decode.decode_frames(framing.split_block_frames(files))
     assert decoded.filter(F.col("error").isNull()).count() == sum(r.n_blocks for r in report.values())
     assert decoded.filter(F.col("error").isNotNull()).count() == sum(r.n_bad for r in report.values())
+
+
+def test_frames_of_a_large_file_come_in_bounded_batches(monkeypatch):
+    import pyarrow as pa
+
+    from chainloom.operators import framing as fr
+
+    monkeypatch.setattr(fr, "FRAME_BATCH_BYTES", 300)
+    content = frame(GENESIS) * 5 + frame(SEGWIT) * 3
+    batch = pa.RecordBatch.from_pydict({"path": ["big.dat"], "content": [content]})
+    out = list(fr._frames_of_batches(iter([batch])))
+    assert len(out) > 1
+    assert all(sum(len(p) for p in b.column("payload").to_pylist()) <= 700 for b in out)
+    rows = [r for b in out for r in b.to_pylist()]
+    assert [r["frame_index"] for r in rows] == list(range(8))
+    assert [r["payload"].hex() for r in rows] == [GENESIS] * 5 + [SEGWIT] * 3
+    assert rows[5]["offset"] == 5 * len(frame(GENESIS))
