@@ -16,12 +16,19 @@ from chainloom.functions import columns as C
 from chainloom.session import materialize
 
 
+_STATS = ["path", "seq", "block_hash", "prev_hash", "time", "time_s", "n_tx", "n_outputs", "total_out", "n_witness"]
+
+
 def block_stats(blocks: DataFrame) -> DataFrame:
     """Per block occurrence: header fields and folded transaction counts.
 
-    ``total_out`` folds with ``try_add`` so an absurd block total becomes
-    null instead of failing the job under ANSI arithmetic.
+    Takes decoded blocks (nested transactions) or block summaries (counts
+    already taken while decoding).  ``total_out`` folds with ``try_add`` so
+    an absurd block total becomes null instead of failing the job under ANSI
+    arithmetic.
     """
+    if "txs" not in blocks.columns:
+        return blocks.select(*_STATS)
     return blocks.select(
         "path",
         "seq",
@@ -105,15 +112,26 @@ def segwit_adoption_monthly(distinct: DataFrame) -> DataFrame:
 
 
 def coinbase_rewards(blocks: DataFrame) -> DataFrame:
-    """Per distinct block: its leading coinbase transaction and what it pays."""
-    first = F.get(F.col("txs"), 0)
-    is_cb = F.coalesce(C.is_coinbase(first["inputs"]), F.lit(False))
-    per_row = blocks.select(
-        "block_hash",
-        F.when(is_cb, first["txid"]).alias("coinbase_txid"),
-        F.when(is_cb, first["total_out"]).alias("reward"),
-        F.when(is_cb, F.size(first["outputs"])).alias("n_outputs"),
-    )
+    """Per distinct block: its leading coinbase transaction and what it pays.
+
+    Takes decoded blocks or block summaries.
+    """
+    if "txs" not in blocks.columns:
+        per_row = blocks.select(
+            "block_hash",
+            "coinbase_txid",
+            F.col("coinbase_reward").alias("reward"),
+            F.col("coinbase_n_outputs").alias("n_outputs"),
+        )
+    else:
+        first = F.get(F.col("txs"), 0)
+        is_cb = F.coalesce(C.is_coinbase(first["inputs"]), F.lit(False))
+        per_row = blocks.select(
+            "block_hash",
+            F.when(is_cb, first["txid"]).alias("coinbase_txid"),
+            F.when(is_cb, first["total_out"]).alias("reward"),
+            F.when(is_cb, F.size(first["outputs"])).alias("n_outputs"),
+        )
     return per_row.groupBy("block_hash").agg(
         F.max("coinbase_txid").alias("coinbase_txid"),
         F.max("reward").alias("reward"),

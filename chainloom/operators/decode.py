@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainloom import schemas
-from chainloom.functions.codec import DecodeError, decode_block, hex_to_bytes
+from chainloom.functions.codec import INT64_MAX, INT64_MIN, DecodeError, decode_block, hex_to_bytes
 
 # Flush an Arrow batch once this many payload bytes were decoded into it.
 BATCH_BYTES = 16 * 1024 * 1024
@@ -163,6 +163,91 @@ def _decoder(from_hex: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
     return run
 
 
+_SUMMARY_ARROW = pa.schema(
+    [
+        ("path", pa.string()),
+        ("seq", pa.int64()),
+        ("error", pa.string()),
+        ("bad_value", pa.string()),
+        ("block_hash", pa.string()),
+        ("version", pa.int32()),
+        ("prev_hash", pa.string()),
+        ("merkle_root", pa.string()),
+        ("time_s", pa.int64()),
+        ("bits", pa.int64()),
+        ("nonce", pa.int64()),
+        ("n_tx", pa.int32()),
+        ("n_outputs", pa.int64()),
+        ("n_witness", pa.int64()),
+        ("total_out", pa.int64()),
+        ("coinbase_txid", pa.string()),
+        ("coinbase_reward", pa.int64()),
+        ("coinbase_n_outputs", pa.int32()),
+    ]
+)
+
+_NULL_COINBASE_INDEX = 4294967295
+_ZERO_HASH = "0" * 64
+
+
+def _summary_row(path, seq, header, txs, error, bad_value) -> tuple:
+    if header is None:
+        return (path, seq, error, bad_value) + (None,) * 14
+    total = sum(t[4] for t in txs)
+    first = txs[0] if txs else None
+    coinbase = (
+        first is not None
+        and len(first[5]) == 1
+        and first[5][0][0] == _ZERO_HASH
+        and first[5][0][1] == _NULL_COINBASE_INDEX
+    )
+    return (
+        path,
+        seq,
+        None,
+        None,
+        header["block_hash"],
+        header["version"],
+        header["prev_hash"],
+        header["merkle_root"],
+        header["time"],
+        header["bits"],
+        header["nonce"],
+        len(txs),
+        sum(len(t[6]) for t in txs),
+        sum(1 for t in txs if t[2]),
+        total if INT64_MIN <= total <= INT64_MAX else None,
+        first[0] if coinbase else None,
+        first[4] if coinbase else None,
+        len(first[6]) if coinbase else None,
+    )
+
+
+def _summarizer(from_hex: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    data_col = "value" if from_hex else "payload"
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            paths = batch.column("path").to_pylist()
+            seqs = batch.column("seq").to_pylist()
+            data = batch.column(data_col)
+            rows = []
+            for i, path in enumerate(paths):
+                raw = data[i].as_py()
+                try:
+                    header, txs = decode_block(hex_to_bytes(raw) if from_hex else raw)
+                    rows.append(_summary_row(path, seqs[i], header, txs, None, None))
+                except DecodeError as exc:
+                    rows.append(_summary_row(path, seqs[i], None, (), str(exc) or "undecodable",
+                                             raw if from_hex else None))
+            columns = list(zip(*rows)) if rows else [[] for _ in _SUMMARY_ARROW.names]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(list(c), f.type) for c, f in zip(columns, _SUMMARY_ARROW)], schema=_SUMMARY_ARROW
+            )
+
+    return run
+
+
 def _spread(df: DataFrame) -> DataFrame:
     """Give the decoder at least one task per core.
 
@@ -211,6 +296,31 @@ def decode_frames(frames: DataFrame, spread: bool = True) -> DataFrame:
     )
 
 
+def summarize_lines(lines: DataFrame, spread: bool = True, occurrence_ids: bool = True) -> DataFrame:
+    """Decode hex shard lines into the block-level ``SUMMARY`` table.
+
+    The same decoding, and so the same good and bad lines, as
+    :func:`decode_lines`; only header fields and per-block counts leave
+    Python, which halves the Python time and shrinks what Spark carries for
+    questions about blocks rather than transactions.
+    """
+    seq = F.monotonically_increasing_id() if occurrence_ids else F.lit(0).cast("long")
+    df = lines.select("path", "value").withColumn("seq", seq)
+    if spread:
+        df = _spread(df)
+    return df.mapInArrow(_summarizer(True), schemas.SUMMARY).withColumn("time", F.timestamp_seconds("time_s"))
+
+
+def summarize_frames(frames: DataFrame, spread: bool = True) -> DataFrame:
+    """Block-level summaries of frame payloads; zero-length payloads dropped."""
+    df = frames.filter(F.length("payload") > 0).select(
+        "path", F.col("frame_index").cast("long").alias("seq"), "payload"
+    )
+    if spread:
+        df = _spread(df)
+    return df.mapInArrow(_summarizer(False), schemas.SUMMARY).withColumn("time", F.timestamp_seconds("time_s"))
+
+
 def decode_blocks(df: DataFrame, spread: bool = True) -> DataFrame:
     """Decode blocks from hex lines (a ``value`` column) or frames (``payload``).
 

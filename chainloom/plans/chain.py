@@ -9,11 +9,11 @@ from chainloom.plans import inputs
 
 
 def _distinct(spark: SparkSession, folder: str) -> DataFrame:
-    return chain.distinct_blocks(inputs.blocks(spark, folder))
+    return chain.distinct_blocks(inputs.block_summaries(spark, folder))
 
 
 def repeated_blocks(spark: SparkSession, folder: str) -> DataFrame:
-    return chain.repeated_blocks(inputs.blocks(spark, folder))
+    return chain.repeated_blocks(inputs.block_summaries(spark, folder))
 
 
 def orphan_blocks(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,7 +41,7 @@ def daily_chain_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def coinbase_rewards(spark: SparkSession, folder: str) -> DataFrame:
-    return chain.coinbase_rewards(inputs.blocks(spark, folder))
+    return chain.coinbase_rewards(inputs.block_summaries(spark, folder))
 
 
 def segwit_adoption_monthly(spark: SparkSession, folder: str) -> DataFrame:

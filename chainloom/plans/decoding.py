@@ -44,7 +44,7 @@ def decode_block_headers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_bad_blocks(spark: SparkSession, folder: str) -> DataFrame:
-    return decode.quarantine_bad_blocks(inputs.decoded_lines(spark, folder))
+    return decode.quarantine_bad_blocks(inputs.summaries(spark, folder))
 
 
 def ingest_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,7 +53,7 @@ def ingest_report(spark: SparkSession, folder: str) -> DataFrame:
     A per-line flag aggregated by path; the partial aggregation runs before
     the shuffle, so a hot shard costs one row per task, not one per line.
     """
-    return ingest_counts(inputs.decoded_lines(spark, folder))
+    return ingest_counts(inputs.summaries(spark, folder))
 
 
 def ingest_counts(decoded: DataFrame) -> DataFrame:
@@ -143,29 +143,15 @@ def disassemble_output_scripts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _block_totals(blocks: DataFrame) -> DataFrame:
-    return blocks.select(
-        "block_hash",
-        F.size("txs").alias("n_tx"),
-        F.aggregate("txs", F.lit(0).cast("long"), lambda acc, t: F.try_add(acc, t["total_out"])).alias(
-            "total_out"
-        ),
-    )
-
-
 def block_tx_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Transactions and satoshis per distinct block found in the block files.
 
-    Frames of cleanly framed files are decoded; a block met several times
-    (copies, backups) counts once.  Totals are per-row array folds, then a
-    partially aggregated group by hash.
+    Frames of cleanly framed files are decoded to block level (counts taken
+    while decoding); a block met several times (copies, backups) counts
+    once, through a partially aggregated group by hash.
     """
-    good = decode.good_blocks(inputs.file_blocks(spark, folder))
-    return (
-        _block_totals(good)
-        .groupBy("block_hash")
-        .agg(F.max("n_tx").alias("n_tx"), F.max("total_out").alias("total_out"))
-    )
+    good = decode.good_blocks(decode.summarize_frames(inputs.file_frames(spark, folder)))
+    return good.groupBy("block_hash").agg(F.max("n_tx").alias("n_tx"), F.max("total_out").alias("total_out"))
 
 
 def block_file_report(spark: SparkSession, folder: str) -> DataFrame:

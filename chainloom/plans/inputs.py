@@ -31,6 +31,16 @@ def blocks(spark: SparkSession, folder: str, materialize: bool = False) -> DataF
     return _materialize(df) if materialize else df
 
 
+def summaries(spark: SparkSession, folder: str) -> DataFrame:
+    """Every selected shard line decoded to block level: good and bad lines."""
+    return decode.summarize_lines(selected_lines(spark, folder))
+
+
+def block_summaries(spark: SparkSession, folder: str) -> DataFrame:
+    """Good blocks of the selected shard lines at block level, one row per line."""
+    return decode.good_blocks(summaries(spark, folder))
+
+
 def transactions(spark: SparkSession, folder: str, materialize: bool = False) -> DataFrame:
     return flatten.explode_transactions(blocks(spark, folder, materialize))
 

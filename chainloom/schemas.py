@@ -97,3 +97,30 @@ COMPACT_NODE = T.StructType(
         T.StructField("props", T.MapType(T.StringType(), T.StringType())),
     ]
 )
+
+# Block-level view of the same decoding: header fields and per-block counts,
+# without the nested transactions, for questions about blocks only.
+# ``total_out`` is null when the block's sum leaves the signed 64-bit range;
+# the coinbase fields are null when the first transaction is not a coinbase.
+SUMMARY = T.StructType(
+    [
+        T.StructField("path", T.StringType()),
+        T.StructField("seq", T.LongType()),
+        T.StructField("error", T.StringType()),
+        T.StructField("bad_value", T.StringType()),
+        T.StructField("block_hash", T.StringType()),
+        T.StructField("version", T.IntegerType()),
+        T.StructField("prev_hash", T.StringType()),
+        T.StructField("merkle_root", T.StringType()),
+        T.StructField("time_s", T.LongType()),
+        T.StructField("bits", T.LongType()),
+        T.StructField("nonce", T.LongType()),
+        T.StructField("n_tx", T.IntegerType()),
+        T.StructField("n_outputs", T.LongType()),
+        T.StructField("n_witness", T.LongType()),
+        T.StructField("total_out", T.LongType()),
+        T.StructField("coinbase_txid", T.StringType()),
+        T.StructField("coinbase_reward", T.LongType()),
+        T.StructField("coinbase_n_outputs", T.IntegerType()),
+    ]
+)

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from chainloom.operators import chain, decode, flatten, graph, ledger
+from chainloom.operators import decode, flatten, graph, ledger
 from chainloom.plans.decoding import ingest_counts
 from chainloom.sources import shards, sinks
 
@@ -111,7 +111,7 @@ def stream_ingest_report(
     state store; each micro-batch appends the rows it changed, tagged with
     its batch id.  :func:`read_ingest_report` takes the latest row per shard.
     """
-    decoded = decode.decode_lines(shards.scan_hex_shards(lines, prefix), spread=False, occurrence_ids=False)
+    decoded = decode.summarize_lines(shards.scan_hex_shards(lines, prefix), spread=False, occurrence_ids=False)
     counts = ingest_counts(decoded)
     writer = (
         counts.writeStream.outputMode("update")
@@ -137,8 +137,8 @@ def stream_block_summary(
     state store, so a block arriving again, in the same or a later shard,
     adds nothing.
     """
-    decoded = decode.decode_lines(shards.scan_hex_shards(lines, prefix), spread=False, occurrence_ids=False)
-    blocks = chain.block_stats(decode.good_blocks(decoded)).select("block_hash", "n_tx", "total_out")
+    decoded = decode.summarize_lines(shards.scan_hex_shards(lines, prefix), spread=False, occurrence_ids=False)
+    blocks = decode.good_blocks(decoded).select("block_hash", "n_tx", "total_out")
     writer = (
         blocks.dropDuplicates(["block_hash"])
         .writeStream.outputMode("append")

@@ -173,3 +173,28 @@ def test_frames_of_a_large_file_come_in_bounded_batches(monkeypatch):
     assert [r["frame_index"] for r in rows] == list(range(8))
     assert [r["payload"].hex() for r in rows] == [GENESIS] * 5 + [SEGWIT] * 3
     assert rows[5]["offset"] == 5 * len(frame(GENESIS))
+
+
+def test_block_summaries_agree_with_full_decoding(spark, data_root):
+    import os
+
+    from chainloom.operators import chain
+    from chainloom.sources import tables
+
+    for scale in ("sf0.01", "odd"):
+        folder = os.path.join(data_root, scale)
+        if not os.path.isdir(folder):
+            continue
+        lines = shards.scan_hex_shards(tables.hex_shard_lines(spark, folder))
+        cols = ["path", "block_hash", "n_tx", "n_outputs", "total_out", "n_witness"]
+        full = decode.decode_lines(lines)
+        summary = decode.summarize_lines(lines)
+        assert sorted(chain.block_stats(decode.good_blocks(full)).select(cols).collect()) == sorted(
+            chain.block_stats(decode.good_blocks(summary)).select(cols).collect()
+        )
+        assert sorted(decode.quarantine_bad_blocks(full).collect()) == sorted(
+            decode.quarantine_bad_blocks(summary).collect()
+        )
+        assert sorted(chain.coinbase_rewards(decode.good_blocks(full)).collect()) == sorted(
+            chain.coinbase_rewards(decode.good_blocks(summary)).collect()
+        )
