@@ -103,6 +103,16 @@ def classify_output_scripts(outputs: DataFrame) -> DataFrame:
     return outputs.withColumn("script_type", C.script_type(F.col("script")))
 
 
+def has_address() -> F.Column:
+    """Rows that carry an address: P2PK and P2PKH outputs.
+
+    Filters use the script type rather than ``address IS NOT NULL`` so the
+    optimizer does not evaluate the address UDF once for the filter and again
+    for the projection.
+    """
+    return F.col("script_type").isin("p2pk", "p2pkh")
+
+
 def with_addresses(outputs: DataFrame) -> DataFrame:
     """Add ``script_type``, ``public_key`` (P2PK) and ``address`` (P2PK, P2PKH).
 
@@ -151,9 +161,15 @@ def with_assembly(outputs: DataFrame) -> DataFrame:
 
 
 def with_signers(inputs: DataFrame) -> DataFrame:
-    """Add ``signed_by`` and ``signed_by_address`` inferred from each input script."""
+    """Add ``signed_by`` and ``signed_by_address`` inferred from each input script.
+
+    The UDF is marked nondeterministic only so that a later filter on the
+    signer is not pushed below this projection, which would run the UDF
+    twice (once for the filter, once for the columns).
+    """
+    signer = udfs.script_signer.asNondeterministic()
     return (
-        inputs.withColumn("_signer", udfs.script_signer(F.col("script")))
+        inputs.withColumn("_signer", signer(F.col("script")))
         .withColumn("signed_by", F.col("_signer.signed_by"))
         .withColumn("signed_by_address", F.col("_signer.signed_by_address"))
         .drop("_signer")

@@ -138,7 +138,7 @@ def txout_vertices(addressed: DataFrame) -> DataFrame:
 
 def address_vertices(addressed: DataFrame) -> DataFrame:
     """One vertex per P2PK or P2PKH output occurrence, so addresses repeat."""
-    return addressed.filter(F.col("address").isNotNull()).select(
+    return addressed.filter(flatten.has_address()).select(
         F.col("address").alias("id"), F.lit("address").alias("label"), "public_key"
     )
 
@@ -200,7 +200,7 @@ def produced_edges(outputs: DataFrame) -> DataFrame:
 
 
 def locked_at_edges(addressed: DataFrame) -> DataFrame:
-    return addressed.filter(F.col("address").isNotNull()).select(
+    return addressed.filter(flatten.has_address()).select(
         _locked_at_id().alias("id"),
         F.lit("LOCKED_AT").alias("label"),
         F.col("outpoint").alias("src"),

@@ -87,7 +87,7 @@ def unspent_outputs(outpoints_df: DataFrame, spends_df: DataFrame) -> DataFrame:
 def address_balances(outpoints_df: DataFrame, spends_df: DataFrame) -> DataFrame:
     spent = _spent_keys(spends_df).withColumn("spent", F.lit(True))
     flagged = (
-        outpoints_df.filter(F.col("address").isNotNull())
+        outpoints_df.filter(flatten.has_address())
         .join(spent, ["txid", "output_index"], "left")
         .withColumn("spent", F.coalesce(F.col("spent"), F.lit(False)))
     )
@@ -128,7 +128,7 @@ def dangling_spends(spends_df: DataFrame, outpoints_df: DataFrame) -> DataFrame:
 
 def distinct_addresses(outpoints_df: DataFrame) -> DataFrame:
     return (
-        outpoints_df.filter(F.col("address").isNotNull())
+        outpoints_df.filter(flatten.has_address())
         .groupBy("address")
         .agg(F.min("public_key").alias("public_key"), F.count("*").alias("n_outputs"))
     )
@@ -136,7 +136,7 @@ def distinct_addresses(outpoints_df: DataFrame) -> DataFrame:
 
 def address_first_last_seen(addressed_occurrences: DataFrame) -> DataFrame:
     return (
-        addressed_occurrences.filter(F.col("address").isNotNull())
+        addressed_occurrences.filter(flatten.has_address())
         .groupBy("address")
         .agg(
             F.min("time").alias("first_seen"),
@@ -156,7 +156,7 @@ def script_type_monthly(outpoints_df: DataFrame) -> DataFrame:
 def approx_distinct_addresses(outpoints_df: DataFrame, rsd: float = 0.005) -> DataFrame:
     """HyperLogLog++ estimate; registers merge per task, so nothing grows with
     the data.  ``rsd`` 0.005 keeps three standard errors under 2%."""
-    return outpoints_df.filter(F.col("address").isNotNull()).agg(
+    return outpoints_df.filter(flatten.has_address()).agg(
         F.approx_count_distinct("address", rsd).cast("double").alias("n_addresses")
     )
 
@@ -182,7 +182,7 @@ def heavy_hitter_addresses(outpoints_df: DataFrame, support: float = 0.01) -> Da
     as a scalar subquery.  Shares are exact, and the cut sits at three
     quarters of ``support`` so both sides of the approximate band hold.
     """
-    paid = outpoints_df.filter(F.col("address").isNotNull())
+    paid = outpoints_df.filter(flatten.has_address())
     total = paid.select(F.count("*")).scalar()
     counts = paid.groupBy("address").agg(F.count("*").alias("n"))
     return counts.select("address", (F.col("n") / total).alias("share")).filter(
@@ -203,7 +203,7 @@ def address_payment_links(signed_inputs: DataFrame, outpoints_df: DataFrame) ->
         .distinct()
     )
     payees = (
-        outpoints_df.filter(F.col("address").isNotNull())
+        outpoints_df.filter(flatten.has_address())
         .groupBy("txid", F.col("address").alias("payee"))
         .agg(F.try_sum("value").alias("value"))
     )

@@ -186,7 +186,7 @@ def stream_address_balances(
         try:
             outs = (
                 ledger.outpoints(flatten.explode_outputs(txs))
-                .filter(F.col("address").isNotNull())
+                .filter(flatten.has_address())
                 .select("txid", "output_index", "address", "value")
             )
             spent = ledger.spends(flatten.explode_inputs(txs)).select(
