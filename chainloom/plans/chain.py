@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chainloom.operators import chain
 from chainloom.plans import inputs
+from chainloom.session import materialize
 
 
 def _distinct(spark: SparkSession, folder: str) -> DataFrame:
@@ -17,7 +18,8 @@ def repeated_blocks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def orphan_blocks(spark: SparkSession, folder: str) -> DataFrame:
-    return chain.orphan_blocks(_distinct(spark, folder))
+    # Both sides of the anti join read the distinct blocks: decode them once.
+    return chain.orphan_blocks(materialize(_distinct(spark, folder)))
 
 
 def block_heights(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,7 +35,8 @@ def stale_blocks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def block_intervals(spark: SparkSession, folder: str) -> DataFrame:
-    return chain.block_intervals(_distinct(spark, folder))
+    # Child and parent sides read the distinct blocks: decode them once.
+    return chain.block_intervals(materialize(_distinct(spark, folder)))
 
 
 def daily_chain_stats(spark: SparkSession, folder: str) -> DataFrame:
