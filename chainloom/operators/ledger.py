@@ -178,13 +178,14 @@ def heavy_hitter_addresses(outpoints_df: DataFrame, support: float = 0.01) -> Da
     """Addresses paid by at least ``support`` of all address-bearing outpoints.
 
     Counts per address are partially aggregated (a hot address is one row per
-    task before the shuffle) and compared with the total, which Spark runs
-    as a scalar subquery.  Shares are exact, and the cut sits at three
+    task before the shuffle) and checkpointed, then compared with their sum,
+    which Spark runs as a scalar subquery over the checkpoint, so the blocks
+    are decoded once.  Shares are exact, and the cut sits at three
     quarters of ``support`` so both sides of the approximate band hold.
     """
     paid = outpoints_df.filter(flatten.has_address())
-    total = paid.select(F.count("*")).scalar()
-    counts = paid.groupBy("address").agg(F.count("*").alias("n"))
+    counts = materialize(paid.groupBy("address").agg(F.count("*").alias("n")))
+    total = counts.select(F.sum("n")).scalar()
     return counts.select("address", (F.col("n") / total).alias("share")).filter(
         F.col("share") >= F.lit(support * 0.75)
     )
