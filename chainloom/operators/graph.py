@@ -305,7 +305,7 @@ def _output_elements(addressed: DataFrame, graph_name: str | None, carry: tuple[
             F.col("script_asm").alias("Script"),
         )
     pid = _produced_id()
-    has_address = F.col("address").isNotNull()
+    has_address = flatten.has_address()
     address_json = F.lit(None).cast("string") if graph_name is None else F.when(
         F.col("public_key").isNotNull(),
         _vertex_json("address", graph_name, F.col("address"), F.struct(F.col("public_key").alias("Public_Key"))),
