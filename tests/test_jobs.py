@@ -130,3 +130,27 @@ def test_command_line_phases(spark, scratch_dir):
     assert counts["block"] == 2 and counts["tx"] == 3 and counts["SPENT"] == 3
     errors = sinks.read_file_errors(spark, f"{scratch_dir}/errors").collect()
     assert [os.path.basename(e.path) for e in errors] == ["blk00001.dat"]
+
+
+def test_redelivered_shard_replaces_its_output(spark, scratch_dir):
+    lines = spark.createDataFrame(
+        [("output/a.gz", GENESIS), ("output/b.gz", SEGWIT), ("output/c.gz", GENESIS)], "path string, value string"
+    )
+    first = spark.createDataFrame([("output/a.gz",), ("output/b.gz",), ("output/a.gz",)], "shard string")
+    again = spark.createDataFrame([("output/b.gz",)], "shard string")
+    out = jobs.GraphOutput(f"{scratch_dir}/g", f"{scratch_dir}/bad", f"{scratch_dir}/report")
+    jobs.queue_build_graph(first, lines, out)
+    before = sorted(r.label for r in sinks.read_graph_by_label(spark, out.elements).collect())
+    jobs.queue_build_graph(again, lines, out)
+    after = sorted(r.label for r in sinks.read_graph_by_label(spark, out.elements).collect())
+    assert before == after
+    assert before.count("block") == 2  # shard c was never delivered
+
+
+def test_rewriting_a_shard_partition_is_idempotent(spark, scratch_dir):
+    lines = spark.createDataFrame([("output/a.gz", GENESIS)], "path string, value string")
+    elements = graph.graph_elements(decode.good_blocks(decode.decode_lines(lines)), carry=("path",))
+    tagged = elements.withColumnRenamed("path", "shard")
+    sinks.write_graph_by_label(tagged, f"{scratch_dir}/g", ["shard"])
+    sinks.write_graph_by_label(tagged, f"{scratch_dir}/g", ["shard"])
+    assert sinks.read_graph_by_label(spark, f"{scratch_dir}/g").count() == elements.count()
