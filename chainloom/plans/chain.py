@@ -14,38 +14,47 @@ def _distinct(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_blocks(spark: SparkSession, folder: str) -> DataFrame:
+    """Blocks found on two or more good lines, with line and shard counts."""
     return chain.repeated_blocks(inputs.block_summaries(spark, folder))
 
 
 def orphan_blocks(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct blocks whose parent is not a decoded block."""
     # Both sides of the anti join read the distinct blocks: decode them once.
     return chain.orphan_blocks(materialize(_distinct(spark, folder)))
 
 
 def block_heights(spark: SparkSession, folder: str) -> DataFrame:
+    """Height and root of every distinct block, following parent links."""
     return chain.block_heights(_distinct(spark, folder))
 
 
 def main_chain(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each distinct block lies on its root's chain to the highest tip."""
     return chain.main_chain(_distinct(spark, folder))
 
 
 def stale_blocks(spark: SparkSession, folder: str) -> DataFrame:
+    """Blocks off the main chain, with the main-chain block at their height."""
     return chain.stale_blocks(chain.main_chain(_distinct(spark, folder)))
 
 
 def block_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """Seconds between each block's time and its decoded parent's."""
     # Child and parent sides read the distinct blocks: decode them once.
     return chain.block_intervals(materialize(_distinct(spark, folder)))
 
 
 def daily_chain_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC day: blocks, transactions, outputs and satoshis out."""
     return chain.daily_chain_stats(_distinct(spark, folder))
 
 
 def coinbase_rewards(spark: SparkSession, folder: str) -> DataFrame:
+    """Per distinct block: its leading coinbase transaction and what it pays."""
     return chain.coinbase_rewards(inputs.block_summaries(spark, folder))
 
 
 def segwit_adoption_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month: transactions, those with witness data, and their share."""
     return chain.segwit_adoption_monthly(_distinct(spark, folder))

@@ -26,24 +26,29 @@ def scan_hex_shards(spark: SparkSession, folder: str, prefix: str = shards.DEFAU
 
 
 def split_block_frames(spark: SparkSession, folder: str) -> DataFrame:
+    """Framed payloads of every cleanly framed block file: path, frame_index, offset, payload."""
     return inputs.file_frames(spark, folder)
 
 
 def route_file_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Per block file: whether it frames cleanly, its frame count, and why not."""
     return framing.route_file_results(tables.block_files(spark, folder)).select(
         "path", "ok", "n_frames", "error"
     )
 
 
 def encode_block_hex(spark: SparkSession, folder: str) -> DataFrame:
+    """Each frame payload of a succeeding file as one lowercase hex line."""
     return framing.encode_block_hex(inputs.file_frames(spark, folder))
 
 
 def decode_block_headers(spark: SparkSession, folder: str) -> DataFrame:
+    """Header fields and block hash of every shard line holding a header, JVM-side only."""
     return decode.decode_block_headers(inputs.selected_lines(spark, folder))
 
 
 def quarantine_bad_blocks(spark: SparkSession, folder: str) -> DataFrame:
+    """The bad-block log: selected shard lines that do not decode, with shard and reason."""
     return decode.quarantine_bad_blocks(inputs.summaries(spark, folder))
 
 
@@ -57,6 +62,7 @@ def ingest_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_counts(decoded: DataFrame) -> DataFrame:
+    """Per path, decoded (``n_ok``) and failed (``n_failed``) rows of a decoded table."""
     ok = F.col("error").isNull()
     return decoded.groupBy("path").agg(
         F.count_if(ok).alias("n_ok"), F.count_if(~ok).alias("n_failed")
@@ -64,42 +70,49 @@ def ingest_counts(decoded: DataFrame) -> DataFrame:
 
 
 def explode_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per transaction per block occurrence, with its position and coinbase flag."""
     return inputs.transactions(spark, folder).select(
         "path", "block_hash", "tx_index", "txid", "version", "has_witness", "lock_time", "is_coinbase"
     )
 
 
 def explode_inputs(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per input of every non-coinbase transaction occurrence."""
     return flatten.explode_inputs(inputs.transactions(spark, folder)).select(
         "path", "block_hash", "txid", "input_index", "prev_txid", "prev_index", "script", "sequence"
     )
 
 
 def explode_outputs(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per output of every transaction occurrence, coinbase included."""
     return flatten.explode_outputs(inputs.transactions(spark, folder)).select(
         "path", "block_hash", "txid", "output_index", "value", "script"
     )
 
 
 def block_difficulty(spark: SparkSession, folder: str) -> DataFrame:
+    """Each block occurrence's compact bits and the difficulty they encode."""
     return flatten.with_difficulty(inputs.blocks(spark, folder)).select(
         "path", "block_hash", "bits", "difficulty"
     )
 
 
 def tx_coinbase_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """Coinbase flag of each transaction, with its input script's length and hex for coinbases."""
     return flatten.with_coinbase_fields(inputs.transactions(spark, folder)).select(
         "path", "block_hash", "txid", "is_coinbase", "script_length", "script"
     )
 
 
 def tx_lock_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Each transaction's lock time as height or UTC date text, and whether it is time-locked."""
     return flatten.with_lock_times(inputs.transactions(spark, folder)).select(
         "path", "block_hash", "txid", "lock_time", "lock_time_text", "is_time_locked"
     )
 
 
 def tx_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Input count, output count and satoshis out of each transaction occurrence."""
     return flatten.with_tx_totals(inputs.transactions(spark, folder)).select(
         "path", "block_hash", "txid", "n_inputs", "n_outputs", "total_out"
     )
@@ -110,12 +123,14 @@ def _outputs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def classify_output_scripts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each output's script type: p2pkh, p2pk or other."""
     return flatten.classify_output_scripts(_outputs(spark, folder)).select(
         "path", "block_hash", "txid", "output_index", "script_type"
     )
 
 
 def derive_p2pk_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    """Pay-to-key outputs with their key and its legacy address."""
     return (
         flatten.with_addresses(_outputs(spark, folder))
         .filter(F.col("script_type") == "p2pk")
@@ -124,6 +139,7 @@ def derive_p2pk_addresses(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def derive_p2pkh_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    """Pay-to-key-hash outputs with the legacy address of the embedded hash."""
     return (
         flatten.with_addresses(_outputs(spark, folder))
         .filter(F.col("script_type") == "p2pkh")
@@ -132,12 +148,14 @@ def derive_p2pkh_addresses(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def derive_input_signers(spark: SparkSession, folder: str) -> DataFrame:
+    """Each input's signer key hash and address, inferred from its script alone."""
     return flatten.with_signers(flatten.explode_inputs(inputs.transactions(spark, folder))).select(
         "path", "block_hash", "txid", "input_index", "signed_by", "signed_by_address"
     )
 
 
 def disassemble_output_scripts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each output script as assembly text, with its length in bytes."""
     return flatten.with_assembly(_outputs(spark, folder)).select(
         "path", "block_hash", "txid", "output_index", "script_asm", "script_length"
     )

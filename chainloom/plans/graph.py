@@ -14,12 +14,14 @@ def _outputs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def block_vertices(spark: SparkSession, folder: str) -> DataFrame:
+    """One block vertex per decoded block occurrence, with its header properties."""
     return graph.block_vertices(inputs.blocks(spark, folder)).select(
         "id", "label", "prev_hash", "nonce", "difficulty", "version", "time", "merkle_root"
     )
 
 
 def tx_vertices(spark: SparkSession, folder: str) -> DataFrame:
+    """One transaction vertex per occurrence, with counts, total, lock time text and coinbase script."""
     return graph.tx_vertices(inputs.transactions(spark, folder)).select(
         "id", "label", "version", "has_witness", "n_inputs", "n_outputs", "lock_time",
         "is_coinbase", "total_out", "script_length", "script",
@@ -27,31 +29,38 @@ def tx_vertices(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def txout_vertices(spark: SparkSession, folder: str) -> DataFrame:
+    """One output vertex per output occurrence, its script as assembly text."""
     return graph.txout_vertices(graph.addressed_outputs(_outputs(spark, folder)))
 
 
 def address_vertices(spark: SparkSession, folder: str) -> DataFrame:
+    """One address vertex per pay-to-key or pay-to-key-hash output occurrence."""
     return graph.address_vertices(graph.addressed_outputs(_outputs(spark, folder)))
 
 
 def previous_edges(spark: SparkSession, folder: str) -> DataFrame:
+    """Block to parent hash, one edge per block occurrence."""
     return graph.previous_edges(inputs.blocks(spark, folder))
 
 
 def mined_in_edges(spark: SparkSession, folder: str) -> DataFrame:
+    """Transaction to block, the id carrying the transaction's position."""
     return graph.mined_in_edges(inputs.transactions(spark, folder))
 
 
 def spent_edges(spark: SparkSession, folder: str) -> DataFrame:
+    """Spent outpoint (composed, never looked up) to spending transaction, with the signer."""
     signed = flatten.with_signers(flatten.explode_inputs(inputs.transactions(spark, folder)))
     return graph.spent_edges(signed)
 
 
 def produced_edges(spark: SparkSession, folder: str) -> DataFrame:
+    """Transaction to each of its outputs."""
     return graph.produced_edges(_outputs(spark, folder))
 
 
 def locked_at_edges(spark: SparkSession, folder: str) -> DataFrame:
+    """Address-bearing output to its address."""
     return graph.locked_at_edges(graph.addressed_outputs(_outputs(spark, folder)))
 
 
@@ -74,15 +83,18 @@ def elements(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def graph_elements(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vertex and edge of the decoded lines: label, id, src, dst."""
     blocks = inputs.blocks(spark, folder, materialize=True)
     return graph.graph_elements(blocks, with_json=False).select("label", "id", "src", "dst")
 
 
 def elements_to_json(spark: SparkSession, folder: str) -> DataFrame:
+    """Every graph element with its JSON document."""
     return elements(spark, folder).select("label", "id", "json")
 
 
 def group_elements_by_label(spark: SparkSession, folder: str) -> DataFrame:
+    """Element count under each of the nine labels, zeros included."""
     blocks = inputs.blocks(spark, folder, materialize=True)
     return graph.count_by_label(graph.graph_elements(blocks, with_json=False).select("label"))
 

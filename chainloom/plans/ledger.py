@@ -21,69 +21,84 @@ def _spends(txs: DataFrame) -> DataFrame:
 
 
 def distinct_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct paid address, a key when known, and its outpoint count."""
     return ledger.distinct_addresses(_outpoints(inputs.transactions(spark, folder)))
 
 
 def input_funding(spark: SparkSession, folder: str) -> DataFrame:
+    """For each input, the outpoint it spends and that outpoint's value and address."""
     txs = _txs(spark, folder)
     return ledger.input_funding(_spends(txs), _outpoints(txs))
 
 
 def tx_fees(spark: SparkSession, folder: str) -> DataFrame:
+    """Fee of each transaction whose spent outputs are all known."""
     txs = _txs(spark, folder)
     return ledger.tx_fees(ledger.input_funding(_spends(txs), _outpoints(txs)), txs)
 
 
 def unspent_outputs(spark: SparkSession, folder: str) -> DataFrame:
+    """Outpoints no decoded input spends."""
     txs = _txs(spark, folder)
     return ledger.unspent_outputs(_outpoints(txs), _spends(txs))
 
 
 def address_balances(spark: SparkSession, folder: str) -> DataFrame:
+    """Per address: received, spent and remaining satoshis."""
     txs = _txs(spark, folder)
     return ledger.address_balances(_outpoints(txs), _spends(txs))
 
 
 def top_addresses_by_received(spark: SparkSession, folder: str) -> DataFrame:
+    """The 100 addresses that received the most."""
     return ledger.top_addresses_by_received(address_balances(spark, folder))
 
 
 def double_spends(spark: SparkSession, folder: str) -> DataFrame:
+    """Outpoints spent by two or more distinct transactions, with the spenders."""
     return ledger.double_spends(_spends(inputs.transactions(spark, folder)))
 
 
 def dangling_spends(spark: SparkSession, folder: str) -> DataFrame:
+    """Spent outpoints missing from the decoded outputs, with their spender counts."""
     txs = _txs(spark, folder)
     return ledger.dangling_spends(_spends(txs), _outpoints(txs))
 
 
 def address_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Signer addresses grouped into clusters of co-signing addresses."""
     signed = flatten.with_signers(flatten.explode_inputs(inputs.transactions(spark, folder)))
     return ledger.address_clusters(signed)
 
 
 def address_first_last_seen(spark: SparkSession, folder: str) -> DataFrame:
+    """First and last block time each address was paid, and in how many blocks."""
     outputs = flatten.with_addresses(flatten.explode_outputs(inputs.transactions(spark, folder)))
     return ledger.address_first_last_seen(outputs)
 
 
 def script_type_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month and script type: outputs created and satoshis they carry."""
     return ledger.script_type_monthly(_outpoints(inputs.transactions(spark, folder)))
 
 
 def approx_distinct_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    """HyperLogLog estimate of the number of distinct paid addresses."""
     return ledger.approx_distinct_addresses(_outpoints(inputs.transactions(spark, folder)))
 
 
 def approx_output_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate quantiles of outpoint values."""
     return ledger.approx_output_value_quantiles(_outpoints(inputs.transactions(spark, folder)))
 
 
 def heavy_hitter_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    """Addresses paid by at least one percent of address-bearing outpoints."""
     return ledger.heavy_hitter_addresses(_outpoints(inputs.transactions(spark, folder)))
 
 
 def address_payment_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Signer addresses paying output addresses: transactions and satoshis per pair."""
     txs = _txs(spark, folder)
     signed = flatten.with_signers(flatten.explode_inputs(txs))
     return ledger.address_payment_links(signed, _outpoints(txs))

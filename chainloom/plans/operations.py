@@ -35,18 +35,22 @@ def _read_elements(spark: SparkSession, path: str) -> DataFrame:
 
 
 def dispatch_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The work items: each distinct shard object name under output/ ending .gz."""
     return queue.dispatch_shards(tables.shard_objects(spark, folder))
 
 
 def delivery_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per shard: messages, deliveries, redelivery flag, first and last delivery."""
     return queue.delivery_report(tables.work_messages(spark, folder))
 
 
 def undelivered_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Names only the listing selects, or only the queue delivered."""
     return queue.undelivered_shards(tables.shard_objects(spark, folder), tables.work_messages(spark, folder))
 
 
 def hex_lines_by_shard_object(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines per listed shard object, and lines whose object is not listed."""
     return queue.hex_lines_by_shard_object(tables.hex_shard_lines(spark, folder), tables.shard_objects(spark, folder))
 
 
@@ -54,10 +58,12 @@ def hex_lines_by_shard_object(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def compact_block_nodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Compact block nodes of the payloads of the block files."""
     return compact.compact_block_nodes(decode.good_blocks(inputs.file_blocks(spark, folder)))
 
 
 def compact_tx_nodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Compact transaction nodes of the payloads of the block files."""
     good = decode.good_blocks(inputs.file_blocks(spark, folder))
     return compact.compact_tx_nodes(flatten.explode_transactions(good))
 
@@ -66,12 +72,14 @@ def compact_tx_nodes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_hex_shards(spark: SparkSession, folder: str, n: int = 1800) -> DataFrame:
+    """Hex lines of the block files written as ``n`` gzip text files, read back."""
     path = new_work_path(spark, "hex_shards")
     sinks.write_hex_shards(framing.encode_block_hex(inputs.file_frames(spark, folder)), path, n)
     return sinks.read_hex_shards(spark, path)
 
 
 def write_file_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """The failed-file report written as one JSON file, read back."""
     path = new_work_path(spark, "file_errors")
     results = framing.route_file_results(tables.block_files(spark, folder))
     sinks.write_file_errors(framing.failed_files(results), path)
@@ -79,12 +87,14 @@ def write_file_errors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_graph_by_label(spark: SparkSession, folder: str) -> DataFrame:
+    """Graph elements written as JSON lines by label, read back."""
     path = new_work_path(spark, "graph")
     sinks.write_graph_by_label(graph.graph_elements(inputs.blocks(spark, folder, materialize=True)), path)
     return sinks.read_graph_by_label(spark, path)
 
 
 def write_compact_nodes(spark: SparkSession, folder: str, n: int = 50) -> DataFrame:
+    """Compact nodes written into at most ``n`` text files, read back."""
     root = new_work_path(spark, "compact")
     jobs.blocks_to_compact_nodes(tables.block_files(spark, folder), f"{root}/nodes", f"{root}/errors", n)
     return sinks.read_compact_nodes(spark, f"{root}/nodes")
@@ -94,28 +104,33 @@ def write_compact_nodes(spark: SparkSession, folder: str, n: int = 50) -> DataFr
 
 
 def extract_blocks(spark: SparkSession, folder: str, n: int = 1800) -> DataFrame:
+    """Phase one over the block files; the hex lines written, read back."""
     root = new_work_path(spark, "extract")
     jobs.extract_blocks(tables.block_files(spark, folder), f"{root}/shards", f"{root}/errors", n)
     return sinks.read_hex_shards(spark, f"{root}/shards")
 
 
 def build_graph(spark: SparkSession, folder: str) -> DataFrame:
+    """Phase two over the selected shard lines; the elements written, read back."""
     out = _graph_output(spark, "build_graph")
     jobs.build_graph(tables.hex_shard_lines(spark, folder), out, shards.DEFAULT_PREFIX)
     return _read_elements(spark, out.elements)
 
 
 def blocks_to_graph(spark: SparkSession, folder: str) -> DataFrame:
+    """Both phases in one job from the block files; the elements written, read back."""
     out = _graph_output(spark, "blocks_to_graph")
     jobs.blocks_to_graph(tables.block_files(spark, folder), out, out.report + "-files")
     return _read_elements(spark, out.elements)
 
 
 def blocks_to_compact_nodes(spark: SparkSession, folder: str, n: int = 50) -> DataFrame:
+    """Block files to compact nodes in at most ``n`` files, read back."""
     return write_compact_nodes(spark, folder, n)
 
 
 def queue_build_graph(spark: SparkSession, folder: str) -> DataFrame:
+    """Phase two over the shards the work queue delivered; the elements written, read back."""
     out = _graph_output(spark, "queue_build_graph")
     jobs.queue_build_graph(tables.work_messages(spark, folder), tables.hex_shard_lines(spark, folder), out)
     return _read_elements(spark, out.elements)
