@@ -2,12 +2,14 @@
 
 ::
 
-    spark-submit --py-files chainloom.zip -m chainloom extract-blocks IN OUT ERRORS [--n 1800]
-    spark-submit ... -m chainloom build-graph SHARD_ROOT OUT [--prefix output/]
-    spark-submit ... -m chainloom blocks-to-graph IN OUT ERRORS
-    spark-submit ... -m chainloom blocks-to-compact-nodes IN OUT ERRORS [--n 50]
-    spark-submit ... -m chainloom stream-graph SHARD_ROOT OUT CHECKPOINT [--max-files 16]
-    spark-submit ... -m chainloom dispatch-shards LISTING ITEMS
+    spark-submit --py-files chainloom.zip chainloom/__main__.py extract-blocks IN OUT ERRORS [--n 1800]
+    spark-submit ... chainloom/__main__.py build-graph SHARD_ROOT OUT [--prefix output/]
+    spark-submit ... chainloom/__main__.py blocks-to-graph IN OUT ERRORS
+    spark-submit ... chainloom/__main__.py blocks-to-compact-nodes IN OUT ERRORS [--n 50]
+    spark-submit ... chainloom/__main__.py stream-graph SHARD_ROOT OUT CHECKPOINT [--max-files 16]
+    spark-submit ... chainloom/__main__.py dispatch-shards LISTING ITEMS
+
+With a local session, ``python -m chainloom <job> ...`` does the same.
 
 ``IN`` is a folder (or glob) of block store files; ``SHARD_ROOT`` is the
 folder whose ``output/`` prefix holds the gzip hex shards.  ``OUT`` receives
