@@ -9,7 +9,7 @@ shared folder to keep the lineage short and the job restartable.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from chainloom.functions import columns as C
@@ -157,6 +157,13 @@ def _jump_state(distinct: DataFrame) -> DataFrame:
     )
 
 
+def _checkpoint_counting_active(state: DataFrame) -> tuple[DataFrame, int]:
+    """Checkpoint a round's state and count its unfinished blocks in the same job."""
+    active = Observation()
+    saved = materialize(state.observe(active, F.count_if(~F.col("done")).alias("n")))
+    return saved, active.get["n"]
+
+
 def heights_with_jumps(distinct: DataFrame, keep_jumps: bool = False) -> tuple[DataFrame, list[DataFrame]]:
     """Height and root of every distinct block, by pointer jumping.
 
@@ -168,12 +175,10 @@ def heights_with_jumps(distinct: DataFrame, keep_jumps: bool = False) -> tuple[D
     round states themselves and cost nothing extra.
     """
     nodes = materialize(distinct.select("block_hash", "prev_hash"))
-    state = materialize(_jump_state(nodes))
+    state, n_active = _checkpoint_counting_active(_jump_state(nodes))
     jumps: list[DataFrame] = []
-    while True:
+    while n_active:
         active = state.filter(~F.col("done"))
-        if active.isEmpty():
-            break
         if keep_jumps:
             jumps.append(active.select("block_hash", "anc"))
         look = state.select(
@@ -188,7 +193,7 @@ def heights_with_jumps(distinct: DataFrame, keep_jumps: bool = False) -> tuple[D
             (F.col("dist") + F.col("next_dist")).alias("dist"),
             F.col("next_done").alias("done"),
         )
-        state = materialize(state.filter(F.col("done")).unionByName(stepped))
+        state, n_active = _checkpoint_counting_active(state.filter(F.col("done")).unionByName(stepped))
     heights = state.select("block_hash", F.col("dist").alias("height"), F.col("anc").alias("root_hash"))
     return heights, jumps
 
