@@ -154,3 +154,24 @@ def test_rewriting_a_shard_partition_is_idempotent(spark, scratch_dir):
     sinks.write_graph_by_label(tagged, f"{scratch_dir}/g", ["shard"])
     sinks.write_graph_by_label(tagged, f"{scratch_dir}/g", ["shard"])
     assert sinks.read_graph_by_label(spark, f"{scratch_dir}/g").count() == elements.count()
+
+
+def test_command_line_stream_and_dispatch(spark, scratch_dir, capsys):
+    import gzip
+    import json
+
+    from chainloom.__main__ import main
+
+    shard = os.path.join(scratch_dir, "store", "output", "part-00000.gz")
+    os.makedirs(os.path.dirname(shard))
+    with gzip.open(shard, "wt", newline="") as f:
+        f.write(GENESIS + "\n" + SEGWIT + "\n")
+    main(["stream-graph", f"{scratch_dir}/store", f"{scratch_dir}/graph", f"{scratch_dir}/ckpt", "--max-files", "1"])
+    counts = {r.label: r.n for r in graph.count_by_label(sinks.read_graph_by_label(spark, f"{scratch_dir}/graph/epgm")).collect()}
+    assert counts["block"] == 2 and counts["MINED_IN"] == 3
+
+    listing = f"{scratch_dir}/listing"
+    spark.createDataFrame([("output/a.gz",), ("output/a.gz",), ("output/b",)], "name string").write.parquet(listing)
+    capsys.readouterr()
+    main(["dispatch-shards", listing, f"{scratch_dir}/items"])
+    assert json.loads(capsys.readouterr().out.strip().splitlines()[-1]) == {"published": 1}
