@@ -21,30 +21,43 @@ from chainloom.session import materialize
 
 def outpoints(outputs: DataFrame) -> DataFrame:
     """Distinct outpoints with value, script type, key, address and the time of
-    the earliest block holding them."""
-    folded = outputs.groupBy("txid", "output_index").agg(
+    the earliest block holding them.
+
+    ``output_index`` is a long here, the type of a spend's ``prev_index``,
+    and addresses are derived before the grouping (a Python step would drop
+    the partitioning after it), so joins with spends reuse this table's
+    shuffle instead of redoing it.  Copies of an output agree on every
+    field, so any copy's value, type, key and address stand for all.
+    """
+    addressed = flatten.with_addresses(outputs)
+    return addressed.groupBy("txid", F.col("output_index").cast("long").alias("output_index")).agg(
         F.first("value").alias("value"),
-        F.first("script").alias("script"),
+        F.first("script_type").alias("script_type"),
+        F.first("public_key").alias("public_key"),
+        F.first("address").alias("address"),
         F.min("time_s").alias("time_s"),
     )
-    return flatten.with_addresses(folded).drop("script")
 
 
 def spends(inputs: DataFrame) -> DataFrame:
-    """Distinct spends: which outpoint each input of each transaction spends."""
-    return inputs.select("txid", "input_index", "prev_txid", "prev_index").distinct()
+    """Distinct spends: which outpoint each input of each transaction spends.
+
+    Partitioned by the spent outpoint, so the deduplication and every later
+    join or grouping on the outpoint reuse one shuffle.
+    """
+    return inputs.select("txid", "input_index", "prev_txid", "prev_index").repartition(
+        "prev_txid", "prev_index"
+    ).distinct()
 
 
 def _spent_keys(spends_df: DataFrame) -> DataFrame:
-    return spends_df.select(
-        F.col("prev_txid").alias("txid"), F.col("prev_index").cast("int").alias("output_index")
-    ).distinct()
+    return spends_df.select(F.col("prev_txid").alias("txid"), F.col("prev_index").alias("output_index")).distinct()
 
 
 def input_funding(spends_df: DataFrame, outpoints_df: DataFrame) -> DataFrame:
     funded = outpoints_df.select(
         F.col("txid").alias("prev_txid"),
-        F.col("output_index").cast("long").alias("prev_index"),
+        F.col("output_index").alias("prev_index"),
         "value",
         "address",
         F.lit(True).alias("found"),
@@ -80,7 +93,7 @@ def tx_fees(funding: DataFrame, txs: DataFrame) -> DataFrame:
 
 def unspent_outputs(outpoints_df: DataFrame, spends_df: DataFrame) -> DataFrame:
     return outpoints_df.join(_spent_keys(spends_df), ["txid", "output_index"], "left_anti").select(
-        "txid", "output_index", "value", "address"
+        "txid", F.col("output_index").cast("int").alias("output_index"), "value", "address"
     )
 
 
@@ -116,9 +129,7 @@ def double_spends(spends_df: DataFrame) -> DataFrame:
 
 
 def dangling_spends(spends_df: DataFrame, outpoints_df: DataFrame) -> DataFrame:
-    known = outpoints_df.select(
-        F.col("txid").alias("prev_txid"), F.col("output_index").cast("long").alias("prev_index")
-    )
+    known = outpoints_df.select(F.col("txid").alias("prev_txid"), F.col("output_index").alias("prev_index"))
     return (
         spends_df.join(known, ["prev_txid", "prev_index"], "left_anti")
         .groupBy("prev_txid", "prev_index")

@@ -190,10 +190,10 @@ def stream_address_balances(
                 .select("txid", "output_index", "address", "value")
             )
             spent = ledger.spends(flatten.explode_inputs(txs)).select(
-                F.col("prev_txid").alias("txid"), F.col("prev_index").cast("int").alias("output_index")
+                F.col("prev_txid").alias("txid"), F.col("prev_index").alias("output_index")
             ).distinct()
-            old_outs = earlier(out_path, "txid string, output_index int, address string, value long", batch_id)
-            old_spent = earlier(spend_path, "txid string, output_index int", batch_id)
+            old_outs = earlier(out_path, "txid string, output_index long, address string, value long", batch_id)
+            old_spent = earlier(spend_path, "txid string, output_index long", batch_id)
             keys = ["txid", "output_index"]
             new_outs = outs.join(old_outs.select(*keys), keys, "left_anti")
             new_spent = spent.join(old_spent, keys, "left_anti")
