@@ -206,17 +206,20 @@ def address_payment_links(signed_inputs: DataFrame, outpoints_df: DataFrame) ->
     """Signer addresses paying output addresses, per distinct transaction.
 
     The pairs are what the question asks for; each transaction's payers and
-    payees are folded to distinct rows first, and the pairing is one join on
-    txid.
+    payees are folded to distinct rows first, both sides partitioned by txid
+    once, so the folding and the pairing join share that shuffle.
     """
     payers = (
         signed_inputs.filter(F.col("signed_by_address").isNotNull())
         .select("txid", F.col("signed_by_address").alias("payer"))
+        .repartition("txid")
         .distinct()
     )
     payees = (
         outpoints_df.filter(flatten.has_address())
-        .groupBy("txid", F.col("address").alias("payee"))
+        .select("txid", F.col("address").alias("payee"), "value")
+        .repartition("txid")
+        .groupBy("txid", "payee")
         .agg(F.try_sum("value").alias("value"))
     )
     return (
