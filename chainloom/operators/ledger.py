@@ -288,14 +288,20 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def address_clusters(signed_inputs: DataFrame) -> DataFrame:
-    signers = (
+    """Co-signing clusters of signer addresses.
+
+    Signers are folded per transaction on one txid shuffle; each links to the
+    smallest signer of its transaction (a window over that partitioning, no
+    join and no pairs), and connected components join the transactions.
+    """
+    signers = materialize(
         signed_inputs.filter(F.col("signed_by_address").isNotNull())
         .select("txid", F.col("signed_by_address").alias("address"))
+        .repartition("txid")
         .distinct()
     )
-    signers = materialize(signers)
-    tx_min = signers.groupBy("txid").agg(F.min("address").alias("v"))
-    edges = signers.join(tx_min, "txid").select(F.col("address").alias("u"), "v")
+    per_tx = Window.partitionBy("txid")
+    edges = signers.select(F.col("address").alias("u"), F.min("address").over(per_tx).alias("v"))
     nodes = signers.select(F.col("address").alias("node")).distinct()
     labelled = materialize(connected_components(nodes, edges))
     sizes = labelled.groupBy("cluster").agg(F.count("*").alias("cluster_size"))
