@@ -146,14 +146,21 @@ def distinct_addresses(outpoints_df: DataFrame) -> DataFrame:
 
 
 def address_first_last_seen(addressed_occurrences: DataFrame) -> DataFrame:
-    return (
+    """First and last payment time per address and the blocks paying it.
+
+    Folded per (address, block) first, then per address: two partially
+    aggregated shuffles and no row expansion for the distinct count; a hot
+    address reaches the second shuffle as one row per task.
+    """
+    per_block = (
         addressed_occurrences.filter(flatten.has_address())
-        .groupBy("address")
-        .agg(
-            F.min("time").alias("first_seen"),
-            F.max("time").alias("last_seen"),
-            F.countDistinct("block_hash").alias("n_blocks"),
-        )
+        .groupBy("address", "block_hash")
+        .agg(F.min("time").alias("first_seen"), F.max("time").alias("last_seen"))
+    )
+    return per_block.groupBy("address").agg(
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        F.count("*").alias("n_blocks"),
     )
 
 
