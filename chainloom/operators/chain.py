@@ -67,9 +67,10 @@ def distinct_blocks(blocks: DataFrame) -> DataFrame:
 
 
 def repeated_blocks(blocks: DataFrame) -> DataFrame:
+    per_path = blocks.groupBy("block_hash", "path").agg(F.count("*").alias("n"))
     return (
-        blocks.groupBy("block_hash")
-        .agg(F.count("*").alias("n_lines"), F.countDistinct("path").alias("n_paths"))
+        per_path.groupBy("block_hash")
+        .agg(F.sum("n").alias("n_lines"), F.count("*").alias("n_paths"))
         .filter(F.col("n_lines") >= 2)
     )
 

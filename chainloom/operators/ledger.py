@@ -132,8 +132,10 @@ def dangling_spends(spends_df: DataFrame, outpoints_df: DataFrame) -> DataFrame:
     known = outpoints_df.select(F.col("txid").alias("prev_txid"), F.col("output_index").alias("prev_index"))
     return (
         spends_df.join(known, ["prev_txid", "prev_index"], "left_anti")
+        .select("prev_txid", "prev_index", "txid")
+        .distinct()
         .groupBy("prev_txid", "prev_index")
-        .agg(F.countDistinct("txid").alias("n_spenders"))
+        .agg(F.count("*").alias("n_spenders"))
     )
 
 
