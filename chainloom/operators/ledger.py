@@ -11,7 +11,7 @@ hot address costs one row per task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from chainloom.functions import columns as C
@@ -269,6 +269,13 @@ def _small_star(edges: DataFrame) -> DataFrame:
     )
 
 
+def _checkpoint_counting(df: DataFrame) -> tuple[DataFrame, int]:
+    """Checkpoint a table and count its rows in the same job."""
+    rows = Observation()
+    saved = materialize(df.observe(rows, F.count("*").alias("n")))
+    return saved, rows.get["n"]
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label each node with the smallest node of its component.
 
@@ -278,17 +285,21 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     their neighbourhood minimum, and a high-degree node is handled by
     aggregation and a skew-split join.
     """
-    current = materialize(edges.filter(F.col("u") != F.col("v")).select("u", "v").distinct())
+    current, n_current = _checkpoint_counting(edges.filter(F.col("u") != F.col("v")).select("u", "v").distinct())
     while True:
-        nxt = materialize(_small_star(_large_star(current)))
-        before = current.withColumn("before", F.lit(True))
-        after = nxt.withColumn("after", F.lit(True))
-        changed = before.join(after, ["u", "v"], "full_outer").filter(
-            F.col("before").isNull() | F.col("after").isNull()
-        )
-        current = nxt
-        if changed.isEmpty():
-            break
+        nxt, n_next = _checkpoint_counting(_small_star(_large_star(current)))
+        if n_next == n_current:
+            # Same size: compare the edge sets exactly; a size change already
+            # shows the step was not idle.
+            before = current.withColumn("before", F.lit(True))
+            after = nxt.withColumn("after", F.lit(True))
+            changed = before.join(after, ["u", "v"], "full_outer").filter(
+                F.col("before").isNull() | F.col("after").isNull()
+            )
+            if changed.isEmpty():
+                current = nxt
+                break
+        current, n_current = nxt, n_next
     # In the converged star every non-minimal node has one edge, to its minimum.
     label = current.groupBy("u").agg(F.min("v").alias("m"))
     return nodes.join(label, nodes["node"] == label["u"], "left").select(
