@@ -36,6 +36,7 @@ def _graph_output(out: str) -> jobs.GraphOutput:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the job and its paths, start or join a session, and run the job."""
     parser = argparse.ArgumentParser(prog="chainloom", description=__doc__.split("\n")[0])
     sub = parser.add_subparsers(dest="job", required=True)
 

@@ -85,6 +85,7 @@ def is_time_locked(lock_time: Column, inputs: Column) -> Column:
 
 
 def script_hex(script: Column) -> Column:
+    """A script as lowercase hex."""
     return F.lower(F.hex(script))
 
 
@@ -110,6 +111,7 @@ def p2pkh_hash(script: Column) -> Column:
 
 
 def outpoint_id(txid: Column, index: Column) -> Column:
+    """The ``txid-n`` id of an output (or ``blockhash-n`` of a position)."""
     return F.concat_ws("-", txid, index.cast("string"))
 
 

@@ -60,6 +60,7 @@ def hash160(data: bytes) -> bytes:
 
 
 def base58(data: bytes) -> str:
+    """Base 58 text of bytes, one ``1`` per leading zero byte."""
     zeros = len(data) - len(data.lstrip(b"\0"))
     n = int.from_bytes(data, "big")
     digits = []
@@ -70,6 +71,7 @@ def base58(data: bytes) -> str:
 
 
 def base58check(version: int, payload: bytes) -> str:
+    """Base58Check of a version byte and payload (four checksum bytes appended)."""
     body = bytes([version]) + payload
     return base58(body + double_sha256(body)[:4])
 
@@ -107,6 +109,7 @@ def iter_ops(script: bytes):
 
 
 def parses(script: bytes) -> bool:
+    """Whether a script reads without a push running past its end."""
     try:
         for _ in iter_ops(script):
             pass
@@ -140,10 +143,12 @@ def disassemble(script: bytes) -> str:
 
 
 def is_der_shaped(data: bytes) -> bool:
+    """First byte 0x30 and second byte the length minus 3, as a signature is."""
     return len(data) >= 2 and data[0] == 0x30 and data[1] == len(data) - 3
 
 
 def is_public_key(data: bytes) -> bool:
+    """33 bytes starting 02/03, or 65 starting 04/06/07."""
     return (len(data) == 33 and data[0] in (2, 3)) or (
         len(data) == 65 and data[0] in (4, 6, 7)
     )

@@ -67,6 +67,7 @@ def distinct_blocks(blocks: DataFrame) -> DataFrame:
 
 
 def repeated_blocks(blocks: DataFrame) -> DataFrame:
+    """Blocks on two or more good lines: line count and distinct shard count."""
     per_path = blocks.groupBy("block_hash", "path").agg(F.count("*").alias("n"))
     return (
         per_path.groupBy("block_hash")
@@ -84,6 +85,7 @@ def orphan_blocks(distinct: DataFrame) -> DataFrame:
 
 
 def block_intervals(distinct: DataFrame) -> DataFrame:
+    """Seconds from each block's parent's time to its own, for decoded parents."""
     parent = distinct.select(F.col("block_hash").alias("prev_hash"), F.col("time_s").alias("parent_s"))
     return distinct.join(parent, "prev_hash").select(
         "block_hash", "prev_hash", (F.col("time_s") - F.col("parent_s")).alias("seconds")
@@ -91,6 +93,7 @@ def block_intervals(distinct: DataFrame) -> DataFrame:
 
 
 def daily_chain_stats(distinct: DataFrame) -> DataFrame:
+    """Per UTC day of block time: blocks, transactions, outputs and satoshis out."""
     return (
         distinct.groupBy(C.utc_date(F.col("time_s")).alias("day"))
         .agg(
@@ -103,6 +106,7 @@ def daily_chain_stats(distinct: DataFrame) -> DataFrame:
 
 
 def segwit_adoption_monthly(distinct: DataFrame) -> DataFrame:
+    """Per UTC month: transactions, those carrying witness data, and the share."""
     month = F.trunc(C.utc_date(F.col("time_s")), "month")
     return (
         distinct.filter(F.col("n_tx") > 0)
@@ -200,6 +204,7 @@ def heights_with_jumps(distinct: DataFrame, keep_jumps: bool = False) -> tuple[D
 
 
 def block_heights(distinct: DataFrame) -> DataFrame:
+    """Height and root of every distinct block."""
     return heights_with_jumps(distinct)[0]
 
 
@@ -227,6 +232,7 @@ def main_chain(distinct: DataFrame) -> DataFrame:
 
 
 def stale_blocks(chain: DataFrame) -> DataFrame:
+    """Off-main blocks with the on-main block of the same root and height."""
     main = chain.filter(F.col("on_main")).select(
         "root_hash", "height", F.col("block_hash").alias("main_hash")
     )

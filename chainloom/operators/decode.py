@@ -333,6 +333,7 @@ def decode_blocks(df: DataFrame, spread: bool = True) -> DataFrame:
 
 
 def good_blocks(decoded: DataFrame) -> DataFrame:
+    """Rows that decoded into blocks."""
     return decoded.filter(F.col("error").isNull())
 
 

@@ -85,12 +85,14 @@ def with_coinbase_fields(txs: DataFrame) -> DataFrame:
 
 
 def with_lock_times(txs: DataFrame) -> DataFrame:
+    """Add the lock time as text and the time-lock flag."""
     return txs.withColumn("lock_time_text", C.lock_time_text(F.col("lock_time"))).withColumn(
         "is_time_locked", C.is_time_locked(F.col("lock_time"), F.col("inputs"))
     )
 
 
 def with_difficulty(blocks: DataFrame) -> DataFrame:
+    """Add the difficulty encoded by the compact bits."""
     return blocks.withColumn("difficulty", C.difficulty(F.col("bits")))
 
 
@@ -100,6 +102,7 @@ def with_difficulty(blocks: DataFrame) -> DataFrame:
 
 
 def classify_output_scripts(outputs: DataFrame) -> DataFrame:
+    """Add ``script_type``: p2pkh, p2pk or other."""
     return outputs.withColumn("script_type", C.script_type(F.col("script")))
 
 

@@ -170,6 +170,7 @@ def route_file_results(files: DataFrame) -> DataFrame:
 
 
 def failed_files(results: DataFrame) -> DataFrame:
+    """Path and reason of every file that failed framing."""
     return results.filter(~F.col("ok")).select("path", "error")
 
 

@@ -127,6 +127,7 @@ def addressed_outputs(outputs: DataFrame) -> DataFrame:
 
 
 def txout_vertices(addressed: DataFrame) -> DataFrame:
+    """One output vertex per output occurrence, the script as assembly text."""
     return addressed.select(
         F.col("outpoint").alias("id"),
         F.lit("txout").alias("label"),
@@ -154,6 +155,7 @@ def previous_edges(blocks: DataFrame) -> DataFrame:
 
 
 def mined_in_edges(txs: DataFrame) -> DataFrame:
+    """Transaction to block; the id is the block hash and the position."""
     return txs.select(
         C.outpoint_id(F.col("block_hash"), F.col("tx_index")).alias("id"),
         F.lit("MINED_IN").alias("label"),
@@ -191,6 +193,7 @@ def _locked_at_id() -> Column:
 
 
 def produced_edges(outputs: DataFrame) -> DataFrame:
+    """Transaction to each of its outputs."""
     return outputs.select(
         _produced_id().alias("id"),
         F.lit("PRODUCED").alias("label"),
@@ -200,6 +203,7 @@ def produced_edges(outputs: DataFrame) -> DataFrame:
 
 
 def locked_at_edges(addressed: DataFrame) -> DataFrame:
+    """Address-bearing output to its address."""
     return addressed.filter(flatten.has_address()).select(
         _locked_at_id().alias("id"),
         F.lit("LOCKED_AT").alias("label"),

@@ -55,6 +55,7 @@ def _spent_keys(spends_df: DataFrame) -> DataFrame:
 
 
 def input_funding(spends_df: DataFrame, outpoints_df: DataFrame) -> DataFrame:
+    """Each spend with the outpoint it spends, when that outpoint is known."""
     funded = outpoints_df.select(
         F.col("txid").alias("prev_txid"),
         F.col("output_index").alias("prev_index"),
@@ -92,12 +93,14 @@ def tx_fees(funding: DataFrame, txs: DataFrame) -> DataFrame:
 
 
 def unspent_outputs(outpoints_df: DataFrame, spends_df: DataFrame) -> DataFrame:
+    """Outpoints that no spend references."""
     return outpoints_df.join(_spent_keys(spends_df), ["txid", "output_index"], "left_anti").select(
         "txid", F.col("output_index").cast("int").alias("output_index"), "value", "address"
     )
 
 
 def address_balances(outpoints_df: DataFrame, spends_df: DataFrame) -> DataFrame:
+    """Per address: outpoints and satoshis received, the spent part, and the rest."""
     spent = _spent_keys(spends_df).withColumn("spent", F.lit(True))
     flagged = (
         outpoints_df.filter(flatten.has_address())
@@ -120,6 +123,7 @@ def top_addresses_by_received(balances: DataFrame, k: int = 100) -> DataFrame:
 
 
 def double_spends(spends_df: DataFrame) -> DataFrame:
+    """Outpoints spent by two or more distinct transactions, with the sorted spenders."""
     pairs = spends_df.select("prev_txid", "prev_index", "txid").distinct()
     return (
         pairs.groupBy("prev_txid", "prev_index")
@@ -129,6 +133,7 @@ def double_spends(spends_df: DataFrame) -> DataFrame:
 
 
 def dangling_spends(spends_df: DataFrame, outpoints_df: DataFrame) -> DataFrame:
+    """Spent outpoints missing from the outputs, with their distinct spenders."""
     known = outpoints_df.select(F.col("txid").alias("prev_txid"), F.col("output_index").alias("prev_index"))
     return (
         spends_df.join(known, ["prev_txid", "prev_index"], "left_anti")
@@ -140,6 +145,7 @@ def dangling_spends(spends_df: DataFrame, outpoints_df: DataFrame) -> DataFrame:
 
 
 def distinct_addresses(outpoints_df: DataFrame) -> DataFrame:
+    """Each distinct address, the smallest known key, and its outpoint count."""
     return (
         outpoints_df.filter(flatten.has_address())
         .groupBy("address")
@@ -167,6 +173,7 @@ def address_first_last_seen(addressed_occurrences: DataFrame) -> DataFrame:
 
 
 def script_type_monthly(outpoints_df: DataFrame) -> DataFrame:
+    """Per UTC month of first appearance and script type: outputs and satoshis."""
     month = F.trunc(C.utc_date(F.col("time_s")), "month")
     return outpoints_df.groupBy(month.alias("month"), "script_type").agg(
         F.count("*").alias("n_outputs"), F.try_sum("value").alias("total_value")

@@ -43,6 +43,7 @@ def delivery_report(messages: DataFrame) -> DataFrame:
 
 
 def delivered_shards(messages: DataFrame) -> DataFrame:
+    """The distinct shard names the queue delivered."""
     return messages.select(F.col("shard").alias("name")).distinct()
 
 

@@ -16,6 +16,7 @@ from chainloom.sources import shards, tables
 
 
 def selected_lines(spark: SparkSession, folder: str, prefix: str = shards.DEFAULT_PREFIX) -> DataFrame:
+    """Shard lines of the ``.gz`` objects under ``prefix``, empty lines dropped."""
     return shards.scan_hex_shards(tables.hex_shard_lines(spark, folder), prefix)
 
 
@@ -42,10 +43,12 @@ def block_summaries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def transactions(spark: SparkSession, folder: str, materialize: bool = False) -> DataFrame:
+    """One row per transaction occurrence of the good blocks."""
     return flatten.explode_transactions(blocks(spark, folder, materialize))
 
 
 def file_frames(spark: SparkSession, folder: str) -> DataFrame:
+    """Frame payloads of the cleanly framed block files."""
     return framing.split_block_frames(tables.block_files(spark, folder))
 
 

@@ -42,6 +42,7 @@ def write_file_errors(failed: DataFrame, path: str) -> None:
 
 
 def read_file_errors(spark: SparkSession, path: str) -> DataFrame:
+    """The failed-file report: path and reason."""
     return spark.read.schema("path string, error string").json(path)
 
 
@@ -88,5 +89,6 @@ def write_compact_nodes(nodes: DataFrame, path: str, n: int = 50) -> None:
 
 
 def read_compact_nodes(spark: SparkSession, path: str) -> DataFrame:
+    """Compact nodes read back from their JSON text lines."""
     parsed = F.from_json(F.col("value"), schemas.COMPACT_NODE)
     return spark.read.text(path).select(parsed.alias("n")).select("n.*")

@@ -122,6 +122,7 @@ def stream_ingest_report(
 
 
 def read_ingest_report(spark: SparkSession, output: str) -> DataFrame:
+    """Current per-shard counts: the latest row of each shard."""
     rows = spark.read.parquet(output)
     latest = F.max_by(F.struct("n_ok", "n_failed"), F.col("batch_id"))
     return rows.groupBy("path").agg(latest.alias("r")).select("path", "r.n_ok", "r.n_failed")
@@ -149,6 +150,7 @@ def stream_block_summary(
 
 
 def read_block_summary(spark: SparkSession, output: str) -> DataFrame:
+    """Every block the stream has seen, once."""
     return spark.read.parquet(output).select("block_hash", "n_tx", "total_out")
 
 
@@ -226,6 +228,7 @@ def stream_address_balances(
 
 
 def read_address_balances(spark: SparkSession, state: str) -> DataFrame:
+    """Current balances: the sum of all per-batch changes."""
     deltas = spark.read.parquet(f"{state}/deltas")
     return (
         deltas.groupBy("address")
