@@ -11,11 +11,12 @@ hot address costs one row per task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainloom.functions import columns as C
 from chainloom.operators import flatten
+from chainloom.operators.components import connected_components
 from chainloom.session import materialize
 
 
@@ -245,75 +246,6 @@ def address_payment_links(signed_inputs: DataFrame, outpoints_df: DataFrame) ->
     )
 
 
-# --------------------------------------------------------------------------
-# Connected components of co-signing addresses
-# --------------------------------------------------------------------------
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    low = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
-    return (
-        both.join(low, "u")
-        .filter(F.col("v") > F.col("u"))
-        .select(F.col("v").alias("u"), F.col("m").alias("v"))
-        .filter(F.col("u") != F.col("v"))
-        .distinct()
-    )
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    down = both.filter(F.col("v") < F.col("u"))
-    low = down.groupBy("u").agg(F.min("v").alias("m"))
-    linked = down.join(low, "u").select(F.col("v").alias("u"), "m")
-    own = low.select("u", "m")
-    return (
-        linked.unionByName(own)
-        .filter(F.col("u") != F.col("m"))
-        .select("u", F.col("m").alias("v"))
-        .distinct()
-    )
-
-
-def _checkpoint_counting(df: DataFrame) -> tuple[DataFrame, int]:
-    """Checkpoint a table and count its rows in the same job."""
-    rows = Observation()
-    saved = materialize(df.observe(rows, F.count("*").alias("n")))
-    return saved, rows.get["n"]
-
-
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Label each node with the smallest node of its component.
-
-    ``nodes`` has column ``node``; ``edges`` has ``u``, ``v``.  Alternates
-    the large-star and small-star steps until the edge set stops changing;
-    no step builds all pairs of a neighbourhood, each only links nodes to
-    their neighbourhood minimum, and a high-degree node is handled by
-    aggregation and a skew-split join.
-    """
-    current, n_current = _checkpoint_counting(edges.filter(F.col("u") != F.col("v")).select("u", "v").distinct())
-    while True:
-        nxt, n_next = _checkpoint_counting(_small_star(_large_star(current)))
-        if n_next == n_current:
-            # Same size: compare the edge sets exactly; a size change already
-            # shows the step was not idle.
-            before = current.withColumn("before", F.lit(True))
-            after = nxt.withColumn("after", F.lit(True))
-            changed = before.join(after, ["u", "v"], "full_outer").filter(
-                F.col("before").isNull() | F.col("after").isNull()
-            )
-            if changed.isEmpty():
-                current = nxt
-                break
-        current, n_current = nxt, n_next
-    # In the converged star every non-minimal node has one edge, to its minimum.
-    label = current.groupBy("u").agg(F.min("v").alias("m"))
-    return nodes.join(label, nodes["node"] == label["u"], "left").select(
-        "node", F.least(F.coalesce(F.col("m"), F.col("node")), F.col("node")).alias("cluster")
-    )
-
-
 def address_clusters(signed_inputs: DataFrame) -> DataFrame:
     """Co-signing clusters of signer addresses.
 
@@ -331,5 +263,6 @@ def address_clusters(signed_inputs: DataFrame) -> DataFrame:
     edges = signers.select(F.col("address").alias("u"), F.min("address").over(per_tx).alias("v"))
     nodes = signers.select(F.col("address").alias("node")).distinct()
     labelled = materialize(connected_components(nodes, edges))
-    sizes = labelled.groupBy("cluster").agg(F.count("*").alias("cluster_size"))
+    # Written out first, so that Spark can split the join of a very large cluster.
+    sizes = materialize(labelled.groupBy("cluster").agg(F.count("*").alias("cluster_size")))
     return labelled.join(sizes, "cluster").select(F.col("node").alias("address"), "cluster", "cluster_size")
