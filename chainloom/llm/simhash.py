@@ -29,8 +29,9 @@ HASH_SEED = 42
 TILE_ROWS = 16_384
 #: Fingerprint pairs held at once while comparing.
 _CHUNK = 1 << 18
-#: Fingerprint pairs that one task compares, about.
-_TASK_COMPARISONS = 1e9
+#: Fingerprint pairs, and pairs of tiles, that one task compares, about.
+_TASK_COMPARISONS = 5e8
+_TASK_TILE_PAIRS = 500
 
 
 # ------------------------------------------------------------------ fingerprints
@@ -88,8 +89,8 @@ def _half_counts(value: Column) -> tuple[Column, Column]:
     return F.bit_count(F.shiftrightunsigned(value, 32)), F.bit_count(value.bitwiseAND(F.lit(0xFFFFFFFF)))
 
 
-def _blocks(values: np.ndarray) -> list[tuple[tuple[int, ...], np.ndarray]]:
-    """Positions of the values, split by the bits set in each 16-bit quarter."""
+def _blocks(values: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Positions of the values in blocks, with the fewest and most bits set in each 16-bit quarter."""
     counts = np.bitwise_count(values.view("<u2").reshape(-1, 4))
     key = counts[:, 1].astype(int) * 17 + counts[:, 3]
     order = np.argsort(key, kind="stable")
@@ -103,6 +104,9 @@ def _blocks(values: np.ndarray) -> list[tuple[tuple[int, ...], np.ndarray]]:
 
 def _links(left: np.ndarray, right: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Positions in ``left`` and ``right`` of values that differ in ``radius`` bits or fewer."""
+    if len(left) * len(right) <= _CHUNK:  # not worth dividing
+        yield np.nonzero(np.bitwise_count(left[:, None] ^ right) <= radius)
+        return
     right_blocks = _blocks(right)
     for low, high, a in _blocks(left):
         for low_b, high_b, b in right_blocks:
@@ -144,11 +148,12 @@ def _tile_number(upper: Column, lower: Column, slot: Column) -> Column:
     return (upper * 65 + lower) * F.lit(1 << 32) + slot
 
 
-def _comparison_tasks(classes: DataFrame, radius: int) -> int:
+def _comparison_tasks(classes: DataFrame, radius: int, tile_rows: int) -> int:
     """Tasks for the comparisons, from the sizes of the at most 33 x 33 classes."""
     upper, lower, n = np.array(classes.collect(), np.int64).reshape(-1, 3).T
     near = np.abs(upper[:, None] - upper) + np.abs(lower[:, None] - lower) <= radius
-    return int(n.astype(float) @ near @ n / _TASK_COMPARISONS) + 1
+    tiles = np.ceil(n / tile_rows)
+    return int(n.astype(float) @ near @ n / _TASK_COMPARISONS + tiles @ near @ tiles / _TASK_TILE_PAIRS) + 1
 
 
 def fingerprint_links(distinct: DataFrame, radius: int, tile_rows: int = TILE_ROWS) -> DataFrame:
@@ -161,7 +166,7 @@ def fingerprint_links(distinct: DataFrame, radius: int, tile_rows: int = TILE_RO
     upper, lower = _half_counts(F.col("fingerprint"))
     classed = distinct.select("fingerprint", upper.alias("upper"), lower.alias("lower"))
     classes = materialize(classed.groupBy("upper", "lower").agg(F.count("*").alias("n")))
-    tasks = _comparison_tasks(classes, radius)
+    tasks = _comparison_tasks(classes, radius, tile_rows)
     sizes = F.broadcast(classes.withColumn("tiles", F.ceil(F.col("n") / tile_rows)).drop("n"))
     tiles = (
         classed.join(sizes, ["upper", "lower"])
