@@ -82,9 +82,7 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Write the documents' token ids in compressed files, read them back and sum up each document."""
     path = new_work_path(spark, "tokens")
     token_store.write_token_files(_table(spark, folder, "documents"), path, tokenizer_file(BYTE_BPE), END_ID)
-    return token_store.read_token_files(spark, path).select(
-        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
-    )
+    return token_store.read_token_files(spark, path, value=F.crc32("ids").alias("ids_crc32"))
 
 
 def languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,10 +24,11 @@ read without expanding those before it.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chainloom.llm.subwords import encoder
@@ -51,7 +52,6 @@ _FIELDS = [
     ("width", "int", pa.int32()),
     ("symbols", "binary", pa.binary()),
 ]
-_SLOT_BITS = 16
 
 
 # ------------------------------------------------------------------ grammar
@@ -66,12 +66,13 @@ def compress(ids: np.ndarray, n_plain: int, frequent: int = FREQUENT) -> tuple[n
     """
     symbols, rules, n_rules = ids.astype(np.uint32), [], 0
     while len(symbols) > 1:
-        slot = (symbols[:-1] * np.uint32(2654435761) + symbols[1:] * np.uint32(40503)) >> np.uint32(32 - _SLOT_BITS)
-        often = np.bincount(slot, minlength=1 << _SLOT_BITS).astype(np.uint32)
-        # Twice the count, so that the place decides between equal pairs only; the slot tells other pairs apart.
-        weight = (often[slot].astype(np.uint64) << np.uint64(_SLOT_BITS + 1)) + (slot.astype(np.uint64) << np.uint64(1))
-        weight[1::2] += np.uint64(1)
-        first = often[slot] >= frequent
+        slot = ((symbols[:-1] * np.uint32(2654435761) + symbols[1:] * np.uint32(40503)) >> np.uint32(16)).astype(np.uint16)
+        often = np.bincount(slot, minlength=1 << 16)
+        # Slots by how often they occur; the place decides only between neighbours of one slot.
+        order = np.minimum(often, (1 << 15) - 1).astype(np.uint32) << 17 | np.arange(0, 1 << 17, 2, dtype=np.uint32)
+        weight = order[slot]
+        weight[1::2] += np.uint32(1)
+        first = (often >= frequent)[slot]
         first[1:] &= weight[1:] > weight[:-1]
         first[:-1] &= weight[:-1] > weight[1:]
         at = np.flatnonzero(first)
@@ -99,9 +100,14 @@ def rule_spans(rules: np.ndarray, n_plain: int) -> np.ndarray:
     return np.array(spans, "<u4")
 
 
+@cache
+def _plain_table(n_plain: int) -> list[bytes]:
+    return np.arange(n_plain, dtype="<u4").view("V4").tolist()
+
+
 def expand(rules: np.ndarray, symbols: np.ndarray, n_plain: int) -> np.ndarray:
     """The ids that ``symbols`` stand for."""
-    table = np.arange(n_plain, dtype="<u4").view("V4").tolist()
+    table = list(_plain_table(n_plain))
     for a, b in rules.tolist():
         table.append(table[a] + table[b])
     return np.frombuffer(b"".join(map(table.__getitem__, symbols.tolist())), "<u4")
@@ -190,9 +196,15 @@ def write_token_files(
     )
 
 
-def read_token_files(spark: SparkSession, path: str, id_col: str = "doc_id") -> DataFrame:
-    """Every document of the files: its id, ``start`` (ids of all documents before it), ``n_tokens``
-    and ``ids`` (unsigned 32-bit little-endian integers, as binary)."""
+def read_token_files(
+    spark: SparkSession, path: str, id_col: str = "doc_id", value: Column | str = "ids"
+) -> DataFrame:
+    """Every document of the files: its id, ``start`` (ids of all documents before it), ``n_tokens`` and ``value``.
+
+    ``value`` is the token ids ``ids`` (unsigned 32-bit little-endian
+    integers, as binary) or an expression of them.  It is worked out before
+    the documents are shuffled to find their starts.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -224,5 +236,6 @@ def read_token_files(spark: SparkSession, path: str, id_col: str = "doc_id") ->
     in_part = F.coalesce(F.sum("n").over(before.partitionBy("part").orderBy("shard")), F.lit(0))
     starts = sizes.select("part", "shard", in_part.alias("shard_start")).join(parts, "part")
     docs = files.mapInArrow(run, f"part int, shard int, {id_col} bigint, inner bigint, n_tokens bigint, ids binary")
+    docs = docs.select("part", "shard", id_col, "inner", "n_tokens", value)
     start = F.col("part_start") + F.col("shard_start") + F.col("inner")
-    return docs.join(starts, ["part", "shard"]).select(id_col, start.alias("start"), "n_tokens", "ids")
+    return docs.join(starts, ["part", "shard"]).select(id_col, start.alias("start"), "n_tokens", docs.columns[-1])
