@@ -70,8 +70,8 @@ class LanguageModel:
     languages: dict[str, Separator]
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        """Language and score from 0 to 1; ``und`` with score 0 for texts that are null or have no letter."""
-        if not text or not _LETTER.search(text):
+        """Language and score from 0 to 1; ``und`` with score 0 for texts that are null or have no letter, or if nothing was learned."""
+        if not self.languages or not text or not _LETTER.search(text):
             return UNDETERMINED, 0.0
         row = np.sqrt(trigram_shares(text.lower()))
         family, sure = self.families.decide(row)
@@ -88,8 +88,8 @@ def fit_languages(
 ) -> LanguageModel:
     """Learn from at most ``sample_per_language`` documents of each language.
 
-    Rows without language, or whose text has no letter, are passed over; a
-    ValueError tells if none is left.  Only features reach the driver.
+    Rows without language, or whose text has no letter, are passed over; if
+    none is left, the model knows no language.  Only features reach the driver.
     """
     usable = labelled.filter(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}"))
     chosen = balanced_sample(usable.select(id_col, lang_col), lang_col, sample_per_language).select(id_col)
@@ -105,7 +105,7 @@ def fit_languages(
         features, "lang string, row binary"
     ).toArrow()
     if not len(found):
-        raise ValueError("no labelled text to learn languages from")
+        return LanguageModel(Separator([], np.empty((0, 0))), {})
     rows = np.frombuffer(b"".join(found.column("row").to_pylist()), np.float32).reshape(len(found), -1)
     languages = np.array(found.column("lang").to_pylist(), object)
     order = np.lexsort((*rows.T[:2], languages.astype(str)))  # the same whatever order the rows came in

@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainloom.session import materialize
@@ -68,14 +68,14 @@ def neighbour_graph(vectors: DataFrame, links: int = LINKS, rounds: int = ROUNDS
     ``vectors`` has ``block``, ``id`` and ``code``, a vector of signed bytes.
     Every round is one pass of joins over at most ``2 * links`` rows a vector.
     """
-    met = lambda: F.collect_list(F.struct("id", "code", "floor")).alias("met")  # noqa
+    met = F.collect_list(F.struct("id", "code", "floor")).alias("met")
     best = F.slice(F.sort_array(F.array_distinct(F.collect_list(F.struct("score", "v"))), False), 1, links)
     sizes = vectors.groupBy("block").agg(F.ceil(F.count("*") / _GROUP_ROWS).alias("groups"))
     # Several ways to deal the groups, else links would never lead out of them.
     ways = F.explode(F.sequence(F.lit(1), F.lit(math.ceil(links / _NEW_LINKS))))
     dealt = vectors.join(sizes, "block").withColumns({"floor": F.lit(-(1 << 30)), "way": ways})
     group = F.pmod(F.xxhash64("id", "way"), F.col("groups")).alias("group")
-    groups = dealt.groupBy("block", "way", group).agg(met())
+    groups = dealt.groupBy("block", "way", group).agg(met)
     found = groups.select("met").mapInArrow(_meet, "u bigint, v bigint, score int")
     graph = materialize(found.groupBy("u").agg(best.alias("near")))
     for _ in range(rounds):
@@ -87,7 +87,7 @@ def neighbour_graph(vectors: DataFrame, links: int = LINKS, rounds: int = ROUNDS
         # A vector's worst link tells which new ones are worth reporting, once it has all its links.
         full = F.when(F.size("near") == links, F.element_at("near", -1)["score"]).otherwise(-(1 << 30))
         known = vectors.select("id", "code").join(graph.select(F.col("u").alias("id"), full.alias("floor")), "id")
-        meetings = ends.join(known, ends["v"] == known["id"]).groupBy("u").agg(met())
+        meetings = ends.join(known, ends["v"] == known["id"]).groupBy("u").agg(met)
         found = meetings.select("met").mapInArrow(_meet, "u bigint, v bigint, score int")
         graph = materialize(forth.unionByName(found).groupBy("u").agg(best.alias("near")))
     return graph
@@ -135,7 +135,10 @@ def _matrix(column: pa.ChunkedArray, kind: type) -> np.ndarray:
 
 def _usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     """Ids with their vectors in double precision, without null, zero or non-finite ones."""
-    finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))  # noqa
+
+    def finite(x: Column) -> Column:
+        return x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
+
     value = F.col(vector_col).cast("array<double>")
     return vectors.select(F.col(id_col).cast("long").alias("id"), value.alias("vector")).filter(
         F.col("vector").isNotNull() & F.forall("vector", finite) & F.exists("vector", lambda x: x != 0)
@@ -166,14 +169,11 @@ def nearest_neighbours(
     copies = Window.partitionBy("vector").orderBy("id")
     first = usable.withColumn("copy", F.row_number().over(copies)).filter(F.col("copy") <= k + 1)
     distinct = materialize(first.groupBy("vector").agg(F.sort_array(F.collect_list("id")).alias("ids")))
-    squared = F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x)
+    size = F.array_max(F.transform("vector", F.abs))
     asked = materialize(_usable(queries, id_col, vector_col))
-    n, longest, n_asked = *distinct.agg(F.count("*"), F.max(squared)).first(), asked.count()
+    n, largest, n_asked = *distinct.agg(F.count("*"), F.max(size)).first(), asked.count()
     blocks, shares = max(1, math.ceil(n / BLOCK_ROWS)), max(1, math.ceil(n_asked / QUERY_ROWS))
-    # One more component makes all vectors equally long, so that large inner products mean near vectors.
-    scale = 127 / math.sqrt(longest or 1)
-    rest = F.array(F.sqrt(F.greatest(F.lit(longest or 1.0) - squared, F.lit(0.0))))
-    coded = F.transform(F.concat("vector", rest), lambda x: F.round(x * scale).cast("int"))
+    coded = F.transform("vector", lambda x: F.round(x * (127 / (largest or 1.0))).cast("int"))
     placed = materialize(
         distinct.select(
             F.col("ids")[0].alias("id"), "ids", "vector",

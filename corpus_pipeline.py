@@ -15,8 +15,15 @@ from chainloom.session import new_work_path
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a language: null texts and those without letters."""
-    judged = language.predict_languages(docs, language.fit_languages(docs))
+    """Drop documents without a language: null texts and those without letters.
+
+    If no document has a language label there is nothing to learn from, and
+    all texts with letters pass.
+    """
+    model = language.fit_languages(docs)
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    judged = language.predict_languages(docs, model)
     return judged.filter(F.col("lang_pred") != language.UNDETERMINED).select(*docs.columns)
 
 
