@@ -241,3 +241,17 @@ def stale_blocks(chain: DataFrame) -> DataFrame:
         .join(main, ["root_hash", "height"], "left")
         .select("block_hash", "height", "main_hash")
     )
+
+
+def block_confirmations(main: DataFrame) -> DataFrame:
+    """Each block's depth below the tip of its root's main chain, and its confirmations.
+
+    Blocks off the main chain have a depth but no confirmations.
+    """
+    # Written out first, so that Spark can split the join: nearly all blocks share one root.
+    tips = materialize(main.filter("on_main").groupBy("root_hash").agg(F.max("height").alias("tip")))
+    depth = F.col("tip") - F.col("height")
+    return main.join(tips, "root_hash").select(
+        "block_hash", "root_hash", "height", "on_main", depth.alias("depth"),
+        F.when(F.col("on_main"), depth + 1).otherwise(0).alias("confirmations"),
+    )

@@ -248,39 +248,30 @@ def _summarizer(from_hex: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator
     return run
 
 
-def _spread(df: DataFrame) -> DataFrame:
-    """Give the decoder at least one task per core.
-
-    A large input already has far more file splits than cores and is left
-    alone (no shuffle); a small one, say a few big row groups, is spread
-    round-robin so that decoding is not serialized on one task.
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+def _dealt(df: DataFrame, partitions: int | None) -> DataFrame:
+    return df.repartition(partitions) if partitions else df
 
 
-def decode_lines(lines: DataFrame, spread: bool = True, occurrence_ids: bool = True) -> DataFrame:
+def decode_lines(lines: DataFrame, partitions: int | None = None, occurrence_ids: bool = True) -> DataFrame:
     """Decode hex shard lines (``path``, ``value``) into the ``DECODED`` table.
 
     Each line gets a ``seq`` id that tells repeated lines apart; good lines
     carry header fields and transactions, bad ones an ``error`` and their
-    text in ``bad_value``.  Streaming plans pass ``spread=False,
-    occurrence_ids=False`` (``seq`` is then 0), since neither applies to an
-    unbounded input.
+    text in ``bad_value``.  Streaming plans pass ``occurrence_ids=False``
+    (``seq`` is then 0), since those don't apply to an unbounded input.
+
+    Tasks follow the splits of the input.  Where those are few and large,
+    ``partitions`` deals the lines over that many tasks first.
     """
     seq = F.monotonically_increasing_id() if occurrence_ids else F.lit(0).cast("long")
     df = lines.select("path", "value").withColumn("seq", seq)
-    if spread:
-        df = _spread(df)
+    df = _dealt(df, partitions)
     return df.mapInArrow(_decoder(True), schemas.DECODED).withColumn(
         "time", F.timestamp_seconds("time_s")
     )
 
 
-def decode_frames(frames: DataFrame, spread: bool = True) -> DataFrame:
+def decode_frames(frames: DataFrame, partitions: int | None = None) -> DataFrame:
     """Decode frame payloads (``path``, ``frame_index``, ``payload``).
 
     Zero-length payloads are not blocks and are dropped before decoding;
@@ -289,14 +280,13 @@ def decode_frames(frames: DataFrame, spread: bool = True) -> DataFrame:
     df = frames.filter(F.length("payload") > 0).select(
         "path", F.col("frame_index").cast("long").alias("seq"), "payload"
     )
-    if spread:
-        df = _spread(df)
+    df = _dealt(df, partitions)
     return df.mapInArrow(_decoder(False), schemas.DECODED).withColumn(
         "time", F.timestamp_seconds("time_s")
     )
 
 
-def summarize_lines(lines: DataFrame, spread: bool = True, occurrence_ids: bool = True) -> DataFrame:
+def summarize_lines(lines: DataFrame, partitions: int | None = None, occurrence_ids: bool = True) -> DataFrame:
     """Decode hex shard lines into the block-level ``SUMMARY`` table.
 
     The same decoding, and so the same good and bad lines, as
@@ -306,30 +296,28 @@ def summarize_lines(lines: DataFrame, spread: bool = True, occurrence_ids: bool
     """
     seq = F.monotonically_increasing_id() if occurrence_ids else F.lit(0).cast("long")
     df = lines.select("path", "value").withColumn("seq", seq)
-    if spread:
-        df = _spread(df)
+    df = _dealt(df, partitions)
     return df.mapInArrow(_summarizer(True), schemas.SUMMARY).withColumn("time", F.timestamp_seconds("time_s"))
 
 
-def summarize_frames(frames: DataFrame, spread: bool = True) -> DataFrame:
+def summarize_frames(frames: DataFrame, partitions: int | None = None) -> DataFrame:
     """Block-level summaries of frame payloads; zero-length payloads dropped."""
     df = frames.filter(F.length("payload") > 0).select(
         "path", F.col("frame_index").cast("long").alias("seq"), "payload"
     )
-    if spread:
-        df = _spread(df)
+    df = _dealt(df, partitions)
     return df.mapInArrow(_summarizer(False), schemas.SUMMARY).withColumn("time", F.timestamp_seconds("time_s"))
 
 
-def decode_blocks(df: DataFrame, spread: bool = True) -> DataFrame:
+def decode_blocks(df: DataFrame, partitions: int | None = None) -> DataFrame:
     """Decode blocks from hex lines (a ``value`` column) or frames (``payload``).
 
     Hex lines go through :func:`decode_lines`, frames through
     :func:`decode_frames`; both give the ``DECODED`` table.
     """
     if "value" in df.columns:
-        return decode_lines(df, spread)
-    return decode_frames(df, spread)
+        return decode_lines(df, partitions)
+    return decode_frames(df, partitions)
 
 
 def good_blocks(decoded: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ hot address costs one row per task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainloom.functions import columns as C
@@ -100,6 +100,12 @@ def unspent_outputs(outpoints_df: DataFrame, spends_df: DataFrame) -> DataFrame:
     )
 
 
+def satoshis(value: Column | str) -> Column:
+    """The sum of ``value``; null only if the total itself does not fit 64 bits."""
+    value = F.col(value) if isinstance(value, str) else value
+    return F.sum(value.cast("decimal(38,0)")).try_cast("long")
+
+
 def address_balances(outpoints_df: DataFrame, spends_df: DataFrame) -> DataFrame:
     """Per address: outpoints and satoshis received, the spent part, and the rest."""
     spent = _spent_keys(spends_df).withColumn("spent", F.lit(True))
@@ -110,9 +116,9 @@ def address_balances(outpoints_df: DataFrame, spends_df: DataFrame) -> DataFrame
     )
     return flagged.groupBy("address").agg(
         F.count("*").alias("n_received"),
-        F.try_sum("value").alias("received"),
+        satoshis("value").alias("received"),
         F.count_if("spent").alias("n_spent"),
-        F.coalesce(F.try_sum(F.when(F.col("spent"), F.col("value"))), F.lit(0)).cast("long").alias("spent"),
+        satoshis(F.when(F.col("spent"), F.col("value")).otherwise(0)).alias("spent"),
     ).withColumn("balance", F.try_subtract(F.col("received"), F.col("spent")))
 
 

@@ -34,6 +34,11 @@ def main_chain(spark: SparkSession, folder: str) -> DataFrame:
     return chain.main_chain(_distinct(spark, folder))
 
 
+def block_confirmations(spark: SparkSession, folder: str) -> DataFrame:
+    """Depth of every distinct block below its root's tip, and its confirmations."""
+    return chain.block_confirmations(materialize(chain.main_chain(_distinct(spark, folder))))
+
+
 def stale_blocks(spark: SparkSession, folder: str) -> DataFrame:
     """Blocks off the main chain, with the main-chain block at their height."""
     return chain.stale_blocks(chain.main_chain(_distinct(spark, folder)))

@@ -61,6 +61,11 @@ def ingest_report(spark: SparkSession, folder: str) -> DataFrame:
     return ingest_counts(inputs.summaries(spark, folder))
 
 
+def decode_blocks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every selected shard line that decodes into a block, with header fields and transactions."""
+    return inputs.blocks(spark, folder)
+
+
 def ingest_counts(decoded: DataFrame) -> DataFrame:
     """Per path, decoded (``n_ok``) and failed (``n_failed``) rows of a decoded table."""
     ok = F.col("error").isNull()

@@ -56,10 +56,10 @@ def build_graph(lines: DataFrame, out: GraphOutput, prefix: str = shards.DEFAULT
     sinks.write_bad_blocks(bad, out.bad_blocks)
     elements = graph.graph_elements(decode.good_blocks(decoded), graph_name, include_previous)
     sinks.write_graph_by_label(elements, out.elements)
-    return _write_report(decoded, out.report)
+    return write_report(decoded, out.report)
 
 
-def _write_report(decoded: DataFrame, path: str) -> dict:
+def write_report(decoded: DataFrame, path: str) -> dict:
     """Per-shard counts as one JSON file; totals gathered while it is written.
 
     The totals (shards processed, blocks decoded, blocks failed) come from an
@@ -88,7 +88,7 @@ def blocks_to_graph(files: DataFrame, out: GraphOutput, errors: str,
     sinks.write_bad_blocks(bad, out.bad_blocks)
     elements = graph.graph_elements(decode.good_blocks(decoded), graph_name, include_previous)
     sinks.write_graph_by_label(elements, out.elements)
-    return _write_report(decoded, out.report)
+    return write_report(decoded, out.report)
 
 
 def compact_nodes(blocks: DataFrame) -> DataFrame:
@@ -123,13 +123,14 @@ def queue_build_graph(messages: DataFrame, lines: DataFrame, out: GraphOutput,
     bad = decoded.filter(F.col("error").isNotNull()).select(
         "path", F.col("bad_value").alias("value"), "error", F.col("path").alias("shard")
     )
-    sinks.write_bad_blocks(bad, out.bad_blocks, ["shard"])
+    done = decoded.select(F.col("path").alias("shard")).distinct()
+    sinks.replace_bad_blocks(bad, out.bad_blocks, done)
     # Elements keep the shard they came from, so each shard's output is
     # replaced on its own.
     elements = graph.graph_elements(decode.good_blocks(decoded), graph_name, carry=("path",))
     elements = elements.withColumnRenamed("path", "shard")
-    sinks.write_graph_by_label(elements, out.elements, ["shard"])
-    return _write_report(decoded, out.report)
+    sinks.replace_shard_graphs(elements, out.elements, done)
+    return write_report(decoded, out.report)
 
 
 def dispatch_shards(objects: DataFrame, path: str, prefix: str = shards.DEFAULT_PREFIX) -> int:

@@ -6,6 +6,8 @@ checkpoint folder and return what they wrote, read back.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from chainloom.plans import inputs, jobs
 from chainloom.session import new_work_path
 from chainloom.sources import shards, sinks, tables
 
+log = logging.getLogger(__name__)
+
 
 def _graph_output(spark: SparkSession, name: str) -> jobs.GraphOutput:
     root = new_work_path(spark, name)
@@ -35,8 +39,19 @@ def _read_elements(spark: SparkSession, path: str) -> DataFrame:
 
 
 def dispatch_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """The work items: each distinct shard object name under output/ ending .gz."""
-    return queue.dispatch_shards(tables.shard_objects(spark, folder))
+    """Publish one work item for each distinct shard object name under output/ ending .gz, and list them."""
+    objects, path = tables.shard_objects(spark, folder), new_work_path(spark, "work-items")
+    log.info("work items published: %d", jobs.dispatch_shards(objects, path))
+    items = spark.read.text(path).withColumnRenamed("value", "name")
+    return queue.dispatch_shards(objects).join(items, "name", "left_semi")
+
+
+def ingest_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the report of decoded and failed lines per shard, log its totals and return it."""
+    path = new_work_path(spark, "ingest-report")
+    totals = jobs.write_report(inputs.summaries(spark, folder), path)
+    log.info("shards %(shards)d, blocks decoded %(blocks_ok)d, blocks failed %(blocks_failed)d", totals)
+    return spark.read.schema("path string, n_ok bigint, n_failed bigint").json(path)
 
 
 def delivery_report(spark: SparkSession, folder: str) -> DataFrame:

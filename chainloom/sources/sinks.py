@@ -6,10 +6,11 @@ fully written or absent; a retried task never leaves partial files behind.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from chainloom import schemas
+from chainloom.operators.graph import LABELS
 
 
 def write_hex_shards(hex_lines: DataFrame, path: str, n: int = 1800) -> None:
@@ -46,29 +47,52 @@ def read_file_errors(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema("path string, error string").json(path)
 
 
-def write_bad_blocks(bad: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+def write_bad_blocks(bad: DataFrame, path: str) -> None:
     """The bad-block log as JSON lines (shard or file, line or frame, reason)."""
-    writer = bad.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
-    writer.json(path)
+    bad.write.mode("overwrite").json(path)
 
 
-def write_graph_by_label(elements: DataFrame, path: str, extra_partitions: list[str] | None = None) -> None:
-    """Each element's JSON as one text line in a folder per label.
+def replace_bad_blocks(bad: DataFrame, path: str, shards: DataFrame) -> None:
+    """Replace the log of the given ``shards``, and of no other.
 
-    With ``extra_partitions`` (for example the shard name) the write replaces
-    only the partitions present in ``elements``, so reprocessing a shard
-    overwrites its own earlier output and nothing else.
+    Only partitions that a write fills are replaced, so every shard gets a
+    line without an error, which :func:`read_bad_blocks` leaves out.
     """
-    parts = ["label"] + list(extra_partitions or [])
-    df = elements.select("json", *parts)
-    writer = df.write.partitionBy(*parts)
-    if extra_partitions:
-        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    else:
-        writer = writer.mode("overwrite")
-    writer.text(path)
+    _replace(bad.unionByName(shards, allowMissingColumns=True), ["shard"], path).json(path)
+
+
+def read_bad_blocks(spark: SparkSession, path: str) -> DataFrame:
+    """The bad-block log by shard: the line as read and why it failed."""
+    return (
+        spark.read.schema("path string, value string, error string, shard string").json(path).filter("error is not null")
+    )
+
+
+def write_graph_by_label(elements: DataFrame, path: str) -> None:
+    """Each element's JSON as one text line in a folder per label."""
+    elements.select("json", "label").write.partitionBy("label").mode("overwrite").text(path)
+
+
+def replace_shard_graphs(elements: DataFrame, path: str, shards: DataFrame) -> None:
+    """Replace all elements of the given ``shards``, and of no other, in a folder per label and shard.
+
+    Every label of every shard gets an empty line, so that what an earlier
+    version of the shard left under a label is replaced too;
+    :func:`read_graph_by_label` leaves those lines out.
+    """
+    labels = F.explode(F.array(*map(F.lit, LABELS))).alias("label")
+    emptied = shards.select(F.lit("").alias("json"), labels, "shard")
+    _replace(elements.select("json", "label", "shard").unionByName(emptied), ["label", "shard"], path).text(path)
+
+
+def _replace(rows: DataFrame, parts: list[str], path: str) -> DataFrameWriter:
+    """Writer that replaces the partitions found in ``rows``; few files each, a large partition in several."""
+    return (
+        rows.hint("rebalance", *parts)
+        .write.partitionBy(*parts)
+        .mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+    )
 
 
 def read_graph_by_label(spark: SparkSession, path: str) -> DataFrame:
@@ -78,6 +102,7 @@ def read_graph_by_label(spark: SparkSession, path: str) -> DataFrame:
         .option("recursiveFileLookup", "false")
         .text(path)
         .select(F.col("label").cast("string").alias("label"), F.col("value").alias("json"))
+        .filter("json <> ''")
     )
 
 

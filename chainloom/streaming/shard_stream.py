@@ -25,6 +25,12 @@ from chainloom.plans.decoding import ingest_counts
 from chainloom.sources import shards, sinks
 
 
+OUTPOINT = "txid string, output_index long, address string, value long"
+SPENT = "txid string, output_index long"
+#: Wide enough for any sum of 64-bit values, so that partial sums never overflow.
+TOTAL = "decimal(38,0)"
+
+
 def read_shard_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 16) -> DataFrame:
     """Stream the lines of gzip text shards arriving under ``source``.
 
@@ -76,9 +82,10 @@ def stream_graph(
             bad = decoded.filter(F.col("error").isNotNull()).select(
                 "path", F.col("bad_value").alias("value"), "error", F.col("path").alias("shard")
             )
-            sinks.write_bad_blocks(bad, bad_blocks, ["shard"])
+            done = decoded.select(F.col("path").alias("shard")).distinct()
+            sinks.replace_bad_blocks(bad, bad_blocks, done)
             elements = graph.graph_elements(decode.good_blocks(decoded), graph_name, carry=("path",))
-            sinks.write_graph_by_label(elements.withColumnRenamed("path", "shard"), output, ["shard"])
+            sinks.replace_shard_graphs(elements.withColumnRenamed("path", "shard"), output, done)
         finally:
             decoded.unpersist()
 
@@ -97,8 +104,9 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
-def _batch_rows(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
-    return spark.read.parquet(path).filter(F.col("batch_id") == batch_id).drop("batch_id")
+def _batch_rows(spark: SparkSession, path: str, schema: str, batch_id: int) -> DataFrame:
+    """What a batch wrote; a schema is given, as a batch may have written no file at all."""
+    return spark.read.schema(f"{schema}, batch_id long").parquet(path).filter(F.col("batch_id") == batch_id).drop("batch_id")
 
 
 def stream_ingest_report(
@@ -111,7 +119,7 @@ def stream_ingest_report(
     state store; each micro-batch appends the rows it changed, tagged with
     its batch id.  :func:`read_ingest_report` takes the latest row per shard.
     """
-    decoded = decode.summarize_lines(shards.scan_hex_shards(lines, prefix), spread=False, occurrence_ids=False)
+    decoded = decode.summarize_lines(shards.scan_hex_shards(lines, prefix), occurrence_ids=False)
     counts = ingest_counts(decoded)
     writer = (
         counts.writeStream.outputMode("update")
@@ -138,7 +146,7 @@ def stream_block_summary(
     state store, so a block arriving again, in the same or a later shard,
     adds nothing.
     """
-    decoded = decode.summarize_lines(shards.scan_hex_shards(lines, prefix), spread=False, occurrence_ids=False)
+    decoded = decode.summarize_lines(shards.scan_hex_shards(lines, prefix), occurrence_ids=False)
     blocks = decode.good_blocks(decoded).select("block_hash", "n_tx", "total_out")
     writer = (
         blocks.dropDuplicates(["block_hash"])
@@ -194,16 +202,16 @@ def stream_address_balances(
             spent = ledger.spends(flatten.explode_inputs(txs)).select(
                 F.col("prev_txid").alias("txid"), F.col("prev_index").alias("output_index")
             ).distinct()
-            old_outs = earlier(out_path, "txid string, output_index long, address string, value long", batch_id)
-            old_spent = earlier(spend_path, "txid string, output_index long", batch_id)
+            old_outs = earlier(out_path, OUTPOINT, batch_id)
+            old_spent = earlier(spend_path, SPENT, batch_id)
             keys = ["txid", "output_index"]
             new_outs = outs.join(old_outs.select(*keys), keys, "left_anti")
             new_spent = spent.join(old_spent, keys, "left_anti")
             _write_batch(new_outs, out_path, batch_id)
             _write_batch(new_spent, spend_path, batch_id)
             # Continue from what was written, so the batch is computed once.
-            new_outs = _batch_rows(spark, out_path, batch_id)
-            new_spent = _batch_rows(spark, spend_path, batch_id)
+            new_outs = _batch_rows(spark, out_path, OUTPOINT, batch_id)
+            new_spent = _batch_rows(spark, spend_path, SPENT, batch_id)
             all_spent = old_spent.unionByName(new_spent)
             received = new_outs.select("address", F.lit(1).alias("n_received"), F.col("value").alias("received"),
                                        F.lit(0).alias("n_spent"), F.lit(0).cast("long").alias("spent"))
@@ -215,9 +223,9 @@ def stream_address_balances(
             )
             delta = received.unionByName(spent_rows).groupBy("address").agg(
                 F.sum("n_received").cast("long").alias("n_received"),
-                F.try_sum("received").alias("received"),
+                F.sum(F.col("received").cast(TOTAL)).alias("received"),
                 F.sum("n_spent").cast("long").alias("n_spent"),
-                F.try_sum("spent").alias("spent"),
+                F.sum(F.col("spent").cast(TOTAL)).alias("spent"),
             )
             _write_batch(delta, delta_path, batch_id)
         finally:
@@ -234,9 +242,9 @@ def read_address_balances(spark: SparkSession, state: str) -> DataFrame:
         deltas.groupBy("address")
         .agg(
             F.sum("n_received").alias("n_received"),
-            F.try_sum("received").alias("received"),
+            ledger.satoshis("received").alias("received"),
             F.sum("n_spent").alias("n_spent"),
-            F.try_sum("spent").alias("spent"),
+            ledger.satoshis("spent").alias("spent"),
         )
         .withColumn("balance", F.try_subtract(F.col("received"), F.col("spent")))
     )

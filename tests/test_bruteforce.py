@@ -15,7 +15,7 @@ import pytest
 
 from chainloom.functions.codec import DecodeError, decode_block, hex_to_bytes, split_frames
 from chainloom.functions.script import base58check, hash160, input_signer
-from chainloom.plans import chain, decoding, ledger
+from chainloom.plans import chain, decoding, ledger, operations
 
 ZERO = "0" * 64
 P2PKH = re.compile("^76a914[0-9a-f]{40}88ac$")
@@ -93,7 +93,7 @@ def test_ingest_report(spark, model, folder):
         want[p][0] += 1
     for r in model.bad:
         want[r["path"]][1] += 1
-    got = {r.path: [r.n_ok, r.n_failed] for r in decoding.ingest_report(spark, folder).collect()}
+    got = {r.path: [r.n_ok, r.n_failed] for r in operations.ingest_report(spark, folder).collect()}
     assert got == dict(want)
 
 
@@ -268,6 +268,13 @@ def test_heights_main_chain_and_stale(spark, model, folder):
     assert got == {b: (heights[b], roots[b], b in on_main) for b in heights}
     stale = {r.block_hash for r in chain.stale_blocks(spark, folder).collect()}
     assert stale == set(heights) - on_main
+    tips = defaultdict(int)
+    for b in on_main:
+        tips[roots[b]] = max(tips[roots[b]], heights[b])
+    depths = {r.block_hash: (r.depth, r.confirmations) for r in chain.block_confirmations(spark, folder).collect()}
+    assert depths == {
+        b: (tips[roots[b]] - heights[b], tips[roots[b]] - heights[b] + 1 if b in on_main else 0) for b in heights
+    }
 
 
 def test_clusters_and_heavy_hitters(spark, model, folder):

@@ -147,12 +147,33 @@ def test_redelivered_shard_replaces_its_output(spark, scratch_dir):
     assert before.count("block") == 2  # shard c was never delivered
 
 
+def test_changed_shard_leaves_nothing_of_its_earlier_output(spark, scratch_dir):
+    schema = "path string, value string"
+    shard = spark.createDataFrame([("output/a.gz",)], "shard string")
+    out = jobs.GraphOutput(f"{scratch_dir}/g", f"{scratch_dir}/bad", f"{scratch_dir}/report")
+    jobs.queue_build_graph(shard, spark.createDataFrame([("output/a.gz", SEGWIT), ("output/a.gz", "junk")], schema), out)
+    assert sinks.read_bad_blocks(spark, out.bad_blocks).count() == 1
+    jobs.queue_build_graph(shard, spark.createDataFrame([("output/a.gz", GENESIS)], schema), out)
+    labels = {r.label for r in sinks.read_graph_by_label(spark, out.elements).collect()}
+    assert labels == {"block", "tx", "txout", "address", "PREVIOUS", "MINED_IN", "PRODUCED", "LOCKED_AT"}
+    assert sinks.read_bad_blocks(spark, out.bad_blocks).count() == 0
+
+
+def test_decoding_starts_no_job_and_has_no_shuffle(spark):
+    lines = spark.createDataFrame([("output/a.gz", GENESIS)], "path string, value string").repartition(1)
+    spark.sparkContext.setJobGroup("lazy", "building a frame")
+    plan = decode.decode_lines(lines)._jdf.queryExecution().executedPlan().toString()
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("lazy")
+    assert plan.count("Exchange") == 1  # the one above
+
+
 def test_rewriting_a_shard_partition_is_idempotent(spark, scratch_dir):
     lines = spark.createDataFrame([("output/a.gz", GENESIS)], "path string, value string")
     elements = graph.graph_elements(decode.good_blocks(decode.decode_lines(lines)), carry=("path",))
     tagged = elements.withColumnRenamed("path", "shard")
-    sinks.write_graph_by_label(tagged, f"{scratch_dir}/g", ["shard"])
-    sinks.write_graph_by_label(tagged, f"{scratch_dir}/g", ["shard"])
+    done = spark.createDataFrame([("output/a.gz",)], "shard string")
+    sinks.replace_shard_graphs(tagged, f"{scratch_dir}/g", done)
+    sinks.replace_shard_graphs(tagged, f"{scratch_dir}/g", done)
     assert sinks.read_graph_by_label(spark, f"{scratch_dir}/g").count() == elements.count()
 
 

@@ -69,3 +69,23 @@ def test_sketches_within_bounds(spark, data_root):
         target = -(-row.q * n // 1)
         ranks = [i + 1 for i, v in enumerate(values) if v == row.value]
         assert min(abs(r - target) for r in ranks) <= 0.01 * n
+
+
+def test_balances_beyond_64_bits_are_null_not_zero(spark):
+    # Invented outputs: two spent ones that together overflow, and a pair whose sum only passes the limit on the way.
+    big = 2**63 - 1
+    outs = [("a", 0, big, "x"), ("b", 0, big, "x"), ("c", 0, big, "y"), ("d", 0, 5, "y"), ("e", 0, -5, "y")]
+    outpoints = spark.createDataFrame(
+        [(t, i, v, "p2pkh", a) for t, i, v, a in outs], "txid string, output_index bigint, value bigint, script_type string, address string"
+    )
+    spends = spark.createDataFrame([("a", 0), ("b", 0)], "prev_txid string, prev_index bigint")
+    found = {r.address: (r.received, r.n_spent, r.spent) for r in ledger.address_balances(outpoints, spends).collect()}
+    assert found == {"x": (None, 2, None), "y": (big, 0, 0)}
+
+
+def test_very_large_component(spark):
+    from chainloom.operators.components import component_labels
+
+    star = spark.range(1, 50_000).selectExpr("id AS u", "0L AS v")
+    labels = component_labels(star)
+    assert labels.count() == 49_999 and labels.select("component").distinct().count() == 1

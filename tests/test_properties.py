@@ -107,7 +107,7 @@ def test_results_do_not_depend_on_partitioning(spark, data_root):
     lines = shards.scan_hex_shards(tables.hex_shard_lines(spark, folder))
 
     def keyed(df):
-        els = graph.graph_elements(decode.good_blocks(decode.decode_lines(df, spread=False)), with_json=False)
+        els = graph.graph_elements(decode.good_blocks(decode.decode_lines(df)), with_json=False)
         fixed = els.filter(~F.col("label").isin("PREVIOUS", "PRODUCED", "LOCKED_AT"))
         return sorted(fixed.collect()), els.groupBy("label").count().collect()
 
