@@ -55,12 +55,13 @@ class TrieCodec:
             a, b = self.vocab[left], self.vocab[right]
             self._merges[a, b] = rank
             self._halves.setdefault(self.vocab[left + right], (a, b))
-        # Lengths in characters, longest first, of the tokens that end in the same two characters.
+        # Lengths that a last token may have, longest first, by the last three characters.
         ends: dict[str, set[int]] = {}
         for token in self.vocab:
-            body = token.removesuffix(WORD_END)
-            ends.setdefault(token[len(body[:-2]) :], set()).add(len(body))
-        self._lengths = {end: sorted(n, reverse=True) for end, n in ends.items()}
+            length = len(token.removesuffix(WORD_END))
+            if length > 2:
+                ends.setdefault(token[length - 3 :], {1, 2}).add(length)
+        self._lengths = {end: tuple(sorted(n, reverse=True)) for end, n in ends.items()}
         self._edges: dict[tuple[int, int], list[tuple[int, int]]] = {}
         self._apart: dict[tuple[int, int], bool] = {}
         self._known: dict[str, bytes] = {}
@@ -139,10 +140,14 @@ class TrieCodec:
 
     def _last_token(self, text: str, depth: int, last: list[tuple[int, int]]) -> tuple[int, int]:
         """The last token of ``text``, ``depth`` characters long, given those of its beginnings."""
-        for length in (*self._lengths.get(text[max(0, depth - 2) :], ()), 1):
+        for length in self._lengths.get(text[depth - 3 :], (2, 1)) if depth > 2 else range(depth, 0, -1):
             begin = depth - length
-            token = self.vocab.get(text[begin:]) if begin >= 0 else None
-            if token is not None and (not begin or self.stay_apart(last[begin][0], token)):
+            if begin < 0 or (token := self.vocab.get(text[begin:])) is None:
+                continue
+            if not begin:
+                return token, 0
+            apart = self._apart.get((last[begin][0], token))
+            if self.stay_apart(last[begin][0], token) if apart is None else apart:
                 return token, begin
         raise ValueError(f"the vocabulary cannot spell {text!r}")
 
