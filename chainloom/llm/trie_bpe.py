@@ -28,10 +28,10 @@ _PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 #: Characters that Python, but not the tokenizer, takes for white space.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 _SPACE = regex.compile(r"[^\S\x1c-\x1f]+")
-#: Strings remembered per Python worker, some 100 MB; beyond that the table starts anew.
-REMEMBERED = 600_000
-#: Characters of text whose words share one trie.
-_TRIE_TEXT = 4_000_000
+#: Runs of characters, and pairs of tokens, remembered per Python worker, some 100 MB; beyond that a table starts anew.
+REMEMBERED = 350_000
+#: Characters of text whose words share one trie, which takes some 40 MB.
+_TRIE_TEXT = 1_000_000
 _NEVER = 1 << 62
 
 _codecs: dict[str, TrieCodec] = {}
@@ -63,7 +63,7 @@ class TrieCodec:
                 ends.setdefault(token[length - 3 :], {1, 2}).add(length)
         self._lengths = {end: tuple(sorted(n, reverse=True)) for end, n in ends.items()}
         self._edges: dict[tuple[int, int], list[tuple[int, int]]] = {}
-        self._apart: dict[tuple[int, int], bool] = {}
+        self._apart: dict[int, bool] = {}  # by both tokens in one number
         self._known: dict[str, bytes] = {}
 
     # -------------------------------------------------------------- tokens side by side
@@ -88,7 +88,7 @@ class TrieCodec:
         if a merge for them comes before those that would take either away;
         of equal merges the leftmost goes first.
         """
-        found = self._apart.get((left, right))
+        found = self._apart.get(left << 32 | right)
         if found is None:
             a, b = iter(self._edge(left, 1)), iter(self._edge(right, 0))
             (x, x_until), (y, y_until) = next(a), next(b)
@@ -106,7 +106,7 @@ class TrieCodec:
                     y, y_until = next(b)
             if len(self._apart) > REMEMBERED:
                 self._apart.clear()
-            self._apart[left, right] = found
+            self._apart[left << 32 | right] = found
         return found
 
     # -------------------------------------------------------------- trie
@@ -146,7 +146,7 @@ class TrieCodec:
                 continue
             if not begin:
                 return token, 0
-            apart = self._apart.get((last[begin][0], token))
+            apart = self._apart.get(last[begin][0] << 32 | token)
             if self.stay_apart(last[begin][0], token) if apart is None else apart:
                 return token, begin
         raise ValueError(f"the vocabulary cannot spell {text!r}")
