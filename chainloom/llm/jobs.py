@@ -68,9 +68,8 @@ def pack_documents(docs: DataFrame) -> DataFrame:
 
 def trie_encoding(spark: SparkSession, folder: str) -> DataFrame:
     """Checksums of every document's token ids and of the text that they decode to."""
-    path = tokenizer_file(WORD_BPE)
-    encoded = trie_bpe.encode_texts(_table(spark, folder, "documents"), path)
-    return trie_bpe.decode_ids(encoded, path).select(
+    docs = _table(spark, folder, "documents")
+    return trie_bpe.encode_texts(docs, tokenizer_file(WORD_BPE), decoded=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),

@@ -29,7 +29,7 @@ _PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 _SPACE = regex.compile(r"[^\S\x1c-\x1f]+")
 #: Runs of characters, and pairs of tokens, remembered per Python worker, some 100 MB; beyond that a table starts anew.
-REMEMBERED = 350_000
+REMEMBERED = 300_000
 #: Characters of text whose words share one trie, which takes some 40 MB.
 _TRIE_TEXT = 1_000_000
 _NEVER = 1 << 62
@@ -203,9 +203,13 @@ def _groups(texts: pa.Array) -> Iterator[list[str | None]]:
         yield held
 
 
-def encode_texts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode_texts(
+    docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text", decoded: bool = False
+) -> DataFrame:
     """``id_col`` and ``ids``, the token ids of each whole text; no ids for a null text.
 
+    With ``decoded``, a column of that name has the text that the ids decode
+    to, as :func:`decode_ids` would add it, without a second pass in Python.
     Rows are kept one to one, repeated ones too; other columns are ignored.
     """
 
@@ -217,12 +221,16 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
                 ids = own.encode(texts)
                 ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
                 lists = pa.ListArray.from_arrays(ends, np.concatenate(ids).astype(np.int32))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(texts)), lists], ["id", "ids"])
+                columns = {"id": batch.column(0).slice(at, len(texts)), "ids": lists}
+                if decoded:
+                    columns["decoded"] = pa.array([own.decode(i.tolist()) for i in ids], pa.string())
+                yield pa.RecordBatch.from_pydict(columns)
                 at += len(texts)
 
     kind = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(run, f"id {kind}, ids array<int>").withColumnRenamed("id", id_col)
+    schema = f"id {kind}, ids array<int>" + ", decoded string" * decoded
+    return rows.mapInArrow(run, schema).withColumnRenamed("id", id_col)
 
 
 def decode_ids(encoded: DataFrame, tokenizer_path: str, ids_col: str = "ids") -> DataFrame:

@@ -30,6 +30,7 @@ def test_trie_encoding_equals_library(word_bpe, make_docs, sample_docs):
     coded = trie_bpe.decode_ids(trie_bpe.encode_texts(make_docs(texts), word_bpe), word_bpe)
     found = {r.doc_id: r for r in coded.collect()}
     assert len(found) == len(texts)
+    assert sorted(trie_bpe.encode_texts(make_docs(texts), word_bpe, decoded=True).collect()) == sorted(found.values())
     for k, text in enumerate(texts):
         ids = library.encode(text or "", add_special_tokens=False).ids
         assert found[k].ids == ids
