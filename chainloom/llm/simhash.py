@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainloom.operators.components import component_labels
-from chainloom.session import materialize
+from chainloom.session import materialize, new_work_path
 
 HASH_SEED = 42
 
@@ -198,6 +198,18 @@ def fingerprint_links(distinct: DataFrame, radius: int, tile_rows: int = TILE_RO
 # ------------------------------------------------------------------ groups
 
 
+def _components(marked: DataFrame, radius: int) -> tuple[DataFrame, DataFrame]:
+    """Each fingerprint's ``component``, and each component's smallest id as ``component_id``."""
+    firsts = materialize(marked.groupBy("fingerprint").agg(F.min("id").alias("first")))
+    labels = component_labels(fingerprint_links(firsts.select("fingerprint"), radius))
+    labelled = materialize(
+        firsts.join(labels, firsts["fingerprint"] == labels["node"], "left").select(
+            "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component")
+        )
+    )
+    return labelled, materialize(labelled.groupBy("component").agg(F.min("first").alias("component_id")))
+
+
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = 3, radius: int = 3, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -210,14 +222,7 @@ def near_duplicate_groups(
     empty table gives an empty result.  Other columns are not looked at.
     """
     marked = materialize(fingerprints(docs, shingle_words, id_col, text_col))
-    firsts = materialize(marked.groupBy("fingerprint").agg(F.min("id").alias("first")))
-    labels = component_labels(fingerprint_links(firsts.select("fingerprint"), radius))
-    labelled = materialize(
-        firsts.join(labels, firsts["fingerprint"] == labels["node"], "left").select(
-            "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component")
-        )
-    )
-    smallest = materialize(labelled.groupBy("component").agg(F.min("first").alias("component_id")))
+    labelled, smallest = _components(marked, radius)
     groups = materialize(labelled.join(smallest, "component").select("fingerprint", "component_id"))
     return marked.join(groups, "fingerprint").select(
         F.col("id").alias(id_col),
@@ -229,7 +234,18 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 3, radius: int = 3, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """The documents without near duplicates: of each group the one with the smallest id stays."""
-    groups = near_duplicate_groups(docs, shingle_words, radius, id_col, text_col)
-    kept = groups.filter(F.col(id_col) == F.col("component_id")).select(id_col)
-    return docs.join(kept, id_col, "left_semi").select(*docs.columns)
+    """The documents without near duplicates: exactly one row of each group stays.
+
+    It is the one with the smallest id; a row without an id stays only where
+    its whole group has none.  Ids need not be unique: the rows are first
+    written to a table of their own, in which each has a key.
+    """
+    spark = docs.sparkSession
+    path = new_work_path(spark, "keyed-documents")
+    docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")).write.parquet(path)
+    keyed = spark.read.parquet(path)
+    own = F.col("row")[id_col]
+    ranked = F.struct(own.isNull().alias("unnamed"), own.alias("id"), "key")
+    marked = fingerprints(keyed.select(ranked.alias("id"), F.col("row")[text_col].alias("text")), shingle_words, "id")
+    _, smallest = _components(marked, radius)
+    return keyed.join(smallest.select("component_id.key"), "key", "left_semi").select("row.*")

@@ -43,6 +43,15 @@ def test_near_duplicate_groups_equal_brute_force(make_docs, sample_docs):
     assert simhash.near_duplicate_groups(make_docs([])).count() == 0
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    rows = [(None, "only text of its kind"), (None, "shared words here"), (7, "shared words here"), (3, "quite another text")]
+    rows += [(5, "row that came again")] * 4 + [(None, "nameless row that came again")] * 3 + [(3, "same id but different words")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    kept = simhash.drop_near_duplicates(docs)
+    assert kept.schema == docs.schema
+    assert sorted(kept.collect(), key=str) == sorted(set(rows) - {(None, "shared words here")}, key=str)
+
+
 def test_spanning_links_connect_divided_tiles():
     rng = np.random.default_rng(0)
     centres = rng.integers(0, 2**63, 40, dtype=np.uint64)
