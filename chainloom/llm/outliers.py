@@ -4,7 +4,8 @@ Every text gets a few counts, from which a vector of statistics is made.
 For each language and source, the minimum covariance determinant tells what
 is usual there: the mean and covariance of that majority of documents whose
 covariance has the smallest determinant, so that the odd ones have no say in
-it.  Documents too far from it in Mahalanobis distance are rejected.  All of
+it.  Where a language and source have few documents, those of the language
+tell it, or else all documents.  Documents too far from it in Mahalanobis distance are rejected.  All of
 it is DataFrame functions.
 """
 
@@ -29,7 +30,7 @@ STATISTICS = {
 MAJORITY = 0.75
 #: Chance that an ordinary document is rejected, were the statistics normal.
 REJECTED_BY_CHANCE = 1e-5
-#: Groups with fewer documents give no estimate, and lose none but by the limits.
+#: Groups with fewer documents give no estimate; a wider group's estimate judges them.
 SMALLEST_GROUP = 20
 #: Concentration steps converge in a few rounds; no more than these are made.
 _MOST_STEPS = 12
@@ -213,6 +214,24 @@ def fit_majorities(rows: DataFrame, floors: dict[str, float], majority: float =
     )
 
 
+def _judges(rows: DataFrame, n_cols: int) -> DataFrame:
+    """For each ``_group`` the narrowest group with enough documents as ``judge``, and those it belongs to as ``feeds``.
+
+    A group is a JSON array of values; without its last ones it is a wider
+    group, and the empty array stands for all documents.  Only groups that
+    judge any are in ``feeds``.
+    """
+    values = F.from_json("_group", "array<string>")
+    wider = F.array(*[F.to_json(F.slice(values, 1, k)) for k in range(n_cols + 1)])
+    sizes = materialize(rows.groupBy("_group").agg(F.count_if(~F.col("base_failed")).alias("n")))
+    levels = sizes.select("_group", "n", F.posexplode(wider).alias("depth", "level"))
+    large = levels.groupBy("level").agg(F.sum("n").alias("n")).filter(F.col("n") >= SMALLEST_GROUP).select("level")
+    judges = materialize(levels.join(large, "level").groupBy("_group").agg(F.max_by("level", "depth").alias("judge")))
+    judging = judges.select(F.col("judge").alias("level")).distinct()
+    feeds = levels.join(judging, "level").groupBy("_group").agg(F.collect_list("level").alias("feeds"))
+    return materialize(judges.join(feeds, "_group"))
+
+
 def reject_outliers(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -221,17 +240,21 @@ def reject_outliers(
 ) -> DataFrame:
     """Judge every document by limits and by its distance from what is usual in its language and source.
 
+    Groups of under :data:`SMALLEST_GROUP` documents within the limits are
+    judged by what is usual without the last of ``group_cols``, and so on up
+    to all documents.
+
     Returns ``id_col``, the counts of :func:`text_counts`, ``base_failed``
     (fewer than 50 words, or over half of the words in repeated windows),
-    ``distance`` (Mahalanobis; null where a group has no estimate) and
-    ``kept``.  A null language or source is a group value like any other.
+    ``distance`` (Mahalanobis; null where the whole table has too few
+    documents for an estimate) and ``kept``.  A null language or source is a group value like any other.
     Documents that fail the limits do not enter the estimates.  Rows stay one
     to one, repeated ones too; an empty table gives an empty result.
     """
     named = docs.select(
         F.col(id_col).alias("_id"),
         F.col(text_col).alias("_text"),
-        F.to_json(F.struct(*[F.col(c).cast("string").alias(f"g{k}") for k, c in enumerate(group_cols)])).alias("_group"),
+        F.to_json(F.array(*[F.col(c).cast("string") for c in group_cols]).cast("array<string>")).alias("_group"),
     )
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     rows = materialize(
@@ -239,7 +262,12 @@ def reject_outliers(
         .withColumn("base_failed", failed)
         .withColumn("_salt", F.pmod(F.xxhash64("_id"), F.lit(_SALTS)).cast("int"))
     )
-    fits = fit_majorities(rows.filter(~F.col("base_failed")), STATISTICS)
+    judges = _judges(rows, len(group_cols))
+    fed = _with_fits(rows.filter(~F.col("base_failed")), judges).select(
+        F.explode("feeds").alias("_group"), "_salt", *STATISTICS
+    )
+    found = fit_majorities(materialize(fed), STATISTICS).withColumnRenamed("_group", "judge")
+    fits = materialize(judges.drop("feeds").join(found, "judge").drop("judge"))
     usual = math.sqrt(chi2_quantile(1 - REJECTED_BY_CHANCE, len(STATISTICS)))
     return (
         _with_fits(rows, fits.drop("n"))

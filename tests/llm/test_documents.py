@@ -89,6 +89,17 @@ def test_outlier_counts_equal_brute_force_and_good_texts_stay(make_docs, sample_
     assert outliers.reject_outliers(make_docs([])).count() == 0
 
 
+def test_outliers_of_small_groups_are_judged_by_wider_ones(spark, sample_docs):
+    # Invented poor text: long words full of symbols.
+    poor = " ".join(f"{'#$%&' * 5}{k}" for k in range(80))
+    good = sample_docs.filter("lang = 'en'").limit(60).select("doc_id", "text", "lang", F.lit("large").alias("source"))
+    rows = [(-1, poor, "en", "small"), (-2, poor, "xx", None), (-3, poor, None, "large")]
+    small = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string")
+    judged = outliers.reject_outliers(good.unionByName(small))
+    found = {r.doc_id: r for r in judged.filter("doc_id < 0").collect()}
+    assert [(found[k].base_failed, found[k].kept) for k in (-1, -2, -3)] == [(False, False)] * 3
+
+
 def test_outlier_run_has_no_python(make_docs):
     plan = outliers.text_counts(make_docs(["a"]))._jdf.queryExecution().toString()
     assert "Python" not in plan and "Arrow" not in plan
