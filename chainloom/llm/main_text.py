@@ -4,7 +4,7 @@ Paragraphs give points for their length and commas to the elements around
 them; an element's points count less the more of its text is links.  The
 best element holds the article, and its siblings that look like text stay
 with it.  Elements that by name or class are menus, notices, adverts, forms
-or comments are left out first.
+or comments are left out, but not those that turn out to wrap the article.
 """
 
 from __future__ import annotations
@@ -33,18 +33,25 @@ _INLINE = frozenset(
     "small span strike strong sub sup time tt u var wbr img".split()
 )
 _LEFT_OUT = frozenset(
-    "head nav footer aside form button select option dialog menu svg object canvas audio video map".split()
+    "head button select option svg object canvas audio video map".split()
 ) | _RAW
+_SURROUNDINGS = frozenset("nav footer aside dialog menu".split())
 _PARAGRAPHS = frozenset("p pre blockquote td li dd dt figcaption".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Words in classes, ids and roles of what surrounds an article.
-_AROUND = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|adsense|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|alert|popup|modal|overlay|"
+_WORDS = (
+    r"(?:ads?|advert\w*|adsense|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|alert|popup|modal|overlay|"
     r"comments?|replies|respond|disqus|sidebar|side|menu|nav|navbar|navigation|breadcrumbs?|pagination|pager|toolbar|"
-    r"header|masthead|footer|contentinfo|complementary|related|recommend\w*|share|sharing|social|subscribe|newsletter|"
-    r"signup|login|search|skip|widget)(?:$|[\s_-])",
-    re.I,
+    r"masthead|footer|contentinfo|complementary|related|recommend\w*|share|sharing|social|subscribe|newsletter|"
+    r"signup|login|search|skip|widget)(?:$|[\s_-])"
 )
+_AROUND = re.compile(rf"(?:^|[\s_-]){_WORDS}", re.I)
+#: A name that begins with such a word is that thing; others, as in "has-sidebar", may only tell of it.
+_OUTRIGHT = re.compile(rf"(?:^|\s){_WORDS}", re.I)
+_HEADER = re.compile(r"(?:^|[\s_-])header(?:$|[\s_-])", re.I)
+_ARTICLE_HEADER = re.compile(r"(?:^|[\s_-])(?:entry|post|article|story)[_-]?header(?:$|[\s_-])", re.I)
+#: Points of about one long paragraph.
+_PARAGRAPH_POINTS = 5
 
 
 @dataclass
@@ -52,24 +59,35 @@ class _Element:
     tag: str
     parent: _Element | None
     left_out: bool = False
+    around: bool = False
+    outright: bool = False
+    held: float = 0.0
+    held_free: float = 0.0
     points: float = 0.0
     length: int = 0
     linked: int = 0
     children: list[_Element] = field(default_factory=list)
 
 
-def _is_around(tag: str, attributes: str, parent: _Element) -> bool:
-    """Whether an element belongs to the page rather than to its article."""
-    if tag in _LEFT_OUT:
-        return True
+def _is_around(tag: str, attributes: str, parent: _Element) -> tuple[bool, bool]:
+    """Whether an element seems to belong to the page rather than to its article, and whether it is named so outright."""
+    if tag in _SURROUNDINGS:
+        return True, True
     if tag == "header":
-        return not _inside(parent, "article")
-    if not attributes or tag in ("body", "html", "article", "main"):
-        return False
+        outside = not (_inside(parent, "article") or _inside(parent, "main"))
+        return outside, outside
+    if not attributes or tag in ("body", "html"):
+        return tag == "form", False
     found = {name.lower(): a or b or c for name, a, b, c in _ATTRIBUTE.findall(attributes)}
-    if "hidden" in found or found.get("aria-hidden") == "true":
-        return True
-    return any(_AROUND.search(found.get(k, "")) for k in ("class", "id", "role"))
+    names = " ".join(found.get(k, "") for k in ("class", "id", "role"))
+    outright = bool(_OUTRIGHT.search(names))
+    if tag in ("article", "main"):
+        return False, outright
+    if tag == "form" or "hidden" in found or found.get("aria-hidden") == "true" or _AROUND.search(names):
+        return True, outright
+    if _HEADER.search(names) and not _ARTICLE_HEADER.search(names):
+        return not (_inside(parent, "article") or _inside(parent, "main")), False
+    return False, False
 
 
 def _inside(element: _Element | None, tag: str) -> _Element | None:
@@ -78,10 +96,47 @@ def _inside(element: _Element | None, tag: str) -> _Element | None:
     return element
 
 
+def _points(text: str) -> float:
+    return 1 + text.count(",") + min(len(text) / 100, 3)
+
+
+def _take_back(blocks: list[tuple[_Element, str, int]], articles: list[_Element], elements: list[_Element]) -> None:
+    """Clear ``around`` where an element wraps the article: a main or article element, or most of the page's points.
+
+    Links give no points here.  Neither do comments, notices and the like that
+    are named so outright, however long, unless the page has next to nothing else.
+    """
+    total = free = 0.0
+    for element, text, linked in blocks:
+        points = _points(text) * (1 - linked / len(text))
+        own = 0.0 if element.outright else points
+        total, free = total + points, free + own
+        above: _Element | None = element
+        while above is not None:
+            above.held += points
+            above.held_free += own
+            above = above.parent
+    # Teasers of other articles hold little beside the page's own text.
+    heaviest = max((e.held for e in articles), default=0.0)
+    found = False
+    for element in articles:
+        if element.held and (element.tag == "main" or element.held == heaviest >= free / 4):
+            found, above = True, element.parent
+            while above is not None:
+                above.around = False
+                above = above.parent
+    bare = not found and free < min(_PARAGRAPH_POINTS, total / 10)
+    for element in elements:
+        if element.around and (element.held > total / 2 if bare else element.held_free > free / 2):
+            element.around = False
+
+
 def _blocks(page: str) -> list[tuple[_Element, str]]:
     """The page's text as (element, block) in page order, without what surrounds articles."""
     at = _Element("", None)
-    blocks: list[tuple[_Element, str]] = []
+    blocks: list[tuple[_Element, str, int]] = []
+    elements: list[_Element] = []
+    articles: list[_Element] = []
     held: list[str] = []
     linked, in_link = 0, False
 
@@ -90,12 +145,7 @@ def _blocks(page: str) -> list[tuple[_Element, str]]:
         text = " ".join(entities.unescape("".join(held)).split())
         held.clear()
         if text and not at.left_out:
-            blocks.append((at, text))
-            above: _Element | None = at
-            while above is not None:
-                above.length += len(text)
-                above.linked += min(linked, len(text))
-                above = above.parent
+            blocks.append((at, text, min(linked, len(text))))
         linked = 0
 
     position = 0
@@ -114,7 +164,7 @@ def _blocks(page: str) -> list[tuple[_Element, str]]:
             continue
         if tag == "a":
             in_link = not closing
-        if tag in _INLINE and not (attributes and not closing and _is_around(tag, attributes, at)):
+        if tag in _INLINE and not (attributes and not closing and _is_around(tag, attributes, at)[0]):
             continue
         close_block()
         if tag in _VOID:
@@ -130,18 +180,33 @@ def _blocks(page: str) -> list[tuple[_Element, str]]:
         # A paragraph ends where the next block begins, an item where the next item does.
         while at.tag == "p" or (tag == at.tag and tag in ("li", "dd", "dt", "td", "tr", "option")):
             at = at.parent
-        own = _Element(tag, at, at.left_out or _is_around(tag, attributes, at))
+        around, outright = _is_around(tag, attributes, at)
+        own = _Element(tag, at, at.left_out or tag in _LEFT_OUT, around, at.outright or outright)
+        if tag in ("article", "main") and not outright:
+            articles.append(own)
         at.children.append(own)
+        elements.append(own)
         at = own
     close_block()
-    return blocks
+    if any(e.around for e in elements):
+        _take_back(blocks, articles, elements)
+    for element in elements:  # parents come first
+        element.left_out = element.left_out or element.around or element.parent.left_out
+    kept = [block for block in blocks if not block[0].left_out]
+    for element, text, linked in kept:
+        above: _Element | None = element
+        while above is not None:
+            above.length += len(text)
+            above.linked += linked
+            above = above.parent
+    return [(element, text) for element, text, _ in kept]
 
 
 def _best(blocks: list[tuple[_Element, str]]) -> list[_Element]:
     """The element that holds the article, with the siblings that belong to it."""
     candidates: dict[int, _Element] = {}
     for element, text in blocks:
-        points = 1 + text.count(",") + min(len(text) / 100, 3)
+        points = _points(text)
         above = element.parent if element.tag in _PARAGRAPHS | _HEADINGS and element.parent else element
         for share in (1, 0.5, 0.25):
             if above is None:

@@ -150,6 +150,17 @@ def test_main_text():
     assert [main_text.main_text(x) for x in (None, "", "<", "<!--", "<script>x", "1 < 2")] == ["", "", "<", "", "", "1 < 2"]
 
 
+def test_main_text_keeps_what_wraps_the_article():
+    text = "<p>First, longer, paragraph, of it.</p><p>Second, and, last, one.</p>"
+    want = "First, longer, paragraph, of it. Second, and, last, one."
+    around = '<nav><a href="/">menu</a></nav>{}<div class="comments">' + "<p>reader, says, much, here</p>" * 30 + "</div><p>(c) 2020</p>"
+    for opening in ("div class='content has-sidebar'", "div class='post no-comments'", "form action='/'", "div id=menu-page"):
+        inner = f"<article>{text}</article>" if "menu" in opening else f"<div>{text}</div>"
+        page = around.format(f"<{opening}>{inner}<div class='related'><p>other, things</p></div></{opening.split()[0]}>")
+        assert main_text.main_text(page).removesuffix(" (c) 2020") == want, opening
+    assert main_text.main_text(f"<article><div class='entry-header'><h1>Head</h1></div>{text}</article>") == f"Head {want}"
+
+
 def test_neighbours_recall_and_odd_vectors(spark):
     rng = np.random.default_rng(3)
     data = rng.normal(size=(3000, 16)) * rng.uniform(0.5, 2, (3000, 1))
