@@ -4,7 +4,8 @@ Words that occur once in the text and once in the template are anchors.  The
 longest run of anchors in the same order in both stays, and the gaps between
 them are aligned the same way, where words that repeat elsewhere may be
 unique again.  A notice is reported with its coverage: the share of the
-template's words aligned in one stretch of the text.
+template's words aligned in one stretch of the text.  The words that tell a
+license from its other versions and variants must all be there, in a row.
 
 To have that coverage a notice needs at least one of the template's few
 longest words, so only the stretches around those are aligned, however long
@@ -23,35 +24,112 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Notices by SPDX identifier; several wordings may stand for one license.
+_GRANT = (
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+    'documentation files (the "Software"), to deal in the Software without restriction, including without limitation '
+    "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and "
+    "to permit persons to whom the Software is "
+)
+_BSD = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list "
+    "of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright "
+    "notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided "
+)
+_ENDORSE = (
+    "Neither the name of the copyright holder nor the names of its contributors [may be used to endorse or promote products] "
+    "derived from this software without specific prior written permission"
+)
+_ISC = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+_FREE = "This program is free software: you can redistribute it and/or modify it under the terms of the "
+
+#: GNU licenses: name, version, and the date in the title of the full text.
+_GNU = {
+    "GPL-2.0": ("General", "2", "June 1991"),
+    "GPL-3.0": ("General", "3", "29 June 2007"),
+    "LGPL-2.0": ("Library General", "2", "June 1991"),
+    "LGPL-2.1": ("Lesser General", "2.1", "February 1999"),
+    "LGPL-3.0": ("Lesser General", "3", "29 June 2007"),
+    "AGPL-3.0": ("Affero General", "3", "19 November 2007"),
+}
+_CREATIVE_COMMONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-ND": "Attribution-NoDerivs",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivs",
+}
+
+
+def _gnu_notices() -> list[tuple[str, str]]:
+    out = []
+    for license_id, (name, version, date) in _GNU.items():
+        title = f"GNU {name} Public License"
+        published = "as published by the Free Software Foundation"
+        out += [
+            (license_id, f"This work is licensed under the [{title}, version {version}]"),
+            (license_id, f"[{title} Version {version}], {date}"),
+            (license_id, f"{_FREE}[{title}] {published}, either [version {version} of the License]"),
+            (license_id, f"{_FREE}[{title}] {published}, either [version {version} of the License], or (at your option) any later version"),
+            (license_id, f"{_FREE}[{title} version {version}] {published}"),
+        ]
+    return out
+
+
+def _creative_commons_notices() -> list[tuple[str, str]]:
+    out = []
+    for code, name in _CREATIVE_COMMONS.items():
+        for version, scope in (("2.0", "Generic"), ("2.5", "Generic"), ("3.0", "Unported"), ("4.0", "International")):
+            names = {name, name.replace("NoDerivs", "NoDerivatives")} if version == "4.0" else {name}
+            out.append((f"CC-{code}-{version}", f"Licensed under [CC {code} {version}]"))
+            for own in sorted(names):
+                wording = f"This work is licensed under a [Creative Commons {own} {version}] {scope} License"
+                out.append((f"CC-{code}-{version}", wording))
+    return out
+
+
+#: Notices by SPDX identifier; several wordings may stand for one license.  Words in square brackets must all be
+#: found, in a row.
 TEMPLATES = [
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2"),
-    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3"),
-    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("MIT", "Released under the MIT License"),
-    ("MIT", "Licensed under the MIT License"),
+    ("Apache-2.0", "Licensed under the [Apache License, Version 2.0]"),
+    ("Apache-2.0", "[Apache License Version 2.0], January 2004"),
+    ("Apache-1.1", "Licensed under the [Apache License, Version 1.1]"),
+    *_gnu_notices(),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the [Mozilla Public License, v. 2.0]"),
+    ("MPL-1.1", "The contents of this file are subject to the [Mozilla Public License Version 1.1]"),
+    ("EPL-1.0", "made available under the terms of the [Eclipse Public License v1.0]"),
+    ("EPL-2.0", "made available under the terms of the [Eclipse Public License 2.0]"),
+    ("EPL-2.0", "made available under the terms of the [Eclipse Public License v2.0]"),
+    ("BSL-1.0", "Distributed under the [Boost Software License, Version 1.0]"),
+    ("MIT", "Released under the [MIT License]"),
+    ("MIT", "Licensed under the [MIT License]"),
+    ("MIT", f"{_GRANT}furnished to do so, [subject to the following conditions]"),
+    ("MIT-0", f"{_GRANT}[furnished to do so. The Software is provided]"),
+    ("BSD-2-Clause", f"{_BSD}with [the distribution. This software is provided]"),
+    ("BSD-3-Clause", f"{_BSD}with the distribution. 3. {_ENDORSE}"),
+    (
+        "BSD-4-Clause",
+        f"{_BSD}with the distribution. 3. [All advertising materials] mentioning features or use of this software must "
+        f"display the following acknowledgement: This product includes software developed by the copyright holder. 4. {_ENDORSE}",
+    ),
+    ("BSD-2-Clause", "Licensed under the [BSD 2-Clause] License"),
+    ("BSD-3-Clause", "Licensed under the [BSD 3-Clause] License"),
     (
-        "MIT",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-        'documentation files (the "Software"), to deal in the Software without restriction, including without limitation '
-        "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and "
-        "to permit persons to whom the Software is furnished to do so, subject to the following conditions",
+        "ISC",
+        f"{_ISC}hereby granted, [provided that the above copyright notice] and this permission notice appear in all copies",
     ),
+    ("0BSD", f"{_ISC}[hereby granted. The software is provided]"),
+    ("Unlicense", "This is [free and unencumbered software] released into the public domain"),
     (
-        "BSD-3-Clause",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
-        "following conditions are met",
+        "Zlib",
+        "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held "
+        "liable for any damages arising from the use of this software. Permission is granted to anyone to use this software "
+        "for any purpose, including commercial applications, and to alter it and redistribute it freely, [subject to the "
+        "following restrictions]",
     ),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related rights to this work"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0"),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    ("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0"),
-    ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0"),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
+    *_creative_commons_notices(),
 ]
 #: Share of a template's words that a notice must have.
 LEAST_COVERAGE = 0.85
@@ -118,10 +196,26 @@ class Template:
 
     def __init__(self, license_id: str, wording: str, least_coverage: float) -> None:
         self.license, self.words, self.least = license_id, words_of(wording), least_coverage
+        #: First and last position of each run of words that must all be found.
+        self.runs = []
+        for marked in re.finditer(r"\[([^]]*)\]", wording):
+            first = len(words_of(wording[: marked.start()]))
+            self.runs.append((first, first + len(words_of(marked[1])) - 1))
+        self.needed = {word for first, last in self.runs for word in self.words[first : last + 1]}
         spare = len(self.words) - ceil(least_coverage * len(self.words))
         longest = sorted(range(len(self.words)), key=lambda k: (-len(self.words[k]), k))
         self.keys = {k: self.words[k] for k in longest[: spare + 1]}
 
+    def may_be_in(self, lowered: str) -> bool:
+        return all(word in lowered for word in self.needed) and any(key in lowered for key in self.keys.values())
+
+    def _told_apart(self, pairs: list[tuple[int, int]]) -> bool:
+        """Whether every run that must be found is aligned with words in a row."""
+        place = {b: a for a, b in pairs}
+        return all(
+            place.get(k, -1) == place.get(first, -2) + k - first for first, last in self.runs for k in range(first, last + 1)
+        )
+
     def notices(self, words: list[str], places: dict[str, list[int]]) -> list[tuple[float, int, str, int, int]]:
         """Coverage, matched words, license, first and last position of every notice in a text."""
         found, size = [], len(self.words)
@@ -132,7 +226,7 @@ class Template:
                 for slack in (0, _SLACK):  # the bare place first, lest a second notice nearby makes words ambiguous
                     begin = max(0, at - k - slack)
                     pairs = align(words[begin : at - k + size + slack], self.words)
-                    if len(pairs) >= self.least * size:
+                    if len(pairs) >= self.least * size and self._told_apart(pairs):
                         first, last = begin + pairs[0][0], begin + pairs[-1][0]
                         found.append((len(pairs) / size, len(pairs), self.license, first, last))
                         break
@@ -146,7 +240,7 @@ def find_notices(text: str | None, templates: list[Template]) -> list[tuple[str,
     longest, then the first by name.
     """
     lowered = (text or "").lower()
-    likely = [t for t in templates if any(key in lowered for key in t.keys.values())]
+    likely = [t for t in templates if t.may_be_in(lowered)]
     if not likely:
         return []
     spans = [m.span() for m in _WORD.finditer(text)]

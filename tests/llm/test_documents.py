@@ -135,6 +135,43 @@ def test_license_notices(make_docs):
     assert all(texts[r.doc_id][r.start : r.end] == r.notice for r in found)
 
 
+def test_versions_and_variants_of_licenses_are_told_apart():
+    ready = [licenses.Template(name, wording, licenses.LEAST_COVERAGE) for name, wording in licenses.TEMPLATES]
+    gnu = (
+        "This {} is free software; you can redistribute it and/or\n modify it under the terms of the GNU {} Public License\n"
+        " as published by the Free Software Foundation; either\n version {} of the License, or (at your option) any later version."
+    )
+    bsd = (
+        "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the "
+        "following conditions are met:\n\n* Redistributions of source code must retain the above copyright notice, this\n list "
+        "of conditions and the following disclaimer.\n\n* Redistributions in binary form must reproduce the above copyright "
+        "notice,\n this list of conditions and the following disclaimer in the documentation\n and/or other materials provided "
+        "with the distribution.\n\n{}THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS"
+    )
+    third = (
+        "* Neither the name of Example nor the names of its\n contributors may be used to endorse or promote products derived "
+        "from\n this software without specific prior written permission.\n\n"
+    )
+    cases = {
+        gnu.format("program", "General", 3): ["GPL-3.0"],
+        gnu.format("program", "General", 2): ["GPL-2.0"],
+        gnu.format("library", "Lesser General", "2.1"): ["LGPL-2.1"],
+        gnu.format("program", "Affero General", 3): ["AGPL-3.0"],
+        gnu.format("program", "General", 9): [],
+        bsd.format(""): ["BSD-2-Clause"],
+        bsd.format(third): ["BSD-3-Clause"],
+        "Licensed under the Apache License, Version 1.1": ["Apache-1.1"],
+        "Licensed under the Apache License, Version 7.0": [],
+        "This work is licensed under the GNU General Public License, version 2.": ["GPL-2.0"],
+        "This is free and unencumbered software released into the public domain.": ["Unlicense"],
+        "This article is licensed under a Creative Commons Attribution 3.0 Unported License.": ["CC-BY-3.0"],
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, "
+        "provided that the above copyright notice and this permission notice appear in all copies.": ["ISC"],
+    }
+    for text, names in cases.items():
+        assert [n[0] for n in licenses.find_notices(f"Some words before. {text} Some words after.", ready)] == names, text
+
+
 def test_patience_alignment_keeps_order():
     text, template = "x a b q c d a".split(), "a b c d".split()
     assert licenses.align(text, template) == [(1, 0), (2, 1), (4, 2), (5, 3)]
