@@ -45,11 +45,11 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         u, v, scores = [], [], []
         for met in batch.column(0):
-            ids, codes, floors = met.values.flatten()
-            ids, floors = np.asarray(ids), np.asarray(floors)
+            ids, codes, scales, floors = met.values.flatten()
+            ids, scales, floors = np.asarray(ids), np.asarray(scales), np.asarray(floors)
             codes = np.frombuffer(b"".join(codes.to_pylist()), np.int8).reshape(len(ids), -1)
             near = codes.astype(np.float32)
-            near = near @ near.T
+            near = (near @ near.T) * np.outer(scales, scales)
             near[(near <= floors[:, None]) | (ids[:, None] == ids)] = -np.inf
             best = np.argsort(-near, axis=1)[:, :_NEW_LINKS]
             found = np.take_along_axis(near, best, 1)
@@ -58,25 +58,26 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             v.append(ids[best[row, column]])
             scores.append(found[row, column])
         if u:
-            columns = np.concatenate(u), np.concatenate(v), np.concatenate(scores).astype(np.int32)
+            columns = np.concatenate(u), np.concatenate(v), np.concatenate(scores)
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["u", "v", "score"])
 
 
 def neighbour_graph(vectors: DataFrame, links: int = LINKS, rounds: int = ROUNDS) -> DataFrame:
     """Columns ``u`` and ``near``, the (score, v) of its best links, best first.
 
-    ``vectors`` has ``block``, ``id`` and ``code``, a vector of signed bytes.
+    ``vectors`` has ``block``, ``id``, ``code``, a vector of signed bytes, and
+    ``scale``, by which they are multiplied.
     Every round is one pass of joins over at most ``2 * links`` rows a vector.
     """
-    met = F.collect_list(F.struct("id", "code", "floor")).alias("met")
+    met = F.collect_list(F.struct("id", "code", "scale", "floor")).alias("met")
     best = F.slice(F.sort_array(F.array_distinct(F.collect_list(F.struct("score", "v"))), False), 1, links)
     sizes = vectors.groupBy("block").agg(F.ceil(F.count("*") / _GROUP_ROWS).alias("groups"))
     # Several ways to deal the groups, else links would never lead out of them.
     ways = F.explode(F.sequence(F.lit(1), F.lit(math.ceil(links / _NEW_LINKS))))
-    dealt = vectors.join(sizes, "block").withColumns({"floor": F.lit(-(1 << 30)), "way": ways})
+    dealt = vectors.join(sizes, "block").withColumns({"floor": F.lit(-math.inf), "way": ways})
     group = F.pmod(F.xxhash64("id", "way"), F.col("groups")).alias("group")
     groups = dealt.groupBy("block", "way", group).agg(met)
-    found = groups.select("met").mapInArrow(_meet, "u bigint, v bigint, score int")
+    found = groups.select("met").mapInArrow(_meet, "u bigint, v bigint, score double")
     graph = materialize(found.groupBy("u").agg(best.alias("near")))
     for _ in range(rounds):
         forth = graph.select("u", F.inline("near"))
@@ -85,10 +86,10 @@ def neighbour_graph(vectors: DataFrame, links: int = LINKS, rounds: int = ROUNDS
         )
         ends = forth.select("u", "v").unionByName(back.select("u", F.inline("near")).select("u", "v")).distinct()
         # A vector's worst link tells which new ones are worth reporting, once it has all its links.
-        full = F.when(F.size("near") == links, F.element_at("near", -1)["score"]).otherwise(-(1 << 30))
-        known = vectors.select("id", "code").join(graph.select(F.col("u").alias("id"), full.alias("floor")), "id")
+        full = F.when(F.size("near") == links, F.element_at("near", -1)["score"]).otherwise(-math.inf)
+        known = vectors.select("id", "code", "scale").join(graph.select(F.col("u").alias("id"), full.alias("floor")), "id")
         meetings = ends.join(known, ends["v"] == known["id"]).groupBy("u").agg(met)
-        found = meetings.select("met").mapInArrow(_meet, "u bigint, v bigint, score int")
+        found = meetings.select("met").mapInArrow(_meet, "u bigint, v bigint, score double")
         graph = materialize(forth.unionByName(found).groupBy("u").agg(best.alias("near")))
     return graph
 
@@ -168,20 +169,22 @@ def nearest_neighbours(
     usable = _usable(vectors, id_col, vector_col)
     copies = Window.partitionBy("vector").orderBy("id")
     first = usable.withColumn("copy", F.row_number().over(copies)).filter(F.col("copy") <= k + 1)
-    distinct = materialize(first.groupBy("vector").agg(F.sort_array(F.collect_list("id")).alias("ids")))
-    size = F.array_max(F.transform("vector", F.abs))
+    size = F.array_max(F.transform("vector", F.abs)).alias("size")
+    distinct = materialize(first.groupBy("vector").agg(F.sort_array(F.collect_list("id")).alias("ids")).select("*", size))
     asked = materialize(_usable(queries, id_col, vector_col))
-    n, largest, n_asked = *distinct.agg(F.count("*"), F.max(size)).first(), asked.count()
+    n, largest, n_asked = *distinct.agg(F.count("*"), F.max("size")).first(), asked.count()
     blocks, shares = max(1, math.ceil(n / BLOCK_ROWS)), max(1, math.ceil(n_asked / QUERY_ROWS))
-    coded = F.transform("vector", lambda x: F.round(x * (127 / (largest or 1.0))).cast("int"))
+    # Each vector has a scale of its own, lest a long one rounds the others to zero.
+    coded = F.transform("vector", lambda x: F.round(x / F.col("size") * 127).cast("int"))
     placed = materialize(
         distinct.select(
             F.col("ids")[0].alias("id"), "ids", "vector",
             F.pmod(F.xxhash64(F.col("ids")[0]), F.lit(blocks)).alias("block"),
+            (F.col("size") / (largest or 1.0)).alias("scale"),
             F.unhex(F.array_join(F.transform(coded, lambda x: F.right(F.concat(F.lit("0"), F.hex(x)), F.lit(2))), "")).alias("code"),
         )
     )
-    graph = neighbour_graph(placed.select("block", "id", "code"), links, rounds)
+    graph = neighbour_graph(placed.select("block", "id", "code", "scale"), links, rounds)
     index = placed.join(graph, placed["id"] == graph["u"], "left").select(
         "block", "id", "ids", "vector", F.transform("near", lambda x: x["v"]).alias("near"),
         F.explode(F.sequence(F.lit(0), F.lit(shares - 1))).alias("share"),

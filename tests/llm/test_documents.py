@@ -219,3 +219,18 @@ def test_neighbours_recall_and_odd_vectors(spark):
     few = spark.createDataFrame(rows[:3], vectors.schema)
     assert neighbours.nearest_neighbours(few, few).count() == 6
     assert neighbours.nearest_neighbours(few.limit(0), few.limit(0)).count() == 0
+
+
+def test_neighbours_are_found_beside_one_very_long_vector(spark):
+    rng = np.random.default_rng(5)
+    data = rng.normal(size=(3000, 16))
+    data /= np.linalg.norm(data, axis=1, keepdims=True)
+    data[1234] *= 10_000
+    vectors = spark.createDataFrame([(k, x.tolist()) for k, x in enumerate(data)], "vec_id bigint, embedding array<double>")
+    found = neighbours.nearest_neighbours(vectors.filter("vec_id % 20 = 0"), vectors, k=10).collect()
+    hits = 0
+    for q in range(0, 3000, 20):
+        scores = data @ data[q]
+        scores[q] = -np.inf
+        hits += len({r.vec_id for r in found if r.query_id == q} & set(np.argsort(-scores)[:10].tolist()))
+    assert hits > 0.9 * 1500
