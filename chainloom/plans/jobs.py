@@ -60,7 +60,7 @@ def build_graph(lines: DataFrame, out: GraphOutput, prefix: str = shards.DEFAULT
 
 
 def write_report(decoded: DataFrame, path: str) -> dict:
-    """Per-shard counts as one JSON file; totals gathered while it is written.
+    """Per-shard counts as JSON lines; totals gathered while it is written.
 
     The totals (shards processed, blocks decoded, blocks failed) come from an
     ``Observation`` on the same write, so they cost no extra pass.
@@ -72,7 +72,7 @@ def write_report(decoded: DataFrame, path: str) -> dict:
         F.coalesce(F.sum("n_ok"), F.lit(0)).alias("blocks_ok"),
         F.coalesce(F.sum("n_failed"), F.lit(0)).alias("blocks_failed"),
     )
-    report.repartition(1).write.mode("overwrite").json(path)
+    sinks.write_report_lines(report, path)
     return totals.get
 
 

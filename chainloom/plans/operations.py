@@ -94,7 +94,7 @@ def write_hex_shards(spark: SparkSession, folder: str, n: int = 1800) -> DataFra
 
 
 def write_file_errors(spark: SparkSession, folder: str) -> DataFrame:
-    """The failed-file report written as one JSON file, read back."""
+    """The failed-file report written as JSON lines, read back."""
     path = new_work_path(spark, "file_errors")
     results = framing.route_file_results(tables.block_files(spark, folder))
     sinks.write_file_errors(framing.failed_files(results), path)

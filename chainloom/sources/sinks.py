@@ -34,12 +34,13 @@ def read_hex_shards(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_file_errors(failed: DataFrame, path: str) -> None:
-    """One JSON report file with a ``(path, error)`` line per failed file.
+    """A JSON report with a ``(path, error)`` line per failed file."""
+    write_report_lines(failed.select("path", "error"), path)
 
-    ``repartition(1)`` keeps the upstream stage parallel and only gathers
-    the (small) failure rows into the single writing task.
-    """
-    failed.select("path", "error").repartition(1).write.mode("overwrite").json(path)
+
+def write_report_lines(rows: DataFrame, path: str) -> None:
+    """Rows as JSON lines in a folder: one part file where they are few, several where they are many."""
+    rows.hint("rebalance").write.mode("overwrite").json(path)
 
 
 def read_file_errors(spark: SparkSession, path: str) -> DataFrame:

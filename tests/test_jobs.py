@@ -50,6 +50,25 @@ def test_extract_then_build_equals_blocks_to_graph(spark, scratch_dir):
     assert [(b.path, b.frame_index) for b in bad] == [("rev0.dat", 0)]
 
 
+def test_large_reports_are_written_by_several_tasks(spark, scratch_dir):
+    sizes = "advisoryPartitionSizeInBytes", "coalescePartitions.minPartitionSize"
+    before = {f"spark.sql.adaptive.{size}": spark.conf.get(f"spark.sql.adaptive.{size}") for size in sizes}
+    for size in before:
+        spark.conf.set(size, "4k")
+    try:
+        failed = spark.range(40_000).select(F.sha2(F.col("id").cast("string"), 256).alias("path"), F.lit("cut").alias("error"))
+        sinks.write_file_errors(failed, f"{scratch_dir}/errors")
+        lines = spark.createDataFrame([(f"output/{k}.gz", "junk") for k in range(5_000)], "path string, value string")
+        totals = jobs.write_report(decode.decode_lines(lines), f"{scratch_dir}/report")
+    finally:
+        for size, value in before.items():
+            spark.conf.set(size, value)
+    assert sinks.read_file_errors(spark, f"{scratch_dir}/errors").count() == 40_000
+    assert spark.read.json(f"{scratch_dir}/report").count() == totals["shards"] == 5_000
+    for name in ("errors", "report"):
+        assert len([f for f in os.listdir(f"{scratch_dir}/{name}") if f.startswith("part-")]) > 1
+
+
 def test_graph_by_label_round_trip(spark, scratch_dir):
     lines = spark.createDataFrame([("output/a.gz", GENESIS), ("output/a.gz", SEGWIT)], "path string, value string")
     elements = graph.graph_elements(decode.good_blocks(decode.decode_lines(lines)))
