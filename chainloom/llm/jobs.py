@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainloom.llm import (
+    filter_audit,
+    jaccard,
     language,
     licenses,
     main_text,
@@ -23,6 +25,7 @@ from chainloom.llm import (
     simhash,
     token_store,
     trie_bpe,
+    vector_codes,
 )
 from chainloom.session import new_work_path
 
@@ -110,3 +113,20 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     return main_text.extract_main_text(pages).select(
         "page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars")
     )
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of distinct word shingles of every document, and the group of similar documents it belongs to."""
+    return jaccard.similar_groups(_table(spark, folder, "documents"), shingle_words=3, percent=90)
+
+
+def vector_part_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector as a short code, with its error, that of its label, and a checksum of the codebooks."""
+    coded, books = vector_codes.encode_vectors(_table(spark, folder, "embeddings"))
+    digest = F.lit(books.digest() if books else None).cast("string")
+    return coded.select("vec_id", "code", "error", "label_error", digest.alias("codebooks_sha256"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each text filter removes at each step of every order, per source."""
+    return filter_audit.audit_filters(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
