@@ -21,7 +21,7 @@ comparison is a spanning forest of its links, never the pairs of a list.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 from itertools import combinations
 from math import comb
@@ -44,6 +44,8 @@ _CLASS_RATIO = 1.5
 #: Shingles, and sets, in a tile of a list's members, about.
 TILE_SHINGLES = 1 << 21
 _SHINGLES_A_SET = 256
+#: Sets that each task may look up in memory, at some 100 bytes each; a larger number is joined by a shuffle.
+_BROADCAST_ROWS = 300_000
 
 _KEYS = ["k1", "k2"]
 
@@ -70,30 +72,9 @@ def shingle_hashes(text: str | None, shingle_words: int) -> np.ndarray:
     return np.unique(np.array([digest(joined[a:b], HASH_SEED) for a, b in zip(starts, ends[span - 1 :].tolist())], np.uint64))
 
 
-def _write_sets(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """A table of every document's shingle hashes, with a key for each row and 128 bits that stand for the set."""
-    spark = docs.sparkSession
-    kind = docs.schema["id"].dataType.simpleString()
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), 512):
-                part = batch.slice(start, 512)
-                sets = [shingle_hashes(t.as_py(), shingle_words) for t in part.column("text")]
-                marks = np.array([divmod(xxhash.xxh3_128_intdigest(s), 1 << 64) for s in sets], np.uint64).view(np.int64)
-                sizes = np.array([len(s) for s in sets], np.int32)
-                shingles = pa.array(np.concatenate(sets).view(np.int64))
-                offsets = pa.array(np.append(0, np.cumsum(sizes)), pa.int32())
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("key"), part.column("id"), pa.array(sizes), pa.array(marks[:, 0]), pa.array(marks[:, 1]),
-                     pa.ListArray.from_arrays(offsets, shingles)],
-                    ["key", "id", "size", "m1", "m2", "shingles"],
-                )
-
-    path = new_work_path(spark, "shingle-sets")
-    keyed = docs.select(F.monotonically_increasing_id().alias("key"), "id", "text")
-    keyed.mapInArrow(run, f"key bigint, id {kind}, size int, m1 bigint, m2 bigint, shingles array<bigint>").write.parquet(path)
-    return spark.read.parquet(path)
+def _name(shingles: np.ndarray) -> int:
+    """A number that stands for a set of shingles."""
+    return xxhash.xxh3_64_intdigest(shingles) - (1 << 63)
 
 
 # ------------------------------------------------------------------ how much linked sets share
@@ -118,6 +99,7 @@ class Rule:
         return {self.needed(size + other) for other in self.partners(size) if other <= boundary}
 
     def links(self, shared: Column, size: Column, other: Column) -> Column:
+        """Whether sets of these sizes link if they share so many."""
         return 100 * shared >= self.percent * (size + other - shared)
 
 
@@ -174,14 +156,16 @@ def _small_links(sets: DataFrame, rule: Rule, boundary: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for key, shingles in zip(batch.column("key").to_pylist(), batch.column("shingles")):
+            for node, shingles in zip(batch.column("node").to_pylist(), batch.column("shingles")):
                 held = np.asarray(shingles.values).view(np.uint64)
-                rows = [(key, len(held), k, *mark) for k in rule.subset_sizes(len(held), boundary) for mark in _subsets(held, k)]
+                rows = [(node, len(held), k, *mark) for k in rule.subset_sizes(len(held), boundary) for mark in _subsets(held, k)]
                 if rows:
                     yield pa.RecordBatch.from_pydict(dict(zip(["node", "size", "shared", *_KEYS], map(np.array, zip(*rows)))))
 
-    subsets = sets.filter(F.col("size") <= boundary).select("key", "shingles").mapInArrow(
-        run, "node bigint, size bigint, shared bigint, k1 bigint, k2 bigint"
+    subsets = (
+        sets.filter(F.col("shingles").isNotNull() & (F.col("size") <= boundary))
+        .select("node", "shingles")
+        .mapInArrow(run, "node bigint, size bigint, shared bigint, k1 bigint, k2 bigint")
     )
     # Written out first, so that Spark can split the join of a subset that very many sets hold.
     smallest = materialize(
@@ -221,18 +205,53 @@ def _list_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(keys)
 
 
-def _list_entries(sets: DataFrame, percent: int) -> DataFrame:
+def _write_sets(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """A table of every document's shingle set: its size, its name and what later steps need of it.
+
+    That is the shingles of sets that may count as small, and the list keys of
+    all others.  Of equal sets, only the first that a task meets has them.
+    """
+    spark = docs.sparkSession
+    kind = docs.schema["id"].dataType.simpleString()
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        met: set[int] = set()
         for batch in batches:
-            nodes = np.asarray(batch.column("key"))
-            for start in range(0, len(batch), 512):
-                part = batch.column("shingles").slice(start, 512)
-                keys = [_list_keys(np.asarray(s.values).view(np.uint64), percent) for s in part]
+            rows = []
+            for text in batch.column("text"):
+                shingles = shingle_hashes(text.as_py(), shingle_words)
+                n, name = len(shingles), _name(shingles)
+                new = n > 0 and name not in met
+                met.add(name)
+                small = shingles.view(np.int64) if new and n < _ALWAYS_LARGE else None
+                k1, k2 = _list_keys(shingles, percent).T if new and n >= _ALWAYS_LARGE else (None, None)
+                rows.append((n, name, small, k1, k2))
+            lists = [pa.array(column, pa.list_(pa.int64())) for column in list(zip(*rows))[2:]]
+            sizes, names = (pa.array(column, pa.int64()) for column in list(zip(*rows))[:2])
+            yield pa.RecordBatch.from_arrays([batch.column("id"), sizes, names, *lists], ["id", "size", "node", "shingles", *_KEYS])
+
+    path = new_work_path(spark, "shingle-sets")
+    schema = f"id {kind}, size bigint, node bigint, shingles array<bigint>, k1 array<bigint>, k2 array<bigint>"
+    docs.mapInArrow(run, schema).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def _list_entries(sets: DataFrame, rule: Rule, boundary: int) -> DataFrame:
+    """Entries in lists of all sets that may link with a large one."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = [_list_keys(np.asarray(s.values).view(np.uint64), rule.percent) for s in batch.column("shingles")]
+            if keys:
                 k1, k2 = np.concatenate(keys).T
-                node = np.repeat(nodes[start : start + 512], [len(k) for k in keys])
-                yield pa.RecordBatch.from_arrays([pa.array(node), pa.array(k1), pa.array(k2)], ["node", *_KEYS])
+                owner = np.repeat(np.arange(len(keys)), [len(k) for k in keys])
+                kept = [batch.column(name).take(pa.array(owner)) for name in ("node", "size")]
+                yield pa.RecordBatch.from_arrays([*kept, pa.array(k1), pa.array(k2)], ["node", "size", *_KEYS])
 
-    return sets.select("key", "shingles").mapInArrow(run, "node bigint, k1 bigint, k2 bigint")
+    near = sets.filter(F.col("shingles").isNotNull() & (F.floor(100 * F.col("size") / rule.percent) > boundary))
+    small = near.select("node", "size", "shingles").mapInArrow(run, "node bigint, size bigint, k1 bigint, k2 bigint")
+    large = sets.filter(F.col("k1").isNotNull()).select("node", "size", F.inline(F.arrays_zip(*_KEYS)))
+    return large.unionByName(small)
 
 
 def linked_positions(sets: list[np.ndarray], groups: np.ndarray, percent: int, n_left: int) -> tuple[list[int], list[int]]:
@@ -276,49 +295,93 @@ def linked_positions(sets: list[np.ndarray], groups: np.ndarray, percent: int, n
                 groups[groups == groups[j]] = groups[k]
 
 
-def _compared_with_first(entries: DataFrame, sets: DataFrame, rule: Rule) -> DataFrame:
-    """Links among every list's members and the first of them."""
-    pairs = materialize(entries.filter("node != first").select("node", "first").distinct())
-    left = sets.select(F.col("key").alias("node"), F.col("size").alias("size"), F.col("shingles").alias("held"))
-    right = sets.select(F.col("key").alias("first"), F.col("size").alias("other"), F.col("shingles").alias("wanted"))
-    shared = F.size(F.array_intersect("held", "wanted"))
-    return (
-        pairs.join(left, "node")
-        .join(right, "first")
-        .filter(rule.links(shared, F.col("size"), F.col("other")))
-        .select(F.col("node").alias("u"), F.col("first").alias("v"))
+def _delivered(docs: DataFrame, firsts: DataFrame, wanted: DataFrame, shingle_words: int) -> DataFrame:
+    """The rows of ``wanted``, each with the shingles of its ``node``.
+
+    They are taken from the texts again, as a table of all shingles would be
+    larger than the texts.  Up to ``_BROADCAST_ROWS`` sets are looked up in
+    each task; more are joined by a shuffle.
+    """
+    places = F.collect_list(F.struct(*[c for c in wanted.columns if c != "node"])).alias("places")
+    orders = materialize(firsts.join(wanted.groupBy("node").agg(places), "node").select("least", "node", "places"))
+    orders = F.broadcast(orders) if orders.count() <= _BROADCAST_ROWS else orders
+    rows = docs.join(orders, F.col("id").eqNullSafe(F.col("least"))).select("node", "places", "text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), 256):
+                part = batch.slice(start, 256)
+                sets = [shingle_hashes(t.as_py(), shingle_words) for t in part.column("text")]
+                # Where an id is repeated, some of its texts may be others.
+                own = pa.array([_name(s) == node for s, node in zip(sets, part.column("node").to_pylist())])
+                shingles = pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))
+                columns = [part.column("node"), part.column("places"), shingles]
+                yield pa.RecordBatch.from_arrays(columns, ["node", "places", "shingles"]).filter(own)
+
+    kind = orders.schema["places"].dataType.simpleString()
+    filled = rows.mapInArrow(run, f"node bigint, places {kind}, shingles array<bigint>")
+    return filled.select("node", "shingles", F.inline("places"))
+
+
+def _tiles(size: Column, tile_shingles: int) -> Column:
+    """Tiles for sets of these sizes together."""
+    return F.ceil(F.sum(F.greatest(size, F.lit(_SHINGLES_A_SET))) / tile_shingles)
+
+
+def _every(tiles: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("long"), tiles - 1))
+
+
+def _first_links(members: DataFrame, tile_shingles: int, percent: int, deliver: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Links between the members of every list and the first of them."""
+    pairs = materialize(members.filter("node != first").select("first", "node", "size").distinct())
+    # Written out first, so that Spark can split the join of a set that is the first of very many.
+    tiles = materialize(pairs.groupBy("first").agg(_tiles(F.col("size"), tile_shingles).alias("tiles")))
+    slot = F.pmod(F.xxhash64("node"), F.col("tiles"))
+    wanted = pairs.join(tiles, "first").select("node", "first", slot.alias("slot")).unionByName(
+        tiles.select(F.col("first").alias("node"), "first", _every(F.col("tiles")).alias("slot"))
     )
 
+    def compare(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        first, nodes = key[0].as_py(), np.asarray(table.column("node"))
+        held = [np.asarray(s.values).view(np.uint64) for s in table.column("shingles")]
+        wanted = held[int(np.flatnonzero(nodes == first)[0])]
+        sizes = np.array([len(s) for s in held])
+        found = np.add.reduceat(np.isin(np.concatenate(held), wanted), np.cumsum(sizes) - sizes, dtype=int)
+        linked = nodes[(100 * found >= percent * (sizes + len(wanted) - found)) & (nodes != first)]
+        return pa.table({"u": linked, "v": np.full(len(linked), first)})
+
+    return deliver(wanted).groupBy("first", "slot").applyInArrow(compare, "u bigint, v bigint")
+
 
-def _compared_in_tiles(entries: DataFrame, sets: DataFrame, groups: DataFrame, rule: Rule, tile_shingles: int) -> DataFrame:
-    """Links between members of different groups in lists of three and more.
+def _other_links(
+    members: DataFrame, groups: DataFrame, tile_shingles: int, percent: int, deliver: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Links between members of different groups, in lists of three and more.
 
     Lists with the same members are scanned once.  A long list is divided into
     tiles, and every two of them are compared.
     """
-    grouped = entries.filter("n > 2").join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
-    sized = grouped.join(sets.select(F.col("key").alias("node"), "size"), "node")
+    grouped = members.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
     lists = materialize(
-        sized.groupBy(*_KEYS)
+        grouped.groupBy(*_KEYS)
         .agg(
-            F.min("group").alias("low"), F.max("group").alias("high"),
+            F.count("*").alias("n"), F.min("group").alias("low"), F.max("group").alias("high"),
             F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("members"),
-            F.ceil(F.sum(F.greatest("size", F.lit(_SHINGLES_A_SET))) / tile_shingles).alias("tiles"),
+            _tiles(F.col("size"), tile_shingles).alias("tiles"),
         )
-        .filter("low != high")
+        .filter("n > 2 and low != high")
         .groupBy("members", "tiles")
         .agg(F.min(F.struct(*_KEYS)).alias("k"))
         .select("k.*", "tiles")
     )
     slot = F.pmod(F.xxhash64("node"), F.col("tiles"))
-    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1))
-    dealt = (
+    wanted = (
         grouped.select(*_KEYS, "node", "group")
         .join(lists, _KEYS)
-        .select(*_KEYS, "node", "group", slot.alias("slot"), other.alias("other"))
+        .select(*_KEYS, "node", "group", slot.alias("slot"), _every(F.col("tiles")).alias("other"))
         .select(*_KEYS, "node", "group", "slot", F.least("slot", "other").alias("a"), F.greatest("slot", "other").alias("b"))
     )
-    percent = rule.percent
 
     def scan(table: pa.Table) -> pa.Table:
         table = table.sort_by([("slot", "ascending"), ("node", "ascending")])
@@ -327,19 +390,20 @@ def _compared_in_tiles(entries: DataFrame, sets: DataFrame, groups: DataFrame, r
         u, v = linked_positions(held, np.asarray(table.column("group")), percent, int((slots == slots[0]).sum()))
         return pa.table({"u": nodes[np.array(u, int)], "v": nodes[np.array(v, int)]})
 
-    members = dealt.join(sets.select(F.col("key").alias("node"), "shingles"), "node")
-    return members.groupBy(*_KEYS, "a", "b").applyInArrow(scan, "u bigint, v bigint")
+    return deliver(wanted).groupBy(*_KEYS, "a", "b").applyInArrow(scan, "u bigint, v bigint")
 
 
-def _large_links(sets: DataFrame, rule: Rule, boundary: int, tile_shingles: int) -> DataFrame:
+def _large_links(
+    sets: DataFrame, rule: Rule, boundary: int, tile_shingles: int, deliver: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     """Links that connect all sets which link, where one of them at least is large."""
-    near = sets.filter(F.floor(100 * F.col("size") / rule.percent) > boundary)
-    entries = _list_entries(near, rule.percent)
-    shared = materialize(entries.groupBy(*_KEYS).agg(F.min("node").alias("first"), F.count("*").alias("n")).filter("n > 1"))
-    entries = materialize(entries.join(shared, _KEYS))
-    links = materialize(_compared_with_first(entries, sets, rule))
-    groups = component_labels(links)
-    return links.unionByName(_compared_in_tiles(entries, sets, groups, rule, tile_shingles))
+    entries = _list_entries(sets, rule, boundary)
+    shared = materialize(
+        entries.groupBy(*_KEYS).agg(F.min("node").alias("first"), F.max("node").alias("last")).filter("first != last").drop("last")
+    )
+    members = materialize(entries.join(shared, _KEYS).distinct())
+    links = materialize(_first_links(members, tile_shingles, rule.percent, deliver))
+    return links.unionByName(_other_links(members, component_labels(links), tile_shingles, rule.percent, deliver))
 
 
 # ------------------------------------------------------------------ groups
@@ -359,26 +423,28 @@ def similar_groups(
 
     Texts without words, null ones included, have no shingles and link with
     nothing.  Repeated rows give a row each and share a group.  An empty table
-    gives an empty result.  Other columns are not looked at.  Shingles are
-    compared by 64-bit hashes.
+    gives an empty result.  Other columns are not looked at.  Shingles and sets
+    are told apart by 64-bit hashes.
     """
     rule = Rule(percent)
     named = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    marked = _write_sets(named, shingle_words)
-    # Equal sets are joined first; one of them stands for all.
+    sets = _write_sets(named, shingle_words, percent)
     firsts = materialize(
-        marked.filter("size > 0").groupBy("m1", "m2").agg(F.min("key").alias("key"), F.min("id").alias("least"), F.first("size").alias("size"))
+        sets.filter("size > 0").groupBy("node").agg(F.min("id").alias("least"), F.max("size").alias("size"))
     )
-    sets = marked.join(firsts.select("key"), "key", "left_semi")
     if boundary is None:
         sizes = firsts.filter(F.col("size") < 2 * _ALWAYS_LARGE).groupBy("size").count()
         boundary = _choose_boundary(dict(sizes.collect()), rule)  # fewer rows than sizes
-    links = _small_links(sets, rule, boundary).unionByName(_large_links(sets, rule, boundary, tile_shingles))
-    labels = component_labels(links).withColumnRenamed("node", "key")
-    labelled = materialize(firsts.join(labels, "key", "left").withColumn("component", F.coalesce("component", "key")))
+
+    def deliver(wanted: DataFrame) -> DataFrame:
+        return _delivered(named, firsts, wanted, shingle_words)
+
+    links = _small_links(sets, rule, boundary).unionByName(_large_links(sets, rule, boundary, tile_shingles, deliver))
+    labelled = materialize(
+        firsts.join(component_labels(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    )
     smallest = materialize(labelled.groupBy("component").agg(F.min("least").alias("component_id")))
-    groups = materialize(labelled.join(smallest, "component").select("m1", "m2", "component_id"))
-    return marked.select("id", "size", "m1", "m2").join(groups, ["m1", "m2"], "left").select(
-        F.col("id").alias(id_col), F.col("size").cast("long").alias("n_shingles"),
-        F.coalesce("component_id", "id").alias("component_id"),
+    groups = materialize(labelled.join(smallest, "component").select("node", "component_id"))
+    return sets.select("id", "size", "node").join(groups, "node", "left").select(
+        F.col("id").alias(id_col), F.col("size").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id")
     )
