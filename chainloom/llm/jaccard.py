@@ -13,9 +13,9 @@ Sets of different sizes are joined in different ways.
 The size up to which a set counts as small is where the work of both ways,
 estimated from the sizes of all sets, is least.  Results do not depend on it.
 
-A list is scanned in two passes.  The first compares each member with one of
-them, which joins most copies.  The second takes the lists whose members are
-still in several groups and compares, in tiles, all that are.  What leaves a
+Lists are scanned in tiles of bounded size, each with the first member of the
+list, which joins most copies.  Where the members of a list are in several
+groups after that, every two of its tiles are compared.  What leaves a
 comparison is a spanning forest of its links, never the pairs of a list.
 """
 
@@ -257,9 +257,8 @@ def _list_entries(sets: DataFrame, rule: Rule, boundary: int) -> DataFrame:
 def linked_positions(sets: list[np.ndarray], groups: np.ndarray, percent: int, n_left: int) -> tuple[list[int], list[int]]:
     """A forest that connects what links between sets of different groups connect.
 
-    The first ``n_left`` sets are compared with all, in both directions; if
-    ``n_left`` is the number of sets these are all pairs, else the pairs of two
-    tiles are among them.  Each set of the smaller groups is looked up in
+    If ``n_left`` is the number of sets, all pairs are compared; else the first
+    ``n_left`` sets are one tile, and only pairs across the two tiles are.  Each set of the smaller groups is looked up in
     inverted lists of single shingles; the sets that it links to join its
     group.  Nothing is looked up for the largest group, whose links with
     others are found from their side.
@@ -332,56 +331,8 @@ def _every(tiles: Column) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("long"), tiles - 1))
 
 
-def _first_links(members: DataFrame, tile_shingles: int, percent: int, deliver: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Links between the members of every list and the first of them."""
-    pairs = materialize(members.filter("node != first").select("first", "node", "size").distinct())
-    # Written out first, so that Spark can split the join of a set that is the first of very many.
-    tiles = materialize(pairs.groupBy("first").agg(_tiles(F.col("size"), tile_shingles).alias("tiles")))
-    slot = F.pmod(F.xxhash64("node"), F.col("tiles"))
-    wanted = pairs.join(tiles, "first").select("node", "first", slot.alias("slot")).unionByName(
-        tiles.select(F.col("first").alias("node"), "first", _every(F.col("tiles")).alias("slot"))
-    )
-
-    def compare(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        first, nodes = key[0].as_py(), np.asarray(table.column("node"))
-        held = [np.asarray(s.values).view(np.uint64) for s in table.column("shingles")]
-        wanted = held[int(np.flatnonzero(nodes == first)[0])]
-        sizes = np.array([len(s) for s in held])
-        found = np.add.reduceat(np.isin(np.concatenate(held), wanted), np.cumsum(sizes) - sizes, dtype=int)
-        linked = nodes[(100 * found >= percent * (sizes + len(wanted) - found)) & (nodes != first)]
-        return pa.table({"u": linked, "v": np.full(len(linked), first)})
-
-    return deliver(wanted).groupBy("first", "slot").applyInArrow(compare, "u bigint, v bigint")
-
-
-def _other_links(
-    members: DataFrame, groups: DataFrame, tile_shingles: int, percent: int, deliver: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Links between members of different groups, in lists of three and more.
-
-    Lists with the same members are scanned once.  A long list is divided into
-    tiles, and every two of them are compared.
-    """
-    grouped = members.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
-    lists = materialize(
-        grouped.groupBy(*_KEYS)
-        .agg(
-            F.count("*").alias("n"), F.min("group").alias("low"), F.max("group").alias("high"),
-            F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("members"),
-            _tiles(F.col("size"), tile_shingles).alias("tiles"),
-        )
-        .filter("n > 2 and low != high")
-        .groupBy("members", "tiles")
-        .agg(F.min(F.struct(*_KEYS)).alias("k"))
-        .select("k.*", "tiles")
-    )
-    slot = F.pmod(F.xxhash64("node"), F.col("tiles"))
-    wanted = (
-        grouped.select(*_KEYS, "node", "group")
-        .join(lists, _KEYS)
-        .select(*_KEYS, "node", "group", slot.alias("slot"), _every(F.col("tiles")).alias("other"))
-        .select(*_KEYS, "node", "group", "slot", F.least("slot", "other").alias("a"), F.greatest("slot", "other").alias("b"))
-    )
+def _scan(percent: int) -> Callable[[pa.Table], pa.Table]:
+    """A function that compares the sets of a table, or those of its two slots with each other."""
 
     def scan(table: pa.Table) -> pa.Table:
         table = table.sort_by([("slot", "ascending"), ("node", "ascending")])
@@ -390,20 +341,42 @@ def _other_links(
         u, v = linked_positions(held, np.asarray(table.column("group")), percent, int((slots == slots[0]).sum()))
         return pa.table({"u": nodes[np.array(u, int)], "v": nodes[np.array(v, int)]})
 
-    return deliver(wanted).groupBy(*_KEYS, "a", "b").applyInArrow(scan, "u bigint, v bigint")
+    return scan
 
 
 def _large_links(
     sets: DataFrame, rule: Rule, boundary: int, tile_shingles: int, deliver: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """Links that connect all sets which link, where one of them at least is large."""
+    """Links that connect all sets which link, where one of them at least is large.
+
+    Each list has a first member.  All lists with the same first are scanned
+    as one, so a set is read once for each of its firsts, not for each list.
+    """
     entries = _list_entries(sets, rule, boundary)
     shared = materialize(
         entries.groupBy(*_KEYS).agg(F.min("node").alias("first"), F.max("node").alias("last")).filter("first != last").drop("last")
     )
-    members = materialize(entries.join(shared, _KEYS).distinct())
-    links = materialize(_first_links(members, tile_shingles, rule.percent, deliver))
-    return links.unionByName(_other_links(members, component_labels(links), tile_shingles, rule.percent, deliver))
+    members = materialize(entries.join(shared, _KEYS).filter("node != first").select("first", "node", "size").distinct())
+    # Written out first, so that Spark can split the join of a set that is the first of very many.
+    tiles = materialize(members.groupBy("first").agg(_tiles(F.col("size"), tile_shingles).alias("tiles")))
+    dealt = members.join(tiles, "first").withColumn("slot", F.pmod(F.xxhash64("node"), F.col("tiles")))
+    firsts = tiles.select(F.col("first").alias("node"), "first", _every(F.col("tiles")).alias("slot"))
+    within = dealt.select("node", "first", "slot").unionByName(firsts).withColumn("group", F.col("node"))
+    links = materialize(deliver(within).groupBy("first", "slot").applyInArrow(_scan(rule.percent), "u bigint, v bigint"))
+
+    # Lists of several tiles whose members are not in one group yet: every two tiles.
+    group = F.coalesce("component", "node")
+    grouped = dealt.filter("tiles > 1").join(component_labels(links), "node", "left").withColumn("group", group)
+    divided = materialize(
+        grouped.groupBy("first").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low != high").select("first")
+    )
+    across = (
+        grouped.join(divided, "first")
+        .select("node", "first", "group", "slot", _every(F.col("tiles")).alias("other"))
+        .filter("slot != other")
+        .select("node", "first", "group", "slot", F.least("slot", "other").alias("a"), F.greatest("slot", "other").alias("b"))
+    )
+    return links.unionByName(deliver(across).groupBy("first", "a", "b").applyInArrow(_scan(rule.percent), "u bigint, v bigint"))
 
 
 # ------------------------------------------------------------------ groups
