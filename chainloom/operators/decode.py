@@ -42,6 +42,7 @@ _TX_T = pa.struct(
         ("has_witness", pa.bool_()),
         ("lock_time", pa.int64()),
         ("total_out", pa.int64()),
+        ("size", pa.int32()),
         ("inputs", pa.list_(_INPUT_T)),
         ("outputs", pa.list_(_OUTPUT_T)),
     ]
@@ -56,6 +57,7 @@ _DECODED_ARROW = pa.schema(
         ("version", pa.int32()),
         ("prev_hash", pa.string()),
         ("merkle_root", pa.string()),
+        ("computed_root", pa.string()),
         ("time_s", pa.int64()),
         ("bits", pa.int64()),
         ("nonce", pa.int64()),
@@ -71,7 +73,7 @@ class _Builder:
     def __init__(self) -> None:
         self.blocks = {name: [] for name in _DECODED_ARROW.names if name != "txs"}
         self.tx_offsets = [0]
-        self.txs = {k: [] for k in ("txid", "version", "has_witness", "lock_time", "total_out")}
+        self.txs = {k: [] for k in ("txid", "version", "has_witness", "lock_time", "total_out", "size")}
         self.in_offsets = [0]
         self.inputs = {k: [] for k in ("prev_txid", "prev_index", "script", "sequence")}
         self.out_offsets = [0]
@@ -88,16 +90,18 @@ class _Builder:
         b["version"].append(header["version"] if header else None)
         b["prev_hash"].append(header["prev_hash"] if header else None)
         b["merkle_root"].append(header["merkle_root"] if header else None)
+        b["computed_root"].append(header["computed_root"] if header else None)
         b["time_s"].append(header["time"] if header else None)
         b["bits"].append(header["bits"] if header else None)
         b["nonce"].append(header["nonce"] if header else None)
         t, ins, outs = self.txs, self.inputs, self.outputs
-        for txid, version, has_witness, lock_time, total, tx_in, tx_out in txs:
+        for txid, version, has_witness, lock_time, total, tx_in, tx_out, size in txs:
             t["txid"].append(txid)
             t["version"].append(version)
             t["has_witness"].append(has_witness)
             t["lock_time"].append(lock_time)
             t["total_out"].append(total)
+            t["size"].append(size)
             for prev_txid, prev_index, script, sequence in tx_in:
                 ins["prev_txid"].append(prev_txid)
                 ins["prev_index"].append(prev_index)
@@ -173,6 +177,7 @@ _SUMMARY_ARROW = pa.schema(
         ("version", pa.int32()),
         ("prev_hash", pa.string()),
         ("merkle_root", pa.string()),
+        ("computed_root", pa.string()),
         ("time_s", pa.int64()),
         ("bits", pa.int64()),
         ("nonce", pa.int64()),
@@ -192,7 +197,7 @@ _ZERO_HASH = "0" * 64
 
 def _summary_row(path, seq, header, txs, error, bad_value) -> tuple:
     if header is None:
-        return (path, seq, error, bad_value) + (None,) * 14
+        return (path, seq, error, bad_value) + (None,) * 15
     total = sum(t[4] for t in txs)
     first = txs[0] if txs else None
     coinbase = (
@@ -210,6 +215,7 @@ def _summary_row(path, seq, header, txs, error, bad_value) -> tuple:
         header["version"],
         header["prev_hash"],
         header["merkle_root"],
+        header["computed_root"],
         header["time"],
         header["bits"],
         header["nonce"],
@@ -325,6 +331,12 @@ def good_blocks(decoded: DataFrame) -> DataFrame:
     return decoded.filter(F.col("error").isNull())
 
 
+def verify_merkle_roots(blocks: DataFrame) -> DataFrame:
+    """Whether the transactions of each block summary are those its header commits to."""
+    matches = F.coalesce(F.col("computed_root") == F.col("merkle_root"), F.lit(False))
+    return blocks.select("path", "block_hash", "n_tx", "merkle_root", "computed_root", matches.alias("matches"))
+
+
 def quarantine_bad_blocks(decoded: DataFrame) -> DataFrame:
     """The bad-block log: shard, the line exactly as read and a reason."""
     return decoded.filter(F.col("error").isNotNull()).select(

@@ -36,6 +36,7 @@ def explode_transactions(blocks: DataFrame) -> DataFrame:
         "tx.lock_time",
         C.is_coinbase(F.col("tx.inputs")).alias("is_coinbase"),
         "tx.total_out",
+        "tx.size",
         "tx.inputs",
         "tx.outputs",
     )

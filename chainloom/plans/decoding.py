@@ -63,7 +63,16 @@ def ingest_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def decode_blocks(spark: SparkSession, folder: str) -> DataFrame:
     """Every selected shard line that decodes into a block, with header fields and transactions."""
-    return inputs.blocks(spark, folder)
+    return inputs.blocks(spark, folder).drop("computed_root")
+
+
+def verify_merkle_roots(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each decoded block holds the transactions that its header commits to.
+
+    The root is computed while decoding, from the transactions as stored; a
+    block that was altered or damaged after it was made does not match.
+    """
+    return decode.verify_merkle_roots(inputs.block_summaries(spark, folder))
 
 
 def ingest_counts(decoded: DataFrame) -> DataFrame:

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from chainloom.operators import flatten, ledger
+from chainloom.operators import flatten, history, ledger, tracing
 from chainloom.plans import inputs
 
 
@@ -102,3 +103,36 @@ def address_payment_links(spark: SparkSession, folder: str) -> DataFrame:
     txs = _txs(spark, folder)
     signed = flatten.with_signers(flatten.explode_inputs(txs))
     return ledger.address_payment_links(signed, _outpoints(txs))
+
+
+def unspent_age_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """At each month's end: unspent outputs and satoshis by whole years of age."""
+    txs = _txs(spark, folder)
+    lifetimes = history.output_lifetimes(flatten.explode_outputs(txs), flatten.explode_inputs(txs))
+    return history.unspent_age_monthly(lifetimes, txs)
+
+
+def fee_rate_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day: exact quantiles of the fee per byte of transactions whose inputs are all found."""
+    txs = _txs(spark, folder)
+    fees = ledger.tx_fees(ledger.input_funding(_spends(txs), _outpoints(txs)), txs)
+    return history.fee_rate_daily(fees, txs)
+
+
+def address_tx_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Per address: the transactions that paid it or spent from it, with time and signed amount."""
+    txs = _txs(spark, folder)
+    return history.address_tx_history(_outpoints(txs), _spends(txs), txs)
+
+
+def trace_funds(spark: SparkSession, folder: str, seeds: DataFrame | None = None) -> DataFrame:
+    """Every transaction that coins from the seed transactions reach, in how few steps, and what lies unspent there.
+
+    ``seeds`` has a column ``txid``; by default these are all transactions
+    that spend an output which another one spends too.
+    """
+    txs = _txs(spark, folder)
+    spends = _spends(txs)
+    if seeds is None:
+        seeds = ledger.double_spends(spends).select(F.explode("spenders").alias("txid"))
+    return tracing.trace_funds(txs, spends, ledger.unspent_outputs(_outpoints(txs), spends), seeds)

@@ -63,6 +63,7 @@ TX = T.StructType(
         T.StructField("has_witness", T.BooleanType()),
         T.StructField("lock_time", T.LongType()),
         T.StructField("total_out", T.LongType()),
+        T.StructField("size", T.IntegerType()),
         T.StructField("inputs", T.ArrayType(INPUT)),
         T.StructField("outputs", T.ArrayType(OUTPUT)),
     ]
@@ -71,7 +72,8 @@ TX = T.StructType(
 # One row per input line or frame: ``seq`` tells occurrences apart (a line
 # id for shard lines, the frame index for frames); ``error`` is null for a
 # good block, and ``bad_value`` keeps the hex line exactly as read when the
-# line is bad.
+# line is bad.  ``merkle_root`` is what the header says and ``computed_root``
+# what the transactions give.
 DECODED = T.StructType(
     [
         T.StructField("path", T.StringType()),
@@ -82,6 +84,7 @@ DECODED = T.StructType(
         T.StructField("version", T.IntegerType()),
         T.StructField("prev_hash", T.StringType()),
         T.StructField("merkle_root", T.StringType()),
+        T.StructField("computed_root", T.StringType()),
         T.StructField("time_s", T.LongType()),
         T.StructField("bits", T.LongType()),
         T.StructField("nonce", T.LongType()),
@@ -112,6 +115,7 @@ SUMMARY = T.StructType(
         T.StructField("version", T.IntegerType()),
         T.StructField("prev_hash", T.StringType()),
         T.StructField("merkle_root", T.StringType()),
+        T.StructField("computed_root", T.StringType()),
         T.StructField("time_s", T.LongType()),
         T.StructField("bits", T.LongType()),
         T.StructField("nonce", T.LongType()),
