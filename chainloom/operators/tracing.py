@@ -2,7 +2,7 @@
 
 The graph and what was reached so far are stored in buckets of the node's
 hash.  A round joins only the newest frontier with the graph, on bucket and
-node; while the frontier is small enough for Spark to broadcast it, only the
+node; while the frontier is small enough to be sent to every task, only the
 buckets it falls in are read.  So the work of a round follows its frontier,
 not the size of the graph.
 """
@@ -13,13 +13,25 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from chainloom.operators.ledger import satoshis
-from chainloom.session import new_work_path
+from chainloom.session import materialize, new_work_path
+
+
+#: Frontiers up to this many nodes are sent to every task; larger ones are joined by a shuffle.
+BROADCAST_NODES = 1_000_000
 
 
 def _bucket(node: Column, buckets: int) -> Column:
     return F.pmod(F.xxhash64(node), F.lit(buckets)).cast("int")
 
 
+def _saved(nodes: DataFrame) -> tuple[DataFrame, int]:
+    """Write a round's nodes out, count them in the same job, and mark them for broadcast if they are few."""
+    count = Observation()
+    saved = materialize(nodes.observe(count, F.count("*").alias("n")))
+    n = count.get["n"]
+    return (F.broadcast(saved) if n <= BROADCAST_NODES else saved), n
+
+
 def fewest_steps(edges: DataFrame, seeds: DataFrame, buckets: int | None = None) -> DataFrame:
     """Every node that paths from a seed reach, with the ``hops`` of the shortest.
 
@@ -30,33 +42,26 @@ def fewest_steps(edges: DataFrame, seeds: DataFrame, buckets: int | None = None)
     spark = edges.sparkSession
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     root = new_work_path(spark, "search")
-    flows = edges.select("src", "dst", _bucket(F.col("src"), buckets).alias("bucket")).hint("rebalance", "bucket")
-    flows.write.partitionBy("bucket").parquet(f"{root}/edges")
-    flows = spark.read.schema("src string, dst string, bucket int").parquet(f"{root}/edges")
-
-    def stored(name: str) -> DataFrame:
-        return spark.read.schema("node string, hops int, bucket int").parquet(f"{root}/{name}")
 
-    def store(nodes: DataFrame, name: str, hops: int) -> int:
-        """Add the nodes found in a round to a table, and count them in the same job."""
-        count = Observation()
-        rows = nodes.select("node", F.lit(hops).alias("hops"), _bucket(F.col("node"), buckets).alias("bucket"))
-        rows.hint("rebalance", "bucket").observe(count, F.count("*").alias("n")).write.partitionBy("hops", "bucket").mode(
-            "append"
-        ).parquet(f"{root}/{name}")
-        return count.get["n"]
+    def bucketed(nodes: DataFrame, name: str) -> DataFrame:
+        """Distinct rows, each bucket in one task."""
+        return nodes.withColumn("bucket", _bucket(F.col(name), buckets)).repartition("bucket").distinct()
 
+    bucketed(edges.select("src", "dst"), "src").write.partitionBy("bucket").parquet(f"{root}/edges")
+    flows = spark.read.schema("src string, dst string, bucket int").parquet(f"{root}/edges")
+    frontier, n = _saved(bucketed(seeds.select("node"), "node"))
     hops = 0
-    found = store(seeds.select("node").distinct(), "reached", hops)
-    while found:
-        frontier = stored("reached").filter(F.col("hops") == hops).select("bucket", F.col("node").alias("src"))
+    while n or not hops:
+        frontier.withColumn("hops", F.lit(hops)).write.mode("append").partitionBy("bucket").parquet(f"{root}/reached")
+        reached = spark.read.schema("node string, hops int, bucket int").parquet(f"{root}/reached")
+        # The filters keep everything; with them Spark reads only the buckets that the broadcast side names.
+        newest = frontier.filter("bucket >= 0").withColumnRenamed("node", "src")
+        following, n = _saved(bucketed(flows.join(newest, ["bucket", "src"]).select(F.col("dst").alias("node")), "node"))
+        if n:
+            known = reached.join(following.filter("bucket >= 0"), ["bucket", "node"], "left_semi").select("bucket", "node")
+            frontier, n = _saved(following.join(known, ["bucket", "node"], "left_anti"))
         hops += 1
-        if not store(flows.join(frontier, ["bucket", "src"]).select(F.col("dst").alias("node")).distinct(), "next", hops):
-            break
-        following = stored("next").filter(F.col("hops") == hops).select("bucket", "node")
-        known = stored("reached").join(following, ["bucket", "node"], "left_semi").select("bucket", "node")
-        found = store(following.join(known, ["bucket", "node"], "left_anti"), "reached", hops)
-    return stored("reached").select("node", "hops")
+    return reached.select("node", "hops")
 
 
 def trace_funds(txs: DataFrame, spends: DataFrame, unspent: DataFrame, seeds: DataFrame) -> DataFrame:

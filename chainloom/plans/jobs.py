@@ -8,6 +8,8 @@
 * :func:`blocks_to_compact_nodes`: block files to compact nodes.
 * :func:`queue_build_graph`: phase two for the shards a work queue delivered,
   each shard's output replaced, never appended, on redelivery.
+* :func:`merge_graph`: shard lines to a table of vertices and one of edges,
+  each element once.
 * :func:`dispatch_shards`: the work items, one per selected shard object.
 
 Each job takes DataFrames of its inputs and output folders, and returns the
@@ -22,7 +24,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from chainloom.operators import compact, decode, flatten, framing, graph, queue
+from chainloom.operators import compact, decode, flatten, framing, graph, merge, queue
 from chainloom.plans.decoding import ingest_counts
 from chainloom.session import materialize
 from chainloom.sources import shards, sinks
@@ -133,6 +135,21 @@ def queue_build_graph(messages: DataFrame, lines: DataFrame, out: GraphOutput,
     return write_report(decoded, out.report)
 
 
+def merge_graph(lines: DataFrame, vertices: str, edges: str, report: str, prefix: str = shards.DEFAULT_PREFIX) -> None:
+    """Shard lines to a graph that holds each vertex and each edge once.
+
+    Writes a table of vertices, one of edges, and a report of the edges per
+    label that lack an end.
+    """
+    blocks = materialize(decode.good_blocks(decode.decode_lines(shards.scan_hex_shards(lines, prefix))))
+    merged_vertices, merged_edges = merge.merge_elements(graph.graph_elements(blocks))
+    merged_vertices.write.mode("overwrite").parquet(vertices)
+    merged_edges.write.mode("overwrite").parquet(edges)
+    written = lines.sparkSession.read.parquet(edges)
+    incomplete = written.groupBy("label").agg(F.count_if(~F.col("complete")).alias("n_incomplete"))
+    sinks.write_report_lines(incomplete, report)
+
+
 def dispatch_shards(objects: DataFrame, path: str, prefix: str = shards.DEFAULT_PREFIX) -> int:
     """Publish one durable work item per selected shard name.
 

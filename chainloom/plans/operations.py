@@ -149,3 +149,14 @@ def queue_build_graph(spark: SparkSession, folder: str) -> DataFrame:
     out = _graph_output(spark, "queue_build_graph")
     jobs.queue_build_graph(tables.work_messages(spark, folder), tables.hex_shard_lines(spark, folder), out)
     return _read_elements(spark, out.elements)
+
+
+def merge_graph(spark: SparkSession, folder: str) -> DataFrame:
+    """The graph of the selected shard lines with each vertex and each edge once; the tables written, read back."""
+    root = new_work_path(spark, "merged_graph")
+    jobs.merge_graph(tables.hex_shard_lines(spark, folder), f"{root}/vertices", f"{root}/edges", f"{root}/report")
+    vertices = spark.read.parquet(f"{root}/vertices").withColumn("complete", F.lit(True))
+    edges = spark.read.parquet(f"{root}/edges")
+    return vertices.unionByName(edges, allowMissingColumns=True).select(
+        "label", "id", "src", "dst", "n_copies", "complete", "data"
+    )
