@@ -121,8 +121,9 @@ def parses(script: bytes) -> bool:
 def disassemble(script: bytes) -> str:
     """Script as assembly text.
 
-    Opcodes print by name, data pushes as hex, an empty push as ``0`` and
-    ``OP_1`` to ``OP_16`` as their numbers; unknown opcodes print as
+    Opcodes print by name, data pushes as hex, an empty push as ``0``, a push
+    of one byte without its leading zero and ``OP_1`` to ``OP_16`` as their
+    numbers; unknown opcodes print as
     ``OP_UNKNOWN(0x..)``.  A push cut by the end of the script ends the text
     with ``[error]``.
     """
@@ -130,7 +131,7 @@ def disassemble(script: bytes) -> str:
     try:
         for op, data in iter_ops(script):
             if data is not None:
-                parts.append(data.hex() if data else "0")
+                parts.append(f"{data[0]:x}" if len(data) == 1 else data.hex() or "0")
             elif 0x51 <= op <= 0x60:
                 parts.append(str(op - 0x50))
             elif op == 0x4F:

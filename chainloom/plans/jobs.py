@@ -19,6 +19,7 @@ checkpointed once to the shared folder and the decoder runs once.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
@@ -62,19 +63,24 @@ def build_graph(lines: DataFrame, out: GraphOutput, prefix: str = shards.DEFAULT
 
 
 def write_report(decoded: DataFrame, path: str) -> dict:
-    """Per-shard counts as JSON lines; totals gathered while it is written.
+    """Per-shard counts as JSON lines; totals gathered while it is written."""
+    return _write_counts(ingest_counts(decoded), path, sinks.write_report_lines)
+
+
+def _write_counts(counts: DataFrame, path: str, write: Callable[[DataFrame, str], None]) -> dict:
+    """Write the counts per shard and return their totals.
 
     The totals (shards processed, blocks decoded, blocks failed) come from an
     ``Observation`` on the same write, so they cost no extra pass.
     """
     totals = Observation("ingest_totals")
-    report = ingest_counts(decoded).observe(
+    report = counts.observe(
         totals,
         F.count("*").alias("shards"),
         F.coalesce(F.sum("n_ok"), F.lit(0)).alias("blocks_ok"),
         F.coalesce(F.sum("n_failed"), F.lit(0)).alias("blocks_failed"),
     )
-    sinks.write_report_lines(report, path)
+    write(report, path)
     return totals.get
 
 
@@ -116,23 +122,25 @@ def queue_build_graph(messages: DataFrame, lines: DataFrame, out: GraphOutput,
     often a shard was delivered, it is converted once per run, and the
     output is partitioned by shard with dynamic overwrite, so a later run
     for a redelivered shard replaces its output instead of adding to it.
-    The report lists the shards processed with their line counts; the
-    totals are returned.
+    That holds for a shard that comes again without lines, too.  The report
+    lists all shards processed so far with their line counts; the totals of
+    this run are returned.
     """
-    delivered = messages.select(F.col("shard").alias("path")).distinct()
+    delivered = messages.select(F.col("shard").alias("path")).filter(shards.is_selected_shard(F.col("path"), prefix)).distinct()
     chosen = shards.scan_hex_shards(lines, prefix).join(delivered, "path", "left_semi")
     decoded = materialize(decode.decode_lines(chosen))
     bad = decoded.filter(F.col("error").isNotNull()).select(
         "path", F.col("bad_value").alias("value"), "error", F.col("path").alias("shard")
     )
-    done = decoded.select(F.col("path").alias("shard")).distinct()
+    done = delivered.withColumnRenamed("path", "shard")
     sinks.replace_bad_blocks(bad, out.bad_blocks, done)
     # Elements keep the shard they came from, so each shard's output is
     # replaced on its own.
     elements = graph.graph_elements(decode.good_blocks(decoded), graph_name, carry=("path",))
     elements = elements.withColumnRenamed("path", "shard")
     sinks.replace_shard_graphs(elements, out.elements, done)
-    return write_report(decoded, out.report)
+    counts = delivered.join(ingest_counts(decoded), "path", "left").fillna(0)
+    return _write_counts(counts, out.report, sinks.replace_report_lines)
 
 
 def merge_graph(lines: DataFrame, vertices: str, edges: str, report: str, prefix: str = shards.DEFAULT_PREFIX) -> None:

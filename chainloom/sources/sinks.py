@@ -34,8 +34,8 @@ def read_hex_shards(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_file_errors(failed: DataFrame, path: str) -> None:
-    """A JSON report with a ``(path, error)`` line per failed file."""
-    write_report_lines(failed.select("path", "error"), path)
+    """One JSON report file with a ``(path, error)`` line per failed file."""
+    failed.select("path", "error").repartition(1).write.mode("overwrite").json(path)
 
 
 def write_report_lines(rows: DataFrame, path: str) -> None:
@@ -43,6 +43,11 @@ def write_report_lines(rows: DataFrame, path: str) -> None:
     rows.hint("rebalance").write.mode("overwrite").json(path)
 
 
+def replace_report_lines(rows: DataFrame, path: str) -> None:
+    """Replace the report lines of the shards in ``rows`` (column ``path``), and of no other."""
+    _replace(rows.withColumn("shard", F.col("path")), ["shard"], path).json(path)
+
+
 def read_file_errors(spark: SparkSession, path: str) -> DataFrame:
     """The failed-file report: path and reason."""
     return spark.read.schema("path string, error string").json(path)

@@ -25,8 +25,6 @@ from chainloom.plans.decoding import ingest_counts
 from chainloom.sources import shards, sinks
 
 
-OUTPOINT = "txid string, output_index long, address string, value long"
-SPENT = "txid string, output_index long"
 #: Wide enough for any sum of 64-bit values, so that partial sums never overflow.
 TOTAL = "decimal(38,0)"
 
@@ -104,11 +102,6 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
-def _batch_rows(spark: SparkSession, path: str, schema: str, batch_id: int) -> DataFrame:
-    """What a batch wrote; a schema is given, as a batch may have written no file at all."""
-    return spark.read.schema(f"{schema}, batch_id long").parquet(path).filter(F.col("batch_id") == batch_id).drop("batch_id")
-
-
 def stream_ingest_report(
     lines: DataFrame, output: str, checkpoint: str, prefix: str = shards.DEFAULT_PREFIX,
     available_now: bool = True,
@@ -168,76 +161,47 @@ def stream_address_balances(
 ) -> StreamingQuery:
     """Keep address balances current while shards arrive in any order.
 
-    Three append-only tables under ``state``, each partitioned by batch id:
-    ``outpoints`` (address-bearing outputs first seen in that batch),
-    ``spends`` (spent outpoint keys first seen in that batch) and ``deltas``
-    (per-address changes of that batch).  For batch N, the new outpoints and
-    spends are those absent from partitions below N; money received comes
-    from new outpoints, money spent from new outpoints already spent and old
-    outpoints newly spent, so each outpoint and each spend counts once.
-    Current balances are the sum of the deltas (:func:`read_address_balances`).
+    The state store remembers, by outpoint, every output and every spend
+    seen, so repeated blocks add nothing.  A spend is joined with its output
+    whichever comes first.  Each batch adds its changes per address as one
+    partition of ``state``; it looks up only the outpoints that it names and
+    reads nothing that earlier batches wrote.  Current balances are the sum of
+    the changes (:func:`read_address_balances`).
     """
-    spark = lines.sparkSession
-    selected = shards.scan_hex_shards(lines, prefix)
-    out_path, spend_path, delta_path = f"{state}/outpoints", f"{state}/spends", f"{state}/deltas"
+    keys = ["txid", "output_index"]
+    txs = flatten.explode_transactions(decode.good_blocks(decode.decode_lines(shards.scan_hex_shards(lines, prefix), occurrence_ids=False)))
+    paid = (
+        flatten.with_addresses(flatten.explode_outputs(txs))
+        .filter(flatten.has_address())
+        .select("txid", F.col("output_index").cast("long").alias("output_index"), "address", "value")
+        .dropDuplicates(keys)
+    )
+    spent = (
+        flatten.explode_inputs(txs)
+        .select(F.col("prev_txid").alias("txid"), F.col("prev_index").alias("output_index"))
+        .dropDuplicates(keys)
+    )
+    changes = paid.select("address", "value", F.lit(False).alias("spends")).unionByName(
+        paid.join(spent, keys).select("address", "value", F.lit(True).alias("spends"))
+    )
 
-    def earlier(path: str, schema: str, batch_id: int) -> DataFrame:
-        try:
-            return spark.read.schema(schema + ", batch_id long").parquet(path).filter(
-                F.col("batch_id") < batch_id
-            ).drop("batch_id")
-        except Exception as exc:  # no batch has written this table yet
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                raise
-            return spark.createDataFrame([], schema)
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        txs = flatten.explode_transactions(decode.good_blocks(decode.decode_lines(batch))).persist()
-        try:
-            outs = (
-                ledger.outpoints(flatten.explode_outputs(txs))
-                .filter(flatten.has_address())
-                .select("txid", "output_index", "address", "value")
-            )
-            spent = ledger.spends(flatten.explode_inputs(txs)).select(
-                F.col("prev_txid").alias("txid"), F.col("prev_index").alias("output_index")
-            ).distinct()
-            old_outs = earlier(out_path, OUTPOINT, batch_id)
-            old_spent = earlier(spend_path, SPENT, batch_id)
-            keys = ["txid", "output_index"]
-            new_outs = outs.join(old_outs.select(*keys), keys, "left_anti")
-            new_spent = spent.join(old_spent, keys, "left_anti")
-            _write_batch(new_outs, out_path, batch_id)
-            _write_batch(new_spent, spend_path, batch_id)
-            # Continue from what was written, so the batch is computed once.
-            new_outs = _batch_rows(spark, out_path, OUTPOINT, batch_id)
-            new_spent = _batch_rows(spark, spend_path, SPENT, batch_id)
-            all_spent = old_spent.unionByName(new_spent)
-            received = new_outs.select("address", F.lit(1).alias("n_received"), F.col("value").alias("received"),
-                                       F.lit(0).alias("n_spent"), F.lit(0).cast("long").alias("spent"))
-            spent_rows = (
-                new_outs.join(all_spent, keys, "left_semi")
-                .unionByName(old_outs.join(new_spent, keys, "left_semi"))
-                .select("address", F.lit(0).alias("n_received"), F.lit(0).cast("long").alias("received"),
-                        F.lit(1).alias("n_spent"), F.col("value").alias("spent"))
-            )
-            delta = received.unionByName(spent_rows).groupBy("address").agg(
-                F.sum("n_received").cast("long").alias("n_received"),
-                F.sum(F.col("received").cast(TOTAL)).alias("received"),
-                F.sum("n_spent").cast("long").alias("n_spent"),
-                F.sum(F.col("spent").cast(TOTAL)).alias("spent"),
-            )
-            _write_batch(delta, delta_path, batch_id)
-        finally:
-            txs.unpersist()
+    def add(batch: DataFrame, batch_id: int) -> None:
+        spends, value = F.col("spends"), F.col("value").cast(TOTAL)
+        per_address = batch.groupBy("address").agg(
+            F.count_if(~spends).alias("n_received"),
+            F.sum(F.when(spends, 0).otherwise(value)).alias("received"),
+            F.count_if(spends).alias("n_spent"),
+            F.sum(F.when(spends, value).otherwise(0)).alias("spent"),
+        )
+        _write_batch(per_address, state, batch_id)
 
-    writer = selected.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint)
+    writer = changes.writeStream.outputMode("append").foreachBatch(add).option("checkpointLocation", checkpoint)
     return _run(writer, available_now)
 
 
 def read_address_balances(spark: SparkSession, state: str) -> DataFrame:
     """Current balances: the sum of all per-batch changes."""
-    deltas = spark.read.parquet(f"{state}/deltas")
+    deltas = spark.read.parquet(state)
     return (
         deltas.groupBy("address")
         .agg(

@@ -50,7 +50,7 @@ def test_extract_then_build_equals_blocks_to_graph(spark, scratch_dir):
     assert [(b.path, b.frame_index) for b in bad] == [("rev0.dat", 0)]
 
 
-def test_large_reports_are_written_by_several_tasks(spark, scratch_dir):
+def test_large_ingest_reports_are_written_by_several_tasks_and_failed_files_to_one_file(spark, scratch_dir):
     sizes = "advisoryPartitionSizeInBytes", "coalescePartitions.minPartitionSize"
     before = {f"spark.sql.adaptive.{size}": spark.conf.get(f"spark.sql.adaptive.{size}") for size in sizes}
     for size in before:
@@ -65,8 +65,8 @@ def test_large_reports_are_written_by_several_tasks(spark, scratch_dir):
             spark.conf.set(size, value)
     assert sinks.read_file_errors(spark, f"{scratch_dir}/errors").count() == 40_000
     assert spark.read.json(f"{scratch_dir}/report").count() == totals["shards"] == 5_000
-    for name in ("errors", "report"):
-        assert len([f for f in os.listdir(f"{scratch_dir}/{name}") if f.startswith("part-")]) > 1
+    files = {name: len([f for f in os.listdir(f"{scratch_dir}/{name}") if f.startswith("part-")]) for name in ("errors", "report")}
+    assert files["errors"] == 1 < files["report"]
 
 
 def test_graph_by_label_round_trip(spark, scratch_dir):
@@ -176,6 +176,12 @@ def test_changed_shard_leaves_nothing_of_its_earlier_output(spark, scratch_dir):
     labels = {r.label for r in sinks.read_graph_by_label(spark, out.elements).collect()}
     assert labels == {"block", "tx", "txout", "address", "PREVIOUS", "MINED_IN", "PRODUCED", "LOCKED_AT"}
     assert sinks.read_bad_blocks(spark, out.bad_blocks).count() == 0
+    other = spark.createDataFrame([("output/b.gz",)], "shard string")
+    jobs.queue_build_graph(other, spark.createDataFrame([("output/b.gz", GENESIS)], schema), out)
+    jobs.queue_build_graph(shard, spark.createDataFrame([("output/b.gz", GENESIS)], schema), out)  # a.gz without lines
+    assert sinks.read_graph_by_label(spark, out.elements).filter("label = 'block'").count() == 1
+    report = spark.read.json(out.report).collect()
+    assert {(r.path, r.n_ok, r.n_failed) for r in report} == {("output/a.gz", 0, 0), ("output/b.gz", 1, 0)}
 
 
 def test_decoding_starts_no_job_and_has_no_shuffle(spark):

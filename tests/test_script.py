@@ -37,4 +37,5 @@ def test_disassembly():
     assert disassemble(bytes.fromhex("0014" + "22" * 20)) == "0 " + "22" * 20
     assert disassemble(bytes.fromhex("51ba")) == "1 OP_UNKNOWN(0xba)"
     assert disassemble(bytes.fromhex("05aabb")).endswith("[error]")
+    assert disassemble(bytes.fromhex("0105" "0110" "0100" "020005")) == "5 10 0 0005"
     assert disassemble(b"") == ""

@@ -3,7 +3,10 @@
 import gzip
 import os
 
+from pyspark.sql import functions as F
+
 from chainloom.operators import decode, graph
+from chainloom.plans import decoding, ledger
 from chainloom.plans.decoding import ingest_counts
 from chainloom.sources import sinks
 from chainloom.streaming import shard_stream
@@ -47,6 +50,19 @@ def test_stream_restart_equals_batch(spark, scratch_dir):
     assert got_report["output/x/part-00001.gz"] == (0, 1)
 
 
+def test_balances_when_spends_come_before_the_outputs(spark, scratch_dir, data_root):
+    lines = decoding.scan_hex_shards(spark, f"{data_root}/sf0.001")
+    newest_first = decode.summarize_lines(lines).select("path", "seq", "time_s")
+    rows = [r.value for r in lines.withColumn("seq", F.monotonically_increasing_id()).join(newest_first, ["path", "seq"]).orderBy(F.desc("time_s")).collect()]
+    source, state, ckpt = (f"{scratch_dir}/{name}" for name in ("src", "state", "ckpt"))
+    for k, part in enumerate([rows[: len(rows) // 2], rows[len(rows) // 2 :]]):
+        _shard(source, f"output/{k}.gz", part)
+        shard_stream.stream_address_balances(shard_stream.read_shard_stream(spark, source, 1), state, ckpt)
+    want = ledger.address_balances(spark, f"{data_root}/sf0.001")
+    got = shard_stream.read_address_balances(spark, state).select(want.columns).collect()
+    assert sorted(got) == sorted(want.collect()) and any(r.n_spent for r in got)
+
+
 def test_stream_summary_and_balances_count_repeats_once(spark, scratch_dir):
     from chainloom.operators import chain, flatten, ledger
 
