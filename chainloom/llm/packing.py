@@ -165,7 +165,7 @@ def pack(pieces: DataFrame, capacity: int = 1024, length_col: str = "length") ->
     partitions before, so a length that very many pieces share is no hot key.
     """
     columns = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
-    held = materialize(pieces.select(*columns).withColumn("_part", F.spark_partition_id()))
+    held = materialize(pieces.select(*columns).withColumns({"_part": F.spark_partition_id(), "_key": F.monotonically_increasing_id()}))
     length = F.col(length_col).cast("long").alias("_length")
     per_part = materialize(held.groupBy("_part", length).agg(F.count("*").alias("_n")))
     counts = dict(per_part.groupBy("_length").agg(F.sum("_n")).collect())
@@ -186,7 +186,8 @@ def pack(pieces: DataFrame, capacity: int = 1024, length_col: str = "length") ->
 
     earlier = Window.partitionBy("_length").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     starts = per_part.select("_part", "_length", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
-    in_part = Window.partitionBy("_part", "_length").orderBy(F.lit(0))
+    # By a stored key, so that rows are numbered alike if an executor is lost and its task run again.
+    in_part = Window.partitionBy("_part", "_length").orderBy("_key")
     ranked = (
         held.withColumn("_length", length)
         .withColumn("_row", F.row_number().over(in_part))

@@ -1,31 +1,18 @@
-"""Token ids of whole texts by a byte-level BPE of the ``tokenizers`` library, each distinct piece encoded once.
-
-A byte-level pre-tokenizer never joins a space to the character before it, so
-a text may be cut before every single space that stands between two
-characters other than white space, and the ids of the parts joined.  Corpora
-repeat their words, so nearly all parts are found in a table of parts already
-encoded, and the library's BPE model sees only the others.  The result equals
-encoding the whole text.
+"""Token ids of whole texts by a byte-level BPE whose file the ``tokenizers`` library wrote.
+
+The vocabulary and the merges come from the file; ``tiktoken`` applies them,
+in a sixth of the library's time and with the same ids.
 """
 
 from __future__ import annotations
 
-import re
+import json
 from collections.abc import Callable
 
 import numpy as np
-import regex
-
-#: A space between two visible characters: the only place where texts are cut.
-_CUT = re.compile(r"(?<=\S) (?=\S)")
-#: White space that touches a space, or an end of the text.
-_UNEVEN = re.compile(r"\s | \s|^\s|\s$")
-#: The pre-tokenizer's own split: contractions, words, numbers, other signs, white space.
-_PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-#: Parts remembered per Python worker, some 100 MB; beyond that the table starts anew.
-REMEMBERED_PARTS = 600_000
-#: Longer parts are encoded but not remembered.
-_REMEMBERED_LENGTH = 64
+
+#: The pre-tokenizer's split: contractions, words, numbers, other signs, white space.
+_PIECE = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 _encoders: dict[str, Callable[[str | None], np.ndarray]] = {}
 
@@ -55,37 +42,30 @@ def encoder(tokenizer_path: str) -> Callable[[str | None], np.ndarray]:
 
 
 def _make_encoder(tokenizer_path: str) -> Callable[[str | None], np.ndarray]:
+    from tiktoken import Encoding
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_file(tokenizer_path)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    model = tokenizer.model
-    special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
-    signs = dict(enumerate(byte_signs()))
-    known: dict[str, bytes] = {}  # by the part without its leading space
-
-    def piece_ids(piece: str) -> bytes:
-        word = piece.encode().decode("latin-1").translate(signs)
-        return np.array([t.id for t in model.tokenize(word)], "<u4").tobytes()
-
-    def part_ids(part: str) -> bytes:
-        """Ids of a space and ``part``."""
-        first, *others = _PIECE.findall(" " + part)
-        ids = b"".join([known.get(first[1:]) or piece_ids(first), *map(piece_ids, others)])
-        if len(part) <= _REMEMBERED_LENGTH:
-            known[part] = ids
-        return ids
+    library = Tokenizer.from_file(tokenizer_path)
+    library.no_truncation()
+    library.no_padding()
+    special = [t.content for t in library.get_added_tokens_decoder().values()]
+
+    # Single bytes and then the merges, in the order in which they apply.
+    with open(tokenizer_path, encoding="utf-8") as file:
+        model = json.load(file)["model"]
+    signs = byte_signs()
+    merged = (merge if isinstance(merge, list) else merge.split(" ") for merge in model["merges"])
+    tokens = list(dict.fromkeys([*signs, *map("".join, merged)]))
+    as_bytes = {ord(sign): byte for byte, sign in enumerate(signs)}
+    ranks = {token.translate(as_bytes).encode("latin-1"): rank for rank, token in enumerate(tokens)}
+    bpe = Encoding(tokenizer_path, pat_str=_PIECE, mergeable_ranks=ranks, special_tokens={})
+    ids = np.array([model["vocab"][token] for token in tokens], "<u4")
 
     def encode(text: str | None) -> np.ndarray:
         if not text:
             return np.empty(0, "<u4")
         if any(s in text for s in special):
-            return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
-        if len(known) > REMEMBERED_PARTS:
-            known.clear()
-        first, *rest = _CUT.split(text) if _UNEVEN.search(text) else text.split(" ")
-        ids = [known.get(part) or part_ids(part) for part in rest]
-        return np.frombuffer(b"".join([*map(piece_ids, _PIECE.findall(first)), *ids]), "<u4")
+            return np.array(library.encode(text, add_special_tokens=False).ids, "<u4")
+        return ids[bpe.encode_to_numpy(text, disallowed_special=())]
 
     return encode

@@ -3,7 +3,7 @@
 Documents are written in ascending id order as Parquet files.  A row holds a
 *shard*: whole documents of about ``SHARD_TOKENS`` ids together, compressed by
 Re-Pair.  Pairs of neighbouring ids that occur often become one new symbol,
-again and again, until hardly any pair is frequent.
+again and again, until no pair is frequent.
 
 ======== =========================================================
 part     number of the range of document ids, ascending
@@ -37,9 +37,8 @@ from chainloom.llm.subwords import encoder
 SHARD_TOKENS = 1 << 18
 #: A pair is frequent if it occurs at least so often in its shard: its rule takes the room of about three symbols.
 FREQUENT = 4
-
-#: A round that would take away no more than this share of the symbols ends the search.
-LEAST_SAVING = 0.002
+#: Pairs are counted exactly once a rough round takes away no more than this share of the symbols.
+ROUGH_SAVING = 0.01
 
 _FIELDS = [
     ("part", "int", pa.int32()),
@@ -57,30 +56,53 @@ _FIELDS = [
 # ------------------------------------------------------------------ grammar
 
 
+def _roughly_frequent(symbols: np.ndarray, frequent: int) -> np.ndarray:
+    """Places of pairs to replace, none next to another, by counts of hashed pairs."""
+    slot = ((symbols[:-1] * np.uint32(2654435761) + symbols[1:] * np.uint32(40503)) >> np.uint32(16)).astype(np.uint16)
+    often = np.bincount(slot, minlength=1 << 16)
+    # Slots by how often they occur; the place decides only between neighbours of one slot.
+    order = np.minimum(often, (1 << 15) - 1).astype(np.uint32) << 17 | np.arange(0, 1 << 17, 2, dtype=np.uint32)
+    weight = order[slot]
+    weight[1::2] += np.uint32(1)
+    first = (often >= frequent)[slot]
+    first[1:] &= weight[1:] > weight[:-1]
+    first[:-1] &= weight[:-1] > weight[1:]
+    return np.flatnonzero(first)
+
+
+def _frequent(symbols: np.ndarray, frequent: int) -> np.ndarray:
+    """As before, by exact counts: whatever else is left out, the most frequent pair is replaced wherever it occurs."""
+    places = np.arange(len(symbols) - 1)
+    alike = symbols[:-1] == symbols[1:]
+    run_start = np.maximum.accumulate(np.where(alike, 0, places + 1))
+    pairs = (symbols[:-1].astype(np.uint64) << np.uint64(32)) | symbols[1:]
+    usable = ~alike | ((places - run_start) % 2 == 0)  # every second place of a run of one symbol
+    _, pair, counts = np.unique(pairs[usable], return_inverse=True, return_counts=True)
+    rank = np.empty(len(counts), int)
+    rank[np.argsort(counts, kind="stable")] = np.arange(1, len(counts) + 1)
+    weight = np.zeros(len(symbols) + 1, int)
+    weight[1:-1][usable] = np.where(counts >= frequent, rank, 0)[pair]
+    own = weight[1:-1]
+    return np.flatnonzero((own > weight[:-2]) & (own > weight[2:]))
+
+
 def compress(ids: np.ndarray, n_plain: int, frequent: int = FREQUENT) -> tuple[np.ndarray, np.ndarray]:
     """Rules (two symbols a row) and the compressed symbols of ``ids``, which lie below ``n_plain``.
 
     A round replaces many pairs at once.  Where frequent pairs overlap, the
     more frequent one goes first; a run of one symbol is paired off from
-    every second place.
+    every second place.  Rounds count roughly while that takes many symbols
+    away, then exactly, until no pair is frequent.
     """
-    symbols, rules, n_rules = ids.astype(np.uint32), [], 0
+    symbols, rules, n_rules, exact = ids.astype(np.uint32), [], 0, False
     while len(symbols) > 1:
-        slot = ((symbols[:-1] * np.uint32(2654435761) + symbols[1:] * np.uint32(40503)) >> np.uint32(16)).astype(np.uint16)
-        often = np.bincount(slot, minlength=1 << 16)
-        # Slots by how often they occur; the place decides only between neighbours of one slot.
-        order = np.minimum(often, (1 << 15) - 1).astype(np.uint32) << 17 | np.arange(0, 1 << 17, 2, dtype=np.uint32)
-        weight = order[slot]
-        weight[1::2] += np.uint32(1)
-        first = (often >= frequent)[slot]
-        first[1:] &= weight[1:] > weight[:-1]
-        first[:-1] &= weight[:-1] > weight[1:]
-        at = np.flatnonzero(first)
+        at = (_frequent if exact else _roughly_frequent)(symbols, frequent)
         pairs = (symbols[at].astype(np.uint64) << np.uint64(32)) | symbols[at + 1]
         found, rule, counts = np.unique(pairs, return_inverse=True, return_counts=True)
         kept = counts >= frequent
-        if counts[kept].sum() <= LEAST_SAVING * len(symbols):
+        if exact and not kept.any():
             break
+        exact = exact or counts[kept].sum() <= ROUGH_SAVING * len(symbols)
         number = np.cumsum(kept) - 1 + n_plain + n_rules
         use = kept[rule]
         at = at[use]

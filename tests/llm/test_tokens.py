@@ -3,6 +3,7 @@
 import itertools
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -52,6 +53,21 @@ def test_grammar_round_trip_and_random_access(ids):
         assert len(symbols) < len(ids) / 10
 
 
+def test_no_frequent_pair_is_left():
+    rng = np.random.default_rng(5)
+    texts = [np.zeros(999, "<u4"), rng.integers(0, 3, 2_000), rng.zipf(1.3, 30_000) % 900, np.tile(rng.integers(0, 50, 40), 60), np.arange(3)]
+    for ids in texts:
+        rules, symbols = token_store.compress(ids, 1_000)
+        assert (token_store.expand(rules, symbols, 1_000) == ids).all()
+        taken, counts, previous = -1, Counter(), None
+        for k, pair in enumerate(zip(symbols.tolist(), symbols[1:].tolist())):
+            if pair != previous or k > taken + 1:  # pairs of a run that do not overlap
+                counts[pair] += 1
+                taken = k
+            previous = pair
+        assert max(counts.values(), default=0) < token_store.FREQUENT
+
+
 def test_token_files_round_trip(spark, byte_bpe, make_docs, sample_docs, scratch_dir):
     texts = ODD_TEXTS + [r.text for r in sample_docs.limit(200).collect()]
     docs = make_docs(texts).repartition(5)
