@@ -38,7 +38,7 @@ SHARD_TOKENS = 1 << 18
 #: A pair is frequent if it occurs at least so often in its shard: its rule takes the room of about three symbols.
 FREQUENT = 4
 #: Pairs are counted exactly once a rough round takes away no more than this share of the symbols.
-ROUGH_SAVING = 0.01
+ROUGH_SAVING = 0.001
 
 _FIELDS = [
     ("part", "int", pa.int32()),
@@ -75,9 +75,11 @@ def _frequent(symbols: np.ndarray, frequent: int) -> np.ndarray:
     places = np.arange(len(symbols) - 1)
     alike = symbols[:-1] == symbols[1:]
     run_start = np.maximum.accumulate(np.where(alike, 0, places + 1))
-    pairs = (symbols[:-1].astype(np.uint64) << np.uint64(32)) | symbols[1:]
-    usable = ~alike | ((places - run_start) % 2 == 0)  # every second place of a run of one symbol
-    _, pair, counts = np.unique(pairs[usable], return_inverse=True, return_counts=True)
+    slot = (symbols[:-1] * np.uint32(2654435761) + symbols[1:] * np.uint32(40503)) >> np.uint32(12)
+    usable = (np.bincount(slot, minlength=1 << 20) >= frequent)[slot]  # pairs in other slots cannot be frequent
+    usable &= ~alike | ((places - run_start) % 2 == 0)  # every second place of a run of one symbol
+    pairs = (symbols[:-1][usable].astype(np.uint64) << np.uint64(32)) | symbols[1:][usable]
+    _, pair, counts = np.unique(pairs, return_inverse=True, return_counts=True)
     rank = np.empty(len(counts), int)
     rank[np.argsort(counts, kind="stable")] = np.arange(1, len(counts) + 1)
     weight = np.zeros(len(symbols) + 1, int)
