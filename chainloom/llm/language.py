@@ -101,9 +101,9 @@ def fit_languages(
 
     # The sample has a stated bound, so its ids may go to every task.
     sample = usable.join(F.broadcast(chosen.distinct()), id_col, "left_semi")
-    found = sample.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).mapInArrow(
-        features, "lang string, row binary"
-    ).toArrow()
+    # Of rows with the same id only one is learned from, or the bound would not hold.
+    one = F.min(F.struct(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))).alias("one")
+    found = sample.groupBy(id_col).agg(one).select("one.*").mapInArrow(features, "lang string, row binary").toArrow()
     if not len(found):
         return LanguageModel(Separator([], np.empty((0, 0))), {})
     rows = np.frombuffer(b"".join(found.column("row").to_pylist()), np.float32).reshape(len(found), -1)

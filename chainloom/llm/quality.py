@@ -150,7 +150,9 @@ def fit_quality(
     poor = dict(zip((said for said, _ in counted), likely_poor(patterns, counts)))
     # The sample has a stated bound, so its ids may go to every task.
     chosen = F.broadcast(balanced_sample(voted, "votes", sample_per_pattern).select("id").distinct())
-    found = texts.join(chosen, "id", "left_semi").select("text").mapInArrow(rows_of, "votes string, row binary").toArrow()
+    # Of rows with the same id only one is learned from, or the bound would not hold.
+    sample = texts.join(chosen, "id", "left_semi").groupBy("id").agg(F.min("text").alias("text")).select("text")
+    found = sample.mapInArrow(rows_of, "votes string, row binary").toArrow()
     rows = np.frombuffer(b"".join(found.column("row").to_pylist()), np.float32).reshape(len(found), -1)
     good = np.array([1 - poor[v] for v in found.column("votes").to_pylist()])
     order = np.lexsort((*rows.T[:2], good))  # the same whatever order the rows came in
