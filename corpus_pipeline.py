@@ -7,13 +7,25 @@ rest is packed into sequences.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainloom.llm import jobs, language, quality, simhash
 from chainloom.session import new_work_path
 
 
+def _passing(docs: DataFrame, judge: Callable[[DataFrame, str], DataFrame], condition: Column) -> DataFrame:
+    """The documents whose judgement meets the condition.
+
+    Columns go by numbers meanwhile, so none is mistaken for a judgement.
+    """
+    numbered = docs.toDF(*(f"c{k}" for k in range(len(docs.columns))))
+    judged = judge(numbered, f"c{docs.columns.index('text')}")
+    return judged.filter(condition).select(*numbered.columns).toDF(*docs.columns)
+
+
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a language: null texts and those without letters.
 
@@ -23,13 +35,15 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     model = language.fit_languages(docs)
     if not model.languages:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
-    judged = language.predict_languages(docs, model)
-    return judged.filter(F.col("lang_pred") != language.UNDETERMINED).select(*docs.columns)
+    return _passing(
+        docs, lambda rows, text: language.predict_languages(rows, model, text), F.col("lang_pred") != language.UNDETERMINED
+    )
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
-    return quality.score_quality(docs, quality.fit_quality(docs)).filter("kept").select(*docs.columns)
+    model = quality.fit_quality(docs)
+    return _passing(docs, lambda rows, text: quality.score_quality(rows, model, text), F.col("kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
