@@ -50,7 +50,8 @@ def test_transaction_round_trip(version, ins, outs, lock, segwit):
     full, stripped = _serialize(version, ins, outs, lock, segwit)
     tx, end = decode_transaction(full, 0)
     assert end == len(full)
-    txid, v, has_witness, lock_time, total, d_ins, d_outs = tx
+    txid, v, has_witness, lock_time, total, d_ins, d_outs, size = tx
+    assert size == len(full)
     assert txid == hashlib.sha256(hashlib.sha256(stripped).digest()).digest()[::-1].hex()
     assert (v, lock_time, total) == (version, lock, sum(o[0] for o in outs))
     assert has_witness == (segwit and any(stack for *_, stack in ins))
