@@ -18,6 +18,8 @@ from chainloom.session import materialize, new_work_path
 
 #: Frontiers up to this many nodes are sent to every task; larger ones are joined by a shuffle.
 BROADCAST_NODES = 1_000_000
+#: Edges in a bucket, about.
+BUCKET_EDGES = 10_000_000
 
 
 def _bucket(node: Column, buckets: int) -> Column:
@@ -25,29 +27,34 @@ def _bucket(node: Column, buckets: int) -> Column:
 
 
 def _saved(nodes: DataFrame) -> tuple[DataFrame, int]:
-    """Write a round's nodes out, count them in the same job, and mark them for broadcast if they are few."""
+    """Write rows out and count them in the same job."""
     count = Observation()
     saved = materialize(nodes.observe(count, F.count("*").alias("n")))
-    n = count.get["n"]
-    return (F.broadcast(saved) if n <= BROADCAST_NODES else saved), n
+    return saved, count.get["n"]
+
+
+def _sent(nodes: DataFrame, n: int) -> DataFrame:
+    """Nodes marked for broadcast if they are few."""
+    return F.broadcast(nodes) if n <= BROADCAST_NODES else nodes
 
 
 def fewest_steps(edges: DataFrame, seeds: DataFrame, buckets: int | None = None) -> DataFrame:
     """Every node that paths from a seed reach, with the ``hops`` of the shortest.
 
     ``edges`` has columns ``src`` and ``dst``, ``seeds`` a column ``node``, all
-    strings; seeds have 0 hops.  ``buckets`` defaults to the session's number
-    of shuffle partitions.
+    strings; seeds have 0 hops.  The number of ``buckets`` follows that of the
+    edges by default.
     """
     spark = edges.sparkSession
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    edges, n = _saved(edges.select("src", "dst").distinct())
+    buckets = buckets or 1 + n // BUCKET_EDGES
     root = new_work_path(spark, "search")
 
     def bucketed(nodes: DataFrame, name: str) -> DataFrame:
         """Distinct rows, each bucket in one task."""
         return nodes.withColumn("bucket", _bucket(F.col(name), buckets)).repartition("bucket").distinct()
 
-    bucketed(edges.select("src", "dst"), "src").write.partitionBy("bucket").parquet(f"{root}/edges")
+    bucketed(edges, "src").write.partitionBy("bucket").parquet(f"{root}/edges")
     flows = spark.read.schema("src string, dst string, bucket int").parquet(f"{root}/edges")
     frontier, n = _saved(bucketed(seeds.select("node"), "node"))
     hops = 0
@@ -55,10 +62,11 @@ def fewest_steps(edges: DataFrame, seeds: DataFrame, buckets: int | None = None)
         frontier.withColumn("hops", F.lit(hops)).write.mode("append").partitionBy("bucket").parquet(f"{root}/reached")
         reached = spark.read.schema("node string, hops int, bucket int").parquet(f"{root}/reached")
         # The filters keep everything; with them Spark reads only the buckets that the broadcast side names.
-        newest = frontier.filter("bucket >= 0").withColumnRenamed("node", "src")
+        newest = _sent(frontier.filter("bucket >= 0").withColumnRenamed("node", "src"), n)
         following, n = _saved(bucketed(flows.join(newest, ["bucket", "src"]).select(F.col("dst").alias("node")), "node"))
         if n:
-            known = reached.join(following.filter("bucket >= 0"), ["bucket", "node"], "left_semi").select("bucket", "node")
+            looked_up = _sent(following.filter("bucket >= 0"), n)
+            known = reached.join(looked_up, ["bucket", "node"], "left_semi").select("bucket", "node")
             frontier, n = _saved(following.join(known, ["bucket", "node"], "left_anti"))
         hops += 1
     return reached.select("node", "hops")
@@ -74,7 +82,7 @@ def trace_funds(txs: DataFrame, spends: DataFrame, unspent: DataFrame, seeds: Da
     """
     known = txs.groupBy("txid").agg(F.max(F.size("outputs")).alias("n_outputs"))
     steps = spends.join(known.withColumnRenamed("txid", "prev_txid"), "prev_txid").filter("prev_index < n_outputs")
-    edges = steps.select(F.col("prev_txid").alias("src"), F.col("txid").alias("dst")).distinct()
+    edges = steps.select(F.col("prev_txid").alias("src"), F.col("txid").alias("dst"))
     starts = seeds.join(known, "txid", "left_semi").select(F.col("txid").alias("node"))
     left = unspent.groupBy("txid").agg(satoshis("value").alias("unspent"), F.lit(True).alias("held"))
     reached = fewest_steps(edges, starts).withColumnRenamed("node", "txid")
