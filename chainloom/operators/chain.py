@@ -9,10 +9,11 @@ shared folder to keep the lineage short and the job restartable.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from chainloom.functions import columns as C
+from chainloom.operators import flatten
 from chainloom.session import materialize
 
 
@@ -144,6 +145,45 @@ def coinbase_rewards(blocks: DataFrame) -> DataFrame:
     )
 
 
+def block_miners(blocks: DataFrame) -> DataFrame:
+    """Per distinct block: parent, time, and the miner that its coinbase names.
+
+    That is the first text of two or more printable characters between two
+    slashes in the coinbase's input script, or else the address that the
+    coinbase pays first, if any.
+    """
+    first = F.get("txs", 0)
+    coinbase = F.when(C.is_coinbase(first["inputs"]), first)
+    paid = F.filter(coinbase["outputs"], lambda o: C.script_type(o["script"]).isin("p2pk", "p2pkh"))
+    per_block = blocks.groupBy("block_hash").agg(
+        F.first("prev_hash").alias("prev_hash"),
+        F.min("time_s").alias("time_s"),
+        F.max_by(
+            F.struct(F.get(coinbase["inputs"], 0)["script"].alias("mark"), F.get(paid, 0)["script"].alias("script")),
+            coinbase["txid"],
+        ).alias("c"),
+    )
+    # The script's bytes as characters of the same numbers.
+    text = F.decode("c.mark", "ISO-8859-1")
+    signed = F.nullif(F.regexp_extract(text, "/([ -.0-~]{2,})/", 1), F.lit(""))
+    named = per_block.select("block_hash", "prev_hash", "time_s", signed.alias("signed"), "c.script")
+    return flatten.with_addresses(named).select(
+        "block_hash", "prev_hash", "time_s", F.coalesce("signed", "address").alias("miner")
+    )
+
+
+def miner_share_monthly(miners: DataFrame, main: DataFrame) -> DataFrame:
+    """Per UTC month and miner, unknown ones together: main-chain blocks and their share of the month's."""
+    month = F.trunc(C.utc_date(F.col("time_s")), "month").alias("month")
+    counts = (
+        miners.join(main.filter("on_main").select("block_hash"), "block_hash")
+        .groupBy(month, "miner")
+        .agg(F.count("*").alias("n_blocks"))
+    )
+    # One row per month and miner is left here, whatever the number of blocks.
+    return counts.withColumn("share", F.col("n_blocks") / F.sum("n_blocks").over(Window.partitionBy("month")))
+
+
 # --------------------------------------------------------------------------
 # Heights and the main chain
 # --------------------------------------------------------------------------

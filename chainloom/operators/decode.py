@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainloom import schemas
-from chainloom.functions.codec import INT64_MAX, INT64_MIN, DecodeError, decode_block, hex_to_bytes
+from chainloom.functions.codec import INT64_MAX, INT64_MIN, DecodeError, decode_block, hex_to_bytes, split_frames
 
 # Flush an Arrow batch once this many payload bytes were decoded into it.
 BATCH_BYTES = 16 * 1024 * 1024
@@ -167,6 +167,32 @@ def _decoder(from_hex: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
     return run
 
 
+#: ``seq`` of the row that stands for a file which failed as a whole.
+FAILED_FILE = -1
+
+
+def _decode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    builder = _Builder()
+    for batch in batches:
+        for path, content in zip(batch.column("path").to_pylist(), batch.column("content")):
+            data = content.as_py() or b""
+            frames, error = split_frames(data)
+            if error is not None:
+                builder.add(path, FAILED_FILE, None, (), error, None, 0)
+            for k, (_, start, length) in enumerate(frames):
+                if not length:
+                    continue
+                try:
+                    builder.add(path, k, *decode_block(data[start : start + length]), None, None, length)
+                except DecodeError as exc:
+                    builder.add(path, k, None, (), str(exc) or "undecodable", None, 0)
+                if builder.size >= BATCH_BYTES:
+                    yield builder.build()
+                    builder = _Builder()
+    if len(builder):
+        yield builder.build()
+
+
 _SUMMARY_ARROW = pa.schema(
     [
         ("path", pa.string()),
@@ -292,6 +318,16 @@ def decode_frames(frames: DataFrame, partitions: int | None = None) -> DataFrame
     )
 
 
+def decode_files(files: DataFrame) -> DataFrame:
+    """Frame and decode block files in one pass over their bytes.
+
+    Gives the rows of :func:`decode_frames` and, for each file that failed as
+    a whole, one with the reason in ``error`` and ``FAILED_FILE`` as ``seq``.
+    """
+    decoded = files.select("path", "content").mapInArrow(_decode_files, schemas.DECODED)
+    return decoded.withColumn("time", F.timestamp_seconds("time_s"))
+
+
 def summarize_lines(lines: DataFrame, partitions: int | None = None, occurrence_ids: bool = True) -> DataFrame:
     """Decode hex shard lines into the block-level ``SUMMARY`` table.
 

@@ -20,7 +20,7 @@ from chainloom.operators.components import connected_components
 from chainloom.session import materialize
 
 
-def outpoints(outputs: DataFrame) -> DataFrame:
+def outpoints(outputs: DataFrame, paid_only: bool = False) -> DataFrame:
     """Distinct outpoints with value, script type, key, address and the time of
     the earliest block holding them.
 
@@ -28,8 +28,11 @@ def outpoints(outputs: DataFrame) -> DataFrame:
     and addresses are derived before the grouping (a Python step would drop
     the partitioning after it), so joins with spends reuse this table's
     shuffle instead of redoing it.  Copies of an output agree on every
-    field, so any copy's value, type, key and address stand for all.
+    field, so any copy's value, type, key and address stand for all.  With
+    ``paid_only``, outputs without an address are left out before the shuffle.
     """
+    if paid_only:
+        outputs = flatten.classify_output_scripts(outputs).filter(flatten.has_address())
     addressed = flatten.with_addresses(outputs)
     return addressed.groupBy("txid", F.col("output_index").cast("long").alias("output_index")).agg(
         F.first("value").alias("value"),
@@ -187,10 +190,10 @@ def script_type_monthly(outpoints_df: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_addresses(outpoints_df: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """HyperLogLog++ estimate; registers merge per task, so nothing grows with
-    the data.  ``rsd`` 0.005 keeps three standard errors under 2%."""
-    return outpoints_df.filter(flatten.has_address()).agg(
+def approx_distinct_addresses(addressed: DataFrame, rsd: float = 0.005) -> DataFrame:
+    """HyperLogLog++ estimate over outputs, repeated or not; registers merge per
+    task, so nothing grows with the data.  ``rsd`` 0.005 keeps three standard errors under 2%."""
+    return addressed.filter(flatten.has_address()).agg(
         F.approx_count_distinct("address", rsd).cast("double").alias("n_addresses")
     )
 

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from chainloom.operators import chain
+from chainloom.operators import chain, flatten, validation
 from chainloom.plans import inputs
 from chainloom.session import materialize
 
@@ -63,3 +64,20 @@ def coinbase_rewards(spark: SparkSession, folder: str) -> DataFrame:
 def segwit_adoption_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """Per month: transactions, those with witness data, and their share."""
     return chain.segwit_adoption_monthly(_distinct(spark, folder))
+
+
+def miner_share_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month and miner: main-chain blocks, and their share of the month's."""
+    blocks = materialize(chain.block_miners(inputs.blocks(spark, folder)))
+    return chain.miner_share_monthly(blocks, chain.main_chain(blocks.select("block_hash", "prev_hash")))
+
+
+def validate_chain(spark: SparkSession, folder: str) -> DataFrame:
+    """Main-chain blocks that break a rule together with earlier ones: the rule and the number of cases."""
+    decoded = inputs.blocks(spark, folder, materialize=True)
+    places = chain.main_chain(chain.distinct_blocks(decoded)).filter("on_main").drop("on_main")
+    # One line for each block; a copy that was altered doesn't count.
+    used = decoded.filter("computed_root = merkle_root").groupBy("block_hash").agg(F.min("seq").alias("seq"))
+    placed = materialize(used.join(places, "block_hash").select("seq", "root_hash", "height"))
+    blocks = decoded.select("seq", "block_hash", "time_s").join(placed, "seq")
+    return validation.broken_rules(blocks, flatten.explode_transactions(decoded).join(placed, "seq"))

@@ -84,12 +84,19 @@ def _write_counts(counts: DataFrame, path: str, write: Callable[[DataFrame, str]
     return totals.get
 
 
+def _decode_and_report(files: DataFrame, errors: str) -> DataFrame:
+    """Decoded payloads of block files, which are read once, after reporting the files that failed as a whole."""
+    decoded = materialize(decode.decode_files(files))
+    failed = F.col("seq") == decode.FAILED_FILE
+    sinks.write_file_errors(decoded.filter(failed), errors)
+    return decoded.filter(~failed)
+
+
 def blocks_to_graph(files: DataFrame, out: GraphOutput, errors: str,
                     graph_name: str = graph.GRAPH_NAME, include_previous: bool = True) -> dict:
     """Block files straight to graph elements; a bad payload is logged with
     its file and frame index and only that block is skipped."""
-    sinks.write_file_errors(framing.failed_files(framing.route_file_results(files)), errors)
-    decoded = materialize(decode.decode_frames(framing.split_block_frames(files)))
+    decoded = _decode_and_report(files, errors)
     bad = decoded.filter(F.col("error").isNotNull()).select(
         "path", F.col("seq").cast("int").alias("frame_index"), "error"
     )
@@ -108,9 +115,7 @@ def compact_nodes(blocks: DataFrame) -> DataFrame:
 def blocks_to_compact_nodes(files: DataFrame, output: str, errors: str, n: int = 50) -> None:
     """Block files to compact nodes in at most ``n`` text files; failed
     files reported apart; bad and empty payloads skipped."""
-    sinks.write_file_errors(framing.failed_files(framing.route_file_results(files)), errors)
-    good = decode.good_blocks(decode.decode_frames(framing.split_block_frames(files)))
-    sinks.write_compact_nodes(compact_nodes(good), output, n)
+    sinks.write_compact_nodes(compact_nodes(decode.good_blocks(_decode_and_report(files, errors))), output, n)
 
 
 def queue_build_graph(messages: DataFrame, lines: DataFrame, out: GraphOutput,

@@ -5,16 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainloom.operators import flatten, history, ledger, tracing
+from chainloom.operators import flatten, history, ledger, tracing, wallets
 from chainloom.plans import inputs
+from chainloom.session import materialize, new_work_path
 
 
 def _txs(spark: SparkSession, folder: str) -> DataFrame:
     return inputs.transactions(spark, folder, materialize=True)
 
 
-def _outpoints(txs: DataFrame) -> DataFrame:
-    return ledger.outpoints(flatten.explode_outputs(txs))
+def _outpoints(txs: DataFrame, paid_only: bool = False) -> DataFrame:
+    return ledger.outpoints(flatten.explode_outputs(txs), paid_only)
 
 
 def _spends(txs: DataFrame) -> DataFrame:
@@ -23,7 +24,7 @@ def _spends(txs: DataFrame) -> DataFrame:
 
 def distinct_addresses(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct paid address, a key when known, and its outpoint count."""
-    return ledger.distinct_addresses(_outpoints(inputs.transactions(spark, folder)))
+    return ledger.distinct_addresses(_outpoints(inputs.transactions(spark, folder), paid_only=True))
 
 
 def input_funding(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,7 +48,7 @@ def unspent_outputs(spark: SparkSession, folder: str) -> DataFrame:
 def address_balances(spark: SparkSession, folder: str) -> DataFrame:
     """Per address: received, spent and remaining satoshis."""
     txs = _txs(spark, folder)
-    return ledger.address_balances(_outpoints(txs), _spends(txs))
+    return ledger.address_balances(_outpoints(txs, paid_only=True), _spends(txs))
 
 
 def top_addresses_by_received(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,7 +86,8 @@ def script_type_monthly(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_distinct_addresses(spark: SparkSession, folder: str) -> DataFrame:
     """HyperLogLog estimate of the number of distinct paid addresses."""
-    return ledger.approx_distinct_addresses(_outpoints(inputs.transactions(spark, folder)))
+    outputs = flatten.classify_output_scripts(flatten.explode_outputs(inputs.transactions(spark, folder)))
+    return ledger.approx_distinct_addresses(flatten.with_addresses(outputs.filter(flatten.has_address())))
 
 
 def approx_output_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,14 +97,14 @@ def approx_output_value_quantiles(spark: SparkSession, folder: str) -> DataFrame
 
 def heavy_hitter_addresses(spark: SparkSession, folder: str) -> DataFrame:
     """Addresses paid by at least one percent of address-bearing outpoints."""
-    return ledger.heavy_hitter_addresses(_outpoints(inputs.transactions(spark, folder)))
+    return ledger.heavy_hitter_addresses(_outpoints(inputs.transactions(spark, folder), paid_only=True))
 
 
 def address_payment_links(spark: SparkSession, folder: str) -> DataFrame:
     """Signer addresses paying output addresses: transactions and satoshis per pair."""
     txs = _txs(spark, folder)
     signed = flatten.with_signers(flatten.explode_inputs(txs))
-    return ledger.address_payment_links(signed, _outpoints(txs))
+    return ledger.address_payment_links(signed, _outpoints(txs, paid_only=True))
 
 
 def unspent_age_monthly(spark: SparkSession, folder: str) -> DataFrame:
@@ -136,3 +138,16 @@ def trace_funds(spark: SparkSession, folder: str, seeds: DataFrame | None = None
     if seeds is None:
         seeds = ledger.double_spends(spends).select(F.explode("spenders").alias("txid"))
     return tracing.trace_funds(txs, spends, ledger.unspent_outputs(_outpoints(txs), spends), seeds)
+
+
+def build_wallet_graph(spark: SparkSession, folder: str) -> DataFrame:
+    """Write a table of wallets (addresses that sign together) and one of payments between them; return the payments."""
+    txs = _txs(spark, folder)
+    signed = flatten.with_signers(flatten.explode_inputs(txs)).select("txid", "signed_by_address")
+    signed = materialize(signed.filter(F.col("signed_by_address").isNotNull()))
+    paid = materialize(_outpoints(txs, paid_only=True))
+    members = materialize(wallets.members(ledger.address_clusters(signed), ledger.address_balances(paid, _spends(txs))))
+    root = new_work_path(spark, "wallet_graph")
+    wallets.wallets(members).write.parquet(f"{root}/wallets")
+    wallets.payments(signed, paid, members).write.parquet(f"{root}/payments")
+    return spark.read.parquet(f"{root}/payments")

@@ -338,3 +338,76 @@ def test_lock_times_and_signers(spark, model, folder):
     for r in decoding.derive_input_signers(spark, folder).collect():
         got[(r.txid, r.input_index, r.signed_by, r.signed_by_address)] += 1
     assert got == signers
+
+
+def _main_blocks(model):
+    """Main-chain blocks as (root, height, hash), each chain in order."""
+    from test_chain import _brute
+
+    heights, roots, on_main = _brute([(b, h["prev_hash"]) for b, (h, _) in model.blocks.items()])
+    return sorted((roots[b], heights[b], b) for b in on_main)
+
+
+def test_miner_shares(spark, model, folder):
+    want, totals = defaultdict(int), defaultdict(int)
+    for _, _, b in _main_blocks(model):
+        header, txs = model.blocks[b]
+        miner = None
+        if txs and _is_coinbase(txs[0]):
+            parts = re.search(rb"/([\x20-\x2e\x30-\x7e]{2,})/", txs[0][5][0][2])
+            paid = [a for _, script in txs[0][6] if (a := _address(script)[1])]
+            miner = parts[1].decode() if parts else paid[0] if paid else None
+        month = _day(header["time"]).replace(day=1)
+        want[month, miner] += 1
+        totals[month] += 1
+    got = {(r.month, r.miner): (r.n_blocks, r.share) for r in chain.miner_share_monthly(spark, folder).collect()}
+    assert got == {k: (n, n / totals[k[0]]) for k, n in want.items()}
+
+
+def test_broken_rules(spark, model, folder):
+    want = defaultdict(int)
+    chains = defaultdict(list)
+    for root, height, b in _main_blocks(model):
+        chains[root].append((height, b))
+    for blocks in chains.values():
+        created, named, times = {}, set(), []
+        for height, b in blocks:
+            header, txs = model.blocks[b]
+            before = sorted(times[-11:])
+            if before and header["time"] <= before[len(before) // 2]:
+                want[b, height, "time"] = 1
+            times.append(header["time"])
+            for tx in txs:
+                coinbase, known, spent = _is_coinbase(tx), True, {}
+                for prev, index, *_ in () if coinbase else tx[5]:
+                    made = created.get((prev, index))
+                    want[b, height, "missing"] += made is None
+                    want[b, height, "spent"] += (prev, index) in named
+                    want[b, height, "immature"] += made is not None and made[1] and height - made[2] < 100
+                    named.add((prev, index))
+                    known &= made is not None
+                    spent[prev, index] = made[0] if made else 0
+                want[b, height, "overspent"] += not coinbase and known and tx[4] > sum(spent.values())
+                for n, (value, _) in enumerate(tx[6]):
+                    created.setdefault((tx[0], n), (value, coinbase, height))
+    got = {(r.block_hash, r.height, r.rule): r.n for r in chain.validate_chain(spark, folder).collect()}
+    assert got == {k: n for k, n in want.items() if n}
+
+
+def test_wallet_graph(spark, model, folder):
+    wallet = {r.address: r.cluster for r in ledger.address_clusters(spark, folder).collect()}
+    pairs = defaultdict(dict)
+    for (txid, _), (value, address, _, _, time) in model.outpoints.items():
+        if address and model.signers.get(txid):
+            payer, payee = wallet[min(model.signers[txid])], wallet.get(address, address)
+            if payer != payee:
+                pairs[payer, payee].setdefault(txid, [0, time])[0] += value
+    want = {k: (len(t), sum(v for v, _ in t.values()), min(s for _, s in t.values()), max(s for _, s in t.values()))
+            for k, t in pairs.items()}
+
+    def seconds(time):
+        return int(time.replace(tzinfo=datetime.timezone.utc).timestamp())
+
+    got = {(r.payer, r.payee): (r.n_tx, r.value, seconds(r.first_time), seconds(r.last_time))
+           for r in ledger.build_wallet_graph(spark, folder).collect()}
+    assert got == want
