@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import re
+import struct
 import unicodedata
 from collections.abc import Iterable, Iterator
 
@@ -20,6 +21,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from chainloom.llm.subwords import byte_signs
 
@@ -28,10 +30,12 @@ _PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 #: Characters that Python, but not the tokenizer, takes for white space.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 _SPACE = regex.compile(r"[^\S\x1c-\x1f]+")
-#: Runs of characters, and pairs of tokens, remembered per Python worker, some 100 MB; beyond that a table starts anew.
-REMEMBERED = 300_000
-#: Characters of text whose words share one trie, which takes some 40 MB.
-_TRIE_TEXT = 1_000_000
+#: Characters whose class, case or composition may differ between Unicode versions; the tokenizer's own rules split them.
+_RARE = re.compile("[^\x00-\u024f\u0391-\u03c9\u0410-\u044f\u2010-\u2027\u20ac]")
+#: Runs of characters, words, and pairs of tokens remembered per Python worker, some 100 MB each; beyond that a table starts anew.
+REMEMBERED = 500_000
+#: Characters of text whose words share one trie, which takes some 200 MB.
+_TRIE_TEXT = 8_000_000
 _NEVER = 1 << 62
 
 _codecs: dict[str, TrieCodec] = {}
@@ -55,16 +59,19 @@ class TrieCodec:
             a, b = self.vocab[left], self.vocab[right]
             self._merges[a, b] = rank
             self._halves.setdefault(self.vocab[left + right], (a, b))
-        # Lengths that a last token may have, longest first, by the last three characters.
+        # Lengths that a last token may have, longest first, by the last four characters.
         ends: dict[str, set[int]] = {}
         for token in self.vocab:
             length = len(token.removesuffix(WORD_END))
-            if length > 2:
-                ends.setdefault(token[length - 3 :], {1, 2}).add(length)
+            if length > 3:
+                ends.setdefault(token[length - 4 :], {1, 2, 3}).add(length)
         self._lengths = {end: tuple(sorted(n, reverse=True)) for end, n in ends.items()}
         self._edges: dict[tuple[int, int], list[tuple[int, int]]] = {}
         self._apart: dict[int, bool] = {}  # by both tokens in one number
-        self._known: dict[str, bytes] = {}
+        self._known: dict[str | int, bytes] = {}
+        self._words: dict[str, bytes] = {}
+        library = Tokenizer.from_file(tokenizer_path)
+        self._normalizer, self._splitter = library.normalizer, library.pre_tokenizer
 
     # -------------------------------------------------------------- tokens side by side
 
@@ -135,12 +142,12 @@ class TrieCodec:
                     ids.append(token)
                 out[node] = ids[::-1]
             else:
-                stack.extend((depth + 1, text, s, n) for s, n in node.items())
+                stack += [(depth + 1, text, s, n) for s, n in node.items()]
         return out
 
     def _last_token(self, text: str, depth: int, last: list[tuple[int, int]]) -> tuple[int, int]:
         """The last token of ``text``, ``depth`` characters long, given those of its beginnings."""
-        for length in self._lengths.get(text[depth - 3 :], (2, 1)) if depth > 2 else range(depth, 0, -1):
+        for length in self._lengths.get(text[depth - 4 :], (3, 2, 1)) if depth > 3 else range(depth, 0, -1):
             begin = depth - length
             if begin < 0 or (token := self.vocab.get(text[begin:])) is None:
                 continue
@@ -160,22 +167,32 @@ class TrieCodec:
             if part in self.added:
                 out.append(self.added[part])
                 continue
+            if _RARE.search(part):
+                out += filter(None, self._normalizer.normalize_str(part).split(" "))
+                continue
             part = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
             out += filter(None, _SPACE.split(part)) if _SEPARATORS.search(part) else part.split()
         return out
 
+    def _pieces(self, run: str) -> list[str]:
+        """The words, digits and signs of a run, in byte-level characters."""
+        if _RARE.search(run):
+            return [piece for piece, _ in self._splitter.pre_tokenize_str(run)]
+        return [p if p.isascii() and p.isprintable() else p.encode().decode("latin-1").translate(self._signs) for p in _PIECE.findall(run)]
+
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Token ids of texts; null texts and those without visible characters have none."""
-        known = self._known
-        if len(known) > REMEMBERED:
-            known.clear()
+        known, words = self._known, self._words
+        for table in (known, words):
+            if len(table) > REMEMBERED:
+                table.clear()
         runs = [self._runs(t or "") for t in texts]
         new = {r for text in runs for r in text if r not in known}
-        pieces = {r: [p.encode().decode("latin-1").translate(self._signs) for p in _PIECE.findall(r)]
-                  for r in new if isinstance(r, str)}
-        words = self.encode_words({p for own in pieces.values() for p in own})
-        known.update((r, np.array([i for p in own for i in words[p]], "<u4").tobytes()) for r, own in pieces.items())
-        known.update((r, np.array([r], "<u4").tobytes()) for r in new if isinstance(r, int))
+        pieces = {r: self._pieces(r) for r in new if isinstance(r, str)}
+        unseen = {p for own in pieces.values() for p in own if p not in words}
+        words.update((w, struct.pack(f"<{len(ids)}I", *ids)) for w, ids in self.encode_words(unseen).items())
+        known.update((r, b"".join([words[p] for p in own])) for r, own in pieces.items())
+        known.update((r, struct.pack("<I", r)) for r in new if isinstance(r, int))
         return [np.frombuffer(b"".join(map(known.__getitem__, text)), "<u4") for text in runs]
 
     def decode(self, ids: list[int]) -> str:

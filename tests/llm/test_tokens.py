@@ -38,6 +38,15 @@ def test_trie_encoding_equals_library(word_bpe, make_docs, sample_docs):
         assert found[k].decoded == library.decode(ids, skip_special_tokens=False)
 
 
+def test_trie_encoding_of_rare_characters(word_bpe):
+    """Letters, cases and marks that Unicode versions class differently, beside every 97th character."""
+    points = [0x0C5C, 0x1C89, 0x7F, 0x85, 0x0130, 0x03C2, 0x212A, *range(0, 0xD800, 97), *range(0xE000, 0x110000, 97)]
+    texts = [f"a{chr(p)}b {chr(p)} {chr(p)}1 e\u0301{chr(p)}" for p in points]
+    library, own = Tokenizer.from_file(word_bpe), trie_bpe.codec(word_bpe)
+    expected = [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
+    assert [ids.tolist() for ids in own.encode(texts)] == expected
+
+
 @pytest.mark.parametrize("ids", [[], [1], [5] * 1001, [5] * 999 + [7, 8] * 50, list(range(300)) * 4])
 def test_grammar_round_trip_and_random_access(ids):
     ids = np.array(ids, np.uint32)
