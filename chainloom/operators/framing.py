@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainloom import schemas
-from chainloom.functions.codec import DecodeError, decode_block, split_frames
+from chainloom.functions.codec import MAGIC, DecodeError, decode_block, split_frames
 
 _FRAMES_ARROW = pa.schema(
     [
@@ -102,6 +102,19 @@ _REPORT_ARROW = pa.schema(
     ]
 )
 
+_FOUND_ARROW = pa.schema(
+    [
+        ("path", pa.string()),
+        ("offset", pa.int64()),
+        ("length", pa.int64()),
+        ("block_hash", pa.string()),
+        ("extracted", pa.bool_()),
+        ("payload", pa.binary()),
+    ]
+)
+
+FOUND_BLOCKS = "path string, offset bigint, length bigint, block_hash string, extracted boolean, payload binary"
+
 FILE_REPORT = (
     "path string, ok boolean, n_frames int, n_blocks int, n_empty int, n_bad int, ignored_bytes bigint"
 )
@@ -147,6 +160,55 @@ def block_file_report(files: DataFrame) -> DataFrame:
     return files.select("path", "content").mapInArrow(_report_of_batches, FILE_REPORT)
 
 
+def _blocks_of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for path, value in zip(batch.column("path").to_pylist(), batch.column("content")):
+            content = value.as_py() or b""
+            extracted = {offset for offset, _, _ in split_frames(content)[0]}
+            rows, size, at = [], 0, content.find(MAGIC)
+            while at >= 0:
+                start, length = at + 8, int.from_bytes(content[at + 4 : at + 8], "little")
+                if start + length <= len(content):
+                    payload = content[start : start + length]
+                    try:
+                        block_hash = decode_block(payload)[0]["block_hash"]
+                    except DecodeError:
+                        pass
+                    else:
+                        known = at in extracted
+                        rows.append((path, at, length, block_hash, known, None if known else payload))
+                        size += length
+                if size >= FRAME_BATCH_BYTES:
+                    yield _found_batch(rows)
+                    rows, size = [], 0
+                at = content.find(MAGIC, at + 1)
+            if rows:
+                yield _found_batch(rows)
+
+
+def _found_batch(rows: list[tuple]) -> pa.RecordBatch:
+    columns = [pa.array(column, field.type) for column, field in zip(zip(*rows), _FOUND_ARROW)]
+    return pa.RecordBatch.from_arrays(columns, schema=_FOUND_ARROW)
+
+
+def find_blocks(files: DataFrame) -> DataFrame:
+    """Every complete block of the files, whatever stands before it.
+
+    A block starts wherever a frame's magic and length precede bytes that
+    decode.  ``extracted`` tells whether :func:`split_block_frames` gives it;
+    if not, ``payload`` holds its bytes.
+    """
+    return files.select("path", "content").mapInArrow(_blocks_of_batches, FOUND_BLOCKS)
+
+
+def lost_blocks(found: DataFrame) -> DataFrame:
+    """Of the blocks found, those that no file gives when it is split, each once: the first copy."""
+    copy = F.when(~F.col("extracted"), F.struct("path", "offset"))
+    first = found.groupBy("block_hash").agg(F.max("extracted").alias("given"), F.min(copy).alias("copy"))
+    first = first.filter(~F.col("given")).select("block_hash", "copy.path", "copy.offset")
+    return found.filter(~F.col("extracted")).join(first, ["block_hash", "path", "offset"])
+
+
 def split_block_frames(files: DataFrame) -> DataFrame:
     """One row per payload of every file that frames cleanly.
 

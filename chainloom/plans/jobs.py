@@ -84,6 +84,20 @@ def _write_counts(counts: DataFrame, path: str, write: Callable[[DataFrame, str]
     return totals.get
 
 
+def salvage_blocks(files: DataFrame, output: str, report: str, n: int = 50) -> DataFrame:
+    """Every complete block of the files; those that extraction loses are written for conversion.
+
+    Each lost block becomes one hex line in at most ``n`` gzip shards.  The
+    report has, per file, how many different lost blocks it holds.
+    """
+    found = materialize(framing.find_blocks(files))
+    lost = materialize(framing.lost_blocks(found))
+    sinks.write_hex_shards(lost.select(F.lower(F.hex("payload")).alias("value")), output, n)
+    holders = found.join(lost.select("block_hash"), "block_hash", "left_semi").select("path", "block_hash").distinct()
+    sinks.write_report_lines(holders.groupBy("path").agg(F.count("*").alias("n_lost")), report)
+    return found.drop("payload")
+
+
 def _decode_and_report(files: DataFrame, errors: str) -> DataFrame:
     """Decoded payloads of block files, which are read once, after reporting the files that failed as a whole."""
     decoded = materialize(decode.decode_files(files))

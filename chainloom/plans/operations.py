@@ -160,3 +160,9 @@ def merge_graph(spark: SparkSession, folder: str) -> DataFrame:
     return vertices.unionByName(edges, allowMissingColumns=True).select(
         "label", "id", "src", "dst", "n_copies", "complete", "data"
     )
+
+
+def salvage_blocks(spark: SparkSession, folder: str) -> DataFrame:
+    """Complete blocks at any offset of the block files, and whether extraction gives them; lost ones are written."""
+    root = new_work_path(spark, "salvage")
+    return jobs.salvage_blocks(tables.block_files(spark, folder), f"{root}/shards", f"{root}/report")

@@ -411,3 +411,35 @@ def test_wallet_graph(spark, model, folder):
     got = {(r.payer, r.payee): (r.n_tx, r.value, seconds(r.first_time), seconds(r.last_time))
            for r in ledger.build_wallet_graph(spark, folder).collect()}
     assert got == want
+
+
+def test_salvaged_blocks(spark, folder, scratch_dir):
+    from chainloom.plans import jobs
+    from chainloom.sources import tables
+
+    want, payloads = {}, defaultdict(set)
+    for f in pq.read_table(os.path.join(folder, "block_files.parquet")).to_pylist():
+        content = f["content"]
+        given = {offset for offset, _, _ in split_frames(content)[0]}
+        for m in re.finditer(re.escape(bytes.fromhex("f9beb4d9")), content):
+            at, length = m.start(), int.from_bytes(content[m.end() : m.end() + 4], "little")
+            if at + 8 + length > len(content):
+                continue
+            try:
+                header, _ = decode_block(content[at + 8 : at + 8 + length])
+            except DecodeError:
+                continue
+            want[f["path"], at] = (length, header["block_hash"], at in given)
+            payloads[header["block_hash"]].add(content[at + 8 : at + 8 + length].hex())
+    found = jobs.salvage_blocks(tables.block_files(spark, folder), f"{scratch_dir}/shards", f"{scratch_dir}/report", n=2)
+    assert {(r.path, r.offset): (r.length, r.block_hash, r.extracted) for r in found.collect()} == want
+    lost = {b for _, b, _ in want.values()} - {b for _, b, given in want.values() if given}
+    lines = [r.value for r in spark.read.text(f"{scratch_dir}/shards").collect()]
+    assert lost and len(lines) == len(lost)
+    assert all(sum(line in payloads[b] for line in lines) == 1 for b in lost)
+    holders = defaultdict(set)
+    for (path, _), (_, b, _) in want.items():
+        if b in lost:
+            holders[path].add(b)
+    report = spark.read.json(f"{scratch_dir}/report").collect()
+    assert {r.path: r.n_lost for r in report} == {path: len(blocks) for path, blocks in holders.items()}
