@@ -15,6 +15,8 @@ classification and address derivation run once per output.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -366,6 +368,31 @@ def graph_elements(
     )
 
 
+def element_counts(blocks: DataFrame) -> DataFrame:
+    """Elements that :func:`graph_elements` gives for these blocks under each of the nine labels, without making them.
+
+    Each block's numbers follow from the lengths of its lists, so blocks are
+    read once and one row per task is shuffled.
+    """
+
+    def total(size: Callable[[Column], Column]) -> Column:
+        return F.sum(F.aggregate("txs", F.lit(0).cast("long"), lambda n, t: n + size(t)))
+
+    def addressed(tx: Column) -> Column:
+        return F.size(F.filter(tx["outputs"], lambda o: C.script_type(o["script"]).isin("p2pk", "p2pkh")))
+
+    sums = blocks.agg(
+        F.count("*").alias("block"),
+        F.sum(F.size("txs")).alias("tx"),
+        total(lambda t: F.when(C.is_coinbase(t["inputs"]), 0).otherwise(F.size(t["inputs"]))).alias("spent"),
+        total(lambda t: F.size(t["outputs"])).alias("txout"),
+        total(addressed).alias("address"),
+    )
+    source = {"PREVIOUS": "block", "MINED_IN": "tx", "SPENT": "spent", "PRODUCED": "txout", "LOCKED_AT": "address"}
+    rows = (F.struct(F.lit(k).alias("label"), F.coalesce(source.get(k, k), F.lit(0)).alias("n")) for k in LABELS)
+    return sums.select(F.inline(F.array(*rows)))
+
+
 def count_by_label(elements: DataFrame) -> DataFrame:
     """Element count under each of the nine labels, zeros included.
 

@@ -95,8 +95,7 @@ def elements_to_json(spark: SparkSession, folder: str) -> DataFrame:
 
 def group_elements_by_label(spark: SparkSession, folder: str) -> DataFrame:
     """Element count under each of the nine labels, zeros included."""
-    blocks = inputs.blocks(spark, folder, materialize=True)
-    return graph.count_by_label(graph.graph_elements(blocks, with_json=False).select("label"))
+    return graph.element_counts(inputs.blocks(spark, folder))
 
 
 def graph_invariants(spark: SparkSession, folder: str) -> DataFrame:

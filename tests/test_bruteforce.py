@@ -443,3 +443,11 @@ def test_salvaged_blocks(spark, folder, scratch_dir):
             holders[path].add(b)
     report = spark.read.json(f"{scratch_dir}/report").collect()
     assert {r.path: r.n_lost for r in report} == {path: len(blocks) for path, blocks in holders.items()}
+
+
+def test_element_counts(spark, folder):
+    from chainloom.plans import graph
+
+    want = {r.label: r["count"] for r in graph.graph_elements(spark, folder).groupBy("label").count().collect()}
+    got = {r.label: r.n for r in graph.group_elements_by_label(spark, folder).collect()}
+    assert got == want and len(got) == 9
