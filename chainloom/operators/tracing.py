@@ -18,8 +18,8 @@ from chainloom.session import materialize, new_work_path
 
 #: Frontiers up to this many nodes are sent to every task; larger ones are joined by a shuffle.
 BROADCAST_NODES = 1_000_000
-#: Edges in a bucket, about.
-BUCKET_EDGES = 10_000_000
+#: Edges in a bucket, about.  One task sorts a bucket, at some 200 bytes an edge.
+BUCKET_EDGES = 1_000_000
 
 
 def _bucket(node: Column, buckets: int) -> Column:
@@ -51,19 +51,20 @@ def fewest_steps(edges: DataFrame, seeds: DataFrame, buckets: int | None = None)
     root = new_work_path(spark, "search")
 
     def bucketed(nodes: DataFrame, name: str) -> DataFrame:
-        """Distinct rows, each bucket in one task."""
-        return nodes.withColumn("bucket", _bucket(F.col(name), buckets)).repartition("bucket").distinct()
+        """Rows with their bucket, each bucket in one task."""
+        return nodes.withColumn("bucket", _bucket(F.col(name), buckets)).repartition("bucket")
 
     bucketed(edges, "src").write.partitionBy("bucket").parquet(f"{root}/edges")
     flows = spark.read.schema("src string, dst string, bucket int").parquet(f"{root}/edges")
-    frontier, n = _saved(bucketed(seeds.select("node"), "node"))
+    frontier, n = _saved(bucketed(seeds.select("node").distinct(), "node"))
     hops = 0
     while n or not hops:
         frontier.withColumn("hops", F.lit(hops)).write.mode("append").partitionBy("bucket").parquet(f"{root}/reached")
         reached = spark.read.schema("node string, hops int, bucket int").parquet(f"{root}/reached")
         # The filters keep everything; with them Spark reads only the buckets that the broadcast side names.
         newest = _sent(frontier.filter("bucket >= 0").withColumnRenamed("node", "src"), n)
-        following, n = _saved(bucketed(flows.join(newest, ["bucket", "src"]).select(F.col("dst").alias("node")), "node"))
+        spenders = flows.join(newest, ["bucket", "src"]).select(F.col("dst").alias("node"))
+        following, n = _saved(bucketed(spenders, "node").distinct())
         if n:
             looked_up = _sent(following.filter("bucket >= 0"), n)
             known = reached.join(looked_up, ["bucket", "node"], "left_semi").select("bucket", "node")

@@ -163,3 +163,13 @@ def test_search_with_cycles_repeated_edges_and_unknown_seeds(spark):
     seeds = spark.createDataFrame([("b",), ("b",), ("q",)], "node string")
     assert _rows(tracing.fewest_steps(edges, seeds, buckets=3), 1) == {("b",): (0,), ("q",): (0,), ("c",): (1,), ("a",): (2,), ("d",): (2,)}
     assert tracing.fewest_steps(edges, seeds.limit(0)).count() == 0
+
+
+def test_search_deals_many_edges_over_several_buckets(spark, monkeypatch, scratch_dir):
+    monkeypatch.setattr(tracing, "new_work_path", lambda spark, name: f"{scratch_dir}/{name}")
+    node = F.col("id").cast("string")
+    edges = spark.range(2_000_000).select(node.alias("src"), F.concat(F.lit("to "), node).alias("dst"))
+    seeds = spark.createDataFrame([("7",)], "node string")
+    assert _rows(tracing.fewest_steps(edges, seeds), 1) == {("7",): (0,), ("to 7",): (1,)}
+    per_bucket = spark.read.parquet(f"{scratch_dir}/search/edges").groupBy("bucket").count().collect()
+    assert sum(r["count"] for r in per_bucket) == 2_000_000 and max(r["count"] for r in per_bucket) < 1_000_000
