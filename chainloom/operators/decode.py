@@ -3,9 +3,9 @@
 The byte walk runs once per block inside ``mapInArrow``; everything after it
 (exploding transactions, hashing ids, classifying scripts, grouping) is
 JVM-side Column work.  Input batches are bounded by
-``spark.sql.execution.arrow.maxBytesPerBatch`` (64 MB by default) and output
-batches are cut by payload bytes, so a task never holds more than a bounded
-slice of blocks in Python.
+``spark.sql.execution.arrow.maxBytesPerBatch`` (4 MB unless the session sets
+it) and output batches are cut by payload bytes, so a task never holds more
+than a small slice of blocks in Python, however large its input is.
 
 Header-only questions do not need Python at all:
 :func:`decode_block_headers` reads the 80 header bytes with ``unhex``,
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from chainloom import schemas
 from chainloom.functions.codec import INT64_MAX, INT64_MIN, DecodeError, decode_block, hex_to_bytes, split_frames
+from chainloom.session import map_in_small_batches
 
 # Flush an Arrow batch once this many payload bytes were decoded into it.
 BATCH_BYTES = 16 * 1024 * 1024
@@ -298,7 +299,7 @@ def decode_lines(lines: DataFrame, partitions: int | None = None, occurrence_ids
     seq = F.monotonically_increasing_id() if occurrence_ids else F.lit(0).cast("long")
     df = lines.select("path", "value").withColumn("seq", seq)
     df = _dealt(df, partitions)
-    return df.mapInArrow(_decoder(True), schemas.DECODED).withColumn(
+    return map_in_small_batches(df, _decoder(True), schemas.DECODED).withColumn(
         "time", F.timestamp_seconds("time_s")
     )
 
@@ -313,7 +314,7 @@ def decode_frames(frames: DataFrame, partitions: int | None = None) -> DataFrame
         "path", F.col("frame_index").cast("long").alias("seq"), "payload"
     )
     df = _dealt(df, partitions)
-    return df.mapInArrow(_decoder(False), schemas.DECODED).withColumn(
+    return map_in_small_batches(df, _decoder(False), schemas.DECODED).withColumn(
         "time", F.timestamp_seconds("time_s")
     )
 
@@ -324,7 +325,7 @@ def decode_files(files: DataFrame) -> DataFrame:
     Gives the rows of :func:`decode_frames` and, for each file that failed as
     a whole, one with the reason in ``error`` and ``FAILED_FILE`` as ``seq``.
     """
-    decoded = files.select("path", "content").mapInArrow(_decode_files, schemas.DECODED)
+    decoded = map_in_small_batches(files.select("path", "content"), _decode_files, schemas.DECODED)
     return decoded.withColumn("time", F.timestamp_seconds("time_s"))
 
 
@@ -339,7 +340,7 @@ def summarize_lines(lines: DataFrame, partitions: int | None = None, occurrence_
     seq = F.monotonically_increasing_id() if occurrence_ids else F.lit(0).cast("long")
     df = lines.select("path", "value").withColumn("seq", seq)
     df = _dealt(df, partitions)
-    return df.mapInArrow(_summarizer(True), schemas.SUMMARY).withColumn("time", F.timestamp_seconds("time_s"))
+    return map_in_small_batches(df, _summarizer(True), schemas.SUMMARY).withColumn("time", F.timestamp_seconds("time_s"))
 
 
 def summarize_frames(frames: DataFrame, partitions: int | None = None) -> DataFrame:
@@ -348,7 +349,7 @@ def summarize_frames(frames: DataFrame, partitions: int | None = None) -> DataFr
         "path", F.col("frame_index").cast("long").alias("seq"), "payload"
     )
     df = _dealt(df, partitions)
-    return df.mapInArrow(_summarizer(False), schemas.SUMMARY).withColumn("time", F.timestamp_seconds("time_s"))
+    return map_in_small_batches(df, _summarizer(False), schemas.SUMMARY).withColumn("time", F.timestamp_seconds("time_s"))
 
 
 def decode_blocks(df: DataFrame, partitions: int | None = None) -> DataFrame:

@@ -8,8 +8,10 @@ executors, so staged tables survive the loss of any one of them.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -48,6 +50,23 @@ def materialize(df):
     return df.checkpoint(eager=True)
 
 
+BATCH_KEY = "spark.sql.execution.arrow.maxBytesPerBatch"
+#: Bytes that a Python worker gets at a time.  Spark's own 64 MB are held twice while the next batch arrives.
+INPUT_BATCH = "4m"
+
+
+def map_in_small_batches(df: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` whose workers get small batches, unless the session names a size itself.
+
+    Blocks are large rows, so Spark's limit of 10,000 rows does not bound
+    them, and a worker's memory would follow the size of its task's input.
+    """
+    spark = df.sparkSession
+    if spark.conf.get(BATCH_KEY, None) is None:
+        spark.conf.set(BATCH_KEY, INPUT_BATCH)
+    return df.mapInArrow(function, schema)
+
+
 _SHIPPED: set[str] = set()
 
 

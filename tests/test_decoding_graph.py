@@ -2,10 +2,12 @@
 
 import datetime
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from chainloom.operators import decode, flatten, framing, graph
 from chainloom.plans.decoding import ingest_counts
+from chainloom.session import map_in_small_batches
 from chainloom.sources import shards
 from fixtures import GENESIS, GENESIS_HASH, SEGWIT, SEGWIT_HASH, frame
 
@@ -198,3 +200,19 @@ def test_block_summaries_agree_with_full_decoding(spark, data_root):
         assert sorted(chain.coinbase_rewards(decode.good_blocks(full)).collect()) == sorted(
             chain.coinbase_rewards(decode.good_blocks(summary)).collect()
         )
+
+
+def _batch_bytes(spark, column):
+    """Bytes of each batch that Python gets of 64 rows of half a megabyte in one task."""
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"n": [batch.nbytes]})
+
+    rows = spark.range(0, 64, 1, 1).select(F.repeat(F.lit("0"), 500_000).alias(column))
+    return [r.n for r in map_in_small_batches(rows, sizes, "n long").collect()]
+
+
+def test_python_gets_large_rows_in_small_batches(spark):
+    sizes = _batch_bytes(spark, "value")
+    assert sum(sizes) >= 32_000_000 and max(sizes) < 6_000_000
