@@ -24,8 +24,8 @@ from chainloom import schemas
 from chainloom.functions.codec import INT64_MAX, INT64_MIN, DecodeError, decode_block, hex_to_bytes, split_frames
 from chainloom.session import map_in_small_batches
 
-# Flush an Arrow batch once this many payload bytes were decoded into it.
-BATCH_BYTES = 16 * 1024 * 1024
+# Flush an Arrow batch once this many payload bytes were decoded into it; as Python objects they take about ten times that.
+BATCH_BYTES = 2 * 1024 * 1024
 
 _INPUT_T = pa.struct(
     [

@@ -216,3 +216,11 @@ def _batch_bytes(spark, column):
 def test_python_gets_large_rows_in_small_batches(spark):
     sizes = _batch_bytes(spark, "value")
     assert sum(sizes) >= 32_000_000 and max(sizes) < 6_000_000
+
+
+def test_decoded_blocks_leave_python_in_small_batches():
+    size = len(SEGWIT) // 2
+    n = 20_000_000 // size
+    lines = pa.RecordBatch.from_pydict({"path": ["a"] * n, "seq": list(range(n)), "value": [SEGWIT] * n})
+    out = list(decode._decoder(True)(iter([lines])))
+    assert sum(b.num_rows for b in out) == n and max(b.num_rows for b in out) * size < 3_000_000
