@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from chainloom import schemas
 from chainloom.functions.codec import MAGIC, DecodeError, decode_block, split_frames
+from chainloom.session import map_in_small_batches
 
 _FRAMES_ARROW = pa.schema(
     [
@@ -157,7 +158,7 @@ def block_file_report(files: DataFrame) -> DataFrame:
     Files are independent, so this is a single map over the file scan: no
     shuffle, no join, and each file's content is read once.
     """
-    return files.select("path", "content").mapInArrow(_report_of_batches, FILE_REPORT)
+    return map_in_small_batches(files.select("path", "content"), _report_of_batches, FILE_REPORT)
 
 
 def _blocks_of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -198,7 +199,7 @@ def find_blocks(files: DataFrame) -> DataFrame:
     decode.  ``extracted`` tells whether :func:`split_block_frames` gives it;
     if not, ``payload`` holds its bytes.
     """
-    return files.select("path", "content").mapInArrow(_blocks_of_batches, FOUND_BLOCKS)
+    return map_in_small_batches(files.select("path", "content"), _blocks_of_batches, FOUND_BLOCKS)
 
 
 def lost_blocks(found: DataFrame) -> DataFrame:
@@ -215,7 +216,7 @@ def split_block_frames(files: DataFrame) -> DataFrame:
     Columns: path, frame_index (from 0), offset (of the frame's magic),
     payload.  Failed files give no rows; see :func:`route_file_results`.
     """
-    return files.select("path", "content").mapInArrow(_frames_of_batches, schemas.FRAMES)
+    return map_in_small_batches(files.select("path", "content"), _frames_of_batches, schemas.FRAMES)
 
 
 def route_file_results(files: DataFrame) -> DataFrame:
@@ -226,9 +227,7 @@ def route_file_results(files: DataFrame) -> DataFrame:
     2^31 or more.  ``end_offset`` is where the last frame ends (0 without
     frames, null when failed).
     """
-    return files.select("path", "content").mapInArrow(
-        _results_of_batches, schemas.FILE_RESULTS
-    )
+    return map_in_small_batches(files.select("path", "content"), _results_of_batches, schemas.FILE_RESULTS)
 
 
 def failed_files(results: DataFrame) -> DataFrame:
