@@ -75,12 +75,16 @@ def read_bad_blocks(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_graph_by_label(elements: DataFrame, path: str) -> None:
-    """Each element's JSON as one text line in a folder per label."""
-    elements.select("json", "label").write.partitionBy("label").mode("overwrite").text(path)
+    """Each element's JSON as one line of gzip text in a folder per label.
+
+    Documents repeat their property names and ids, so compressed they take a
+    fraction of the space.
+    """
+    elements.select("json", "label").write.partitionBy("label").mode("overwrite").text(path, compression="gzip")
 
 
 def replace_shard_graphs(elements: DataFrame, path: str, shards: DataFrame) -> None:
-    """Replace all elements of the given ``shards``, and of no other, in a folder per label and shard.
+    """Replace all elements of the given ``shards``, and of no other, in gzip text in a folder per label and shard.
 
     Every label of every shard gets an empty line, so that what an earlier
     version of the shard left under a label is replaced too;
@@ -88,7 +92,7 @@ def replace_shard_graphs(elements: DataFrame, path: str, shards: DataFrame) -> N
     """
     labels = F.explode(F.array(*map(F.lit, LABELS))).alias("label")
     emptied = shards.select(F.lit("").alias("json"), labels, "shard")
-    _replace(elements.select("json", "label", "shard").unionByName(emptied), ["label", "shard"], path).text(path)
+    _replace(elements.select("json", "label", "shard").unionByName(emptied), ["label", "shard"], path).text(path, compression="gzip")
 
 
 def _replace(rows: DataFrame, parts: list[str], path: str) -> DataFrameWriter:

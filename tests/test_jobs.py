@@ -221,3 +221,15 @@ def test_command_line_stream_and_dispatch(spark, scratch_dir, capsys):
     capsys.readouterr()
     main(["dispatch-shards", listing, f"{scratch_dir}/items"])
     assert json.loads(capsys.readouterr().out.strip().splitlines()[-1]) == {"published": 1}
+
+
+def test_graphs_are_stored_compressed(spark, scratch_dir):
+    elements = spark.range(20_000).select(F.format_string('{"Id":"%d","Data":{}}', "id").alias("json"), F.lit("tx").alias("label"))
+    sinks.write_graph_by_label(elements, f"{scratch_dir}/graph")
+    shard = elements.withColumn("shard", F.lit("a.gz"))
+    sinks.replace_shard_graphs(shard, f"{scratch_dir}/shards", shard.select("shard").distinct())
+    for name in ("graph", "shards"):
+        stored = [os.path.join(at, f) for at, _, files in os.walk(f"{scratch_dir}/{name}/label=tx") for f in files if f.startswith("part-")]
+        assert sum(map(os.path.getsize, stored)) < 20_000 * 10
+        read = sinks.read_graph_by_label(spark, f"{scratch_dir}/{name}")
+        assert sorted(read.select("json").collect()) == sorted(elements.select("json").collect())
