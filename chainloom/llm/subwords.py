@@ -58,7 +58,8 @@ def _make_encoder(tokenizer_path: str) -> Callable[[str | None], np.ndarray]:
     tokens = list(dict.fromkeys([*signs, *map("".join, merged)]))
     as_bytes = {ord(sign): byte for byte, sign in enumerate(signs)}
     ranks = {token.translate(as_bytes).encode("latin-1"): rank for rank, token in enumerate(tokens)}
-    bpe = Encoding(tokenizer_path, pat_str=_PIECE, mergeable_ranks=ranks, special_tokens={})
+    # Without any special token tiktoken looks for one at every character, which takes as long as all the rest.
+    bpe = Encoding(tokenizer_path, pat_str=_PIECE, mergeable_ranks=ranks, special_tokens={"<|unused|>": len(ranks)})
     ids = np.array([model["vocab"][token] for token in tokens], "<u4")
 
     def encode(text: str | None) -> np.ndarray:

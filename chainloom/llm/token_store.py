@@ -72,17 +72,16 @@ def _roughly_frequent(symbols: np.ndarray, frequent: int) -> np.ndarray:
 
 def _frequent(symbols: np.ndarray, frequent: int) -> np.ndarray:
     """As before, by exact counts: whatever else is left out, the most frequent pair is replaced wherever it occurs."""
-    places = np.arange(len(symbols) - 1)
-    alike = symbols[:-1] == symbols[1:]
-    run_start = np.maximum.accumulate(np.where(alike, 0, places + 1))
-    slot = (symbols[:-1] * np.uint32(2654435761) + symbols[1:] * np.uint32(40503)) >> np.uint32(12)
-    usable = (np.bincount(slot, minlength=1 << 20) >= frequent)[slot]  # pairs in other slots cannot be frequent
-    usable &= ~alike | ((places - run_start) % 2 == 0)  # every second place of a run of one symbol
+    slot = (symbols[:-1] * np.uint32(2654435761) + symbols[1:] * np.uint32(40503)) >> np.uint32(14)
+    usable = (np.bincount(slot, minlength=1 << 18) >= frequent)[slot]  # pairs in other slots cannot be frequent
+    alike = np.flatnonzero(symbols[:-1] == symbols[1:])
+    run_start = np.maximum.accumulate(np.where(np.diff(alike, prepend=-2) > 1, alike, 0))
+    usable[alike[(alike - run_start) % 2 == 1]] = False  # every second place of a run of one symbol
     pairs = (symbols[:-1][usable].astype(np.uint64) << np.uint64(32)) | symbols[1:][usable]
     _, pair, counts = np.unique(pairs, return_inverse=True, return_counts=True)
-    rank = np.empty(len(counts), int)
+    rank = np.empty(len(counts), np.int32)
     rank[np.argsort(counts, kind="stable")] = np.arange(1, len(counts) + 1)
-    weight = np.zeros(len(symbols) + 1, int)
+    weight = np.zeros(len(symbols) + 1, np.int32)
     weight[1:-1][usable] = np.where(counts >= frequent, rank, 0)[pair]
     own = weight[1:-1]
     return np.flatnonzero((own > weight[:-2]) & (own > weight[2:]))

@@ -34,6 +34,6 @@ def word_bpe():
 #: Invented texts: null, empty, white space of several kinds, special tokens spelled out, other scripts, one long text.
 ODD_TEXTS = [
     None, "", " ", "  ", "a", "a", "a  b", " a\n b \t c", "\n\nx  \n y ", "a\x1cb \x1c !\x1c !", "x　y\xa0 z\x85a",
-    "<|endoftext|> hi <|startoftext|>x", "it's WE'LL 'S '", "ΣΑΣ İstanbul é \xdf",
+    "<|endoftext|> hi <|startoftext|>x", "a <|unused|> b", "it's WE'LL 'S '", "ΣΑΣ İstanbul é \xdf",
     "\U0001f600\U0001f600 東京 123 4,5  ", "ha " * 30_000, "x" * 2_000,
 ]

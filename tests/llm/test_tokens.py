@@ -2,16 +2,18 @@
 
 import itertools
 import random
+import timeit
 import zlib
 from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from chainloom.llm import packing, token_store, trie_bpe
-from chainloom.llm.subwords import encoder
+from chainloom.llm.subwords import _PIECE, encoder
 
 from .conftest import ODD_TEXTS
 
@@ -23,6 +25,17 @@ def test_cached_encoder_equals_library(byte_bpe, sample_docs):
         assert encode(text).tolist() == library.encode(text or "", add_special_tokens=False).ids
 
 
+def test_encoder_takes_no_time_for_special_tokens(byte_bpe):
+    word = " international"
+    ranks = {bytes([b]): b for b in range(256)} | {word.encode(): 256}
+    plain, encode, text = Encoding("words", pat_str=_PIECE, mergeable_ranks=ranks, special_tokens={}), encoder(byte_bpe), word * 20_000
+
+    def seconds(run):
+        return min(timeit.repeat(lambda: run(text), number=1, repeat=7))
+
+    assert seconds(encode) < 2 * seconds(plain.encode_ordinary)
+
+
 def test_trie_encoding_equals_library(word_bpe, make_docs, sample_docs):
     rng = random.Random(0)
     words = ["".join(rng.choice("abeinorst'é1 ") for _ in range(rng.randint(1, 14))) for _ in range(3000)]
