@@ -285,7 +285,9 @@ def _dealt(df: DataFrame, partitions: int | None) -> DataFrame:
     return df.repartition(partitions) if partitions else df
 
 
-def decode_lines(lines: DataFrame, partitions: int | None = None, occurrence_ids: bool = True) -> DataFrame:
+def decode_lines(
+    lines: DataFrame, partitions: int | None = None, occurrence_ids: bool = True, by_shard: bool = False
+) -> DataFrame:
     """Decode hex shard lines (``path``, ``value``) into the ``DECODED`` table.
 
     Each line gets a ``seq`` id that tells repeated lines apart; good lines
@@ -294,11 +296,12 @@ def decode_lines(lines: DataFrame, partitions: int | None = None, occurrence_ids
     (``seq`` is then 0), since those don't apply to an unbounded input.
 
     Tasks follow the splits of the input.  Where those are few and large,
-    ``partitions`` deals the lines over that many tasks first.
+    ``partitions`` deals the lines over that many tasks first; ``by_shard``
+    brings the lines of each shard together, a large shard's in several tasks.
     """
     seq = F.monotonically_increasing_id() if occurrence_ids else F.lit(0).cast("long")
     df = lines.select("path", "value").withColumn("seq", seq)
-    df = _dealt(df, partitions)
+    df = df.hint("rebalance", "path") if by_shard else _dealt(df, partitions)
     return map_in_small_batches(df, _decoder(True), schemas.DECODED).withColumn(
         "time", F.timestamp_seconds("time_s")
     )

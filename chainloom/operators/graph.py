@@ -368,11 +368,12 @@ def graph_elements(
     )
 
 
-def element_counts(blocks: DataFrame) -> DataFrame:
+def element_counts(blocks: DataFrame, *by: str) -> DataFrame:
     """Elements that :func:`graph_elements` gives for these blocks under each of the nine labels, without making them.
 
     Each block's numbers follow from the lengths of its lists, so blocks are
-    read once and one row per task is shuffled.
+    read once and one row per task is shuffled.  ``by`` names columns to count
+    apart, such as ``path``.
     """
 
     def total(size: Callable[[Column], Column]) -> Column:
@@ -381,7 +382,7 @@ def element_counts(blocks: DataFrame) -> DataFrame:
     def addressed(tx: Column) -> Column:
         return F.size(F.filter(tx["outputs"], lambda o: C.script_type(o["script"]).isin("p2pk", "p2pkh")))
 
-    sums = blocks.agg(
+    sums = blocks.groupBy(*by).agg(
         F.count("*").alias("block"),
         F.sum(F.size("txs")).alias("tx"),
         total(lambda t: F.when(C.is_coinbase(t["inputs"]), 0).otherwise(F.size(t["inputs"]))).alias("spent"),
@@ -390,7 +391,7 @@ def element_counts(blocks: DataFrame) -> DataFrame:
     )
     source = {"PREVIOUS": "block", "MINED_IN": "tx", "SPENT": "spent", "PRODUCED": "txout", "LOCKED_AT": "address"}
     rows = (F.struct(F.lit(k).alias("label"), F.coalesce(source.get(k, k), F.lit(0)).alias("n")) for k in LABELS)
-    return sums.select(F.inline(F.array(*rows)))
+    return sums.select(*by, F.inline(F.array(*rows)))
 
 
 def count_by_label(elements: DataFrame) -> DataFrame:

@@ -132,6 +132,17 @@ def blocks_to_compact_nodes(files: DataFrame, output: str, errors: str, n: int =
     sinks.write_compact_nodes(compact_nodes(decode.good_blocks(_decode_and_report(files, errors))), output, n)
 
 
+def replace_shards(blocks: DataFrame, output: str, done: DataFrame, graph_name: str = graph.GRAPH_NAME) -> None:
+    """Write the graph of good blocks by label and shard; what ``output`` held of the shards ``done`` goes.
+
+    Elements keep the shard they came from, so each shard's output is
+    replaced on its own.
+    """
+    elements = graph.graph_elements(blocks, graph_name, carry=("path",)).withColumnRenamed("path", "shard")
+    filled = graph.element_counts(blocks, "path").filter("n > 0").select("label", F.col("path").alias("shard"))
+    sinks.replace_shard_graphs(elements, output, done, filled)
+
+
 def queue_build_graph(messages: DataFrame, lines: DataFrame, out: GraphOutput,
                       prefix: str = shards.DEFAULT_PREFIX, graph_name: str = graph.GRAPH_NAME) -> dict:
     """Convert the shards named by a work queue.
@@ -147,17 +158,14 @@ def queue_build_graph(messages: DataFrame, lines: DataFrame, out: GraphOutput,
     """
     delivered = messages.select(F.col("shard").alias("path")).filter(shards.is_selected_shard(F.col("path"), prefix)).distinct()
     chosen = shards.scan_hex_shards(lines, prefix).join(delivered, "path", "left_semi")
-    decoded = materialize(decode.decode_lines(chosen))
+    # Lines are small beside their documents, so a shard is brought together before it is decoded.
+    decoded = materialize(decode.decode_lines(chosen, by_shard=True))
     bad = decoded.filter(F.col("error").isNotNull()).select(
         "path", F.col("bad_value").alias("value"), "error", F.col("path").alias("shard")
     )
     done = delivered.withColumnRenamed("path", "shard")
     sinks.replace_bad_blocks(bad, out.bad_blocks, done)
-    # Elements keep the shard they came from, so each shard's output is
-    # replaced on its own.
-    elements = graph.graph_elements(decode.good_blocks(decoded), graph_name, carry=("path",))
-    elements = elements.withColumnRenamed("path", "shard")
-    sinks.replace_shard_graphs(elements, out.elements, done)
+    replace_shards(decode.good_blocks(decoded), out.elements, done, graph_name)
     counts = delivered.join(ingest_counts(decoded), "path", "left").fillna(0)
     return _write_counts(counts, out.report, sinks.replace_report_lines)
 

@@ -83,26 +83,35 @@ def write_graph_by_label(elements: DataFrame, path: str) -> None:
     elements.select("json", "label").write.partitionBy("label").mode("overwrite").text(path, compression="gzip")
 
 
-def replace_shard_graphs(elements: DataFrame, path: str, shards: DataFrame) -> None:
+def replace_shard_graphs(elements: DataFrame, path: str, shards: DataFrame, filled: DataFrame | None = None) -> None:
     """Replace all elements of the given ``shards``, and of no other, in gzip text in a folder per label and shard.
 
-    Every label of every shard gets an empty line, so that what an earlier
-    version of the shard left under a label is replaced too;
-    :func:`read_graph_by_label` leaves those lines out.
+    Labels without elements get an empty line in every shard, so that what an
+    earlier version of the shard left there is replaced too;
+    :func:`read_graph_by_label` leaves those lines out.  ``filled`` (``label``,
+    ``shard``) tells where there are elements; without it every label gets
+    that line, in a file of its own.
+
+    Documents are many times larger than the blocks they come from, so they
+    are written where they are made, without a shuffle.  Every task writes its
+    own file for each shard it holds: bring the blocks of a shard together first.
     """
     labels = F.explode(F.array(*map(F.lit, LABELS))).alias("label")
-    emptied = shards.select(F.lit("").alias("json"), labels, "shard")
-    _replace(elements.select("json", "label", "shard").unionByName(emptied), ["label", "shard"], path).text(path, compression="gzip")
+    emptied = shards.select(labels, "shard")
+    if filled is not None:
+        emptied = emptied.join(filled, ["label", "shard"], "left_anti")
+    emptied = emptied.select(F.lit("").alias("json"), "label", "shard").coalesce(1)
+    rows = elements.select("json", "label", "shard").unionByName(emptied)
+    _replacing(rows, ["label", "shard"]).text(path, compression="gzip")
 
 
 def _replace(rows: DataFrame, parts: list[str], path: str) -> DataFrameWriter:
     """Writer that replaces the partitions found in ``rows``; few files each, a large partition in several."""
-    return (
-        rows.hint("rebalance", *parts)
-        .write.partitionBy(*parts)
-        .mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-    )
+    return _replacing(rows.hint("rebalance", *parts), parts)
+
+
+def _replacing(rows: DataFrame, parts: list[str]) -> DataFrameWriter:
+    return rows.write.partitionBy(*parts).mode("overwrite").option("partitionOverwriteMode", "dynamic")
 
 
 def read_graph_by_label(spark: SparkSession, path: str) -> DataFrame:

@@ -233,3 +233,24 @@ def test_graphs_are_stored_compressed(spark, scratch_dir):
         assert sum(map(os.path.getsize, stored)) < 20_000 * 10
         read = sinks.read_graph_by_label(spark, f"{scratch_dir}/{name}")
         assert sorted(read.select("json").collect()) == sorted(elements.select("json").collect())
+
+
+def test_documents_of_shards_are_written_where_they_are_made(spark, scratch_dir):
+    """A shuffle by shard would leave one file: each of three tasks writes its own, and only labels without elements get an empty one."""
+    elements = spark.range(0, 300, 1, 3).selectExpr("concat('{\"Id\":', id, '}') AS json", "'tx' AS label", "'a.gz' AS shard")
+    sinks.replace_shard_graphs(
+        elements, f"{scratch_dir}/g", elements.select("shard").distinct(), elements.select("label", "shard").distinct()
+    )
+    files = {at.split("label=")[1].split("/")[0]: sum(n.startswith("part-") for n in names)
+             for at, _, names in os.walk(f"{scratch_dir}/g") if "shard=" in at}
+    assert files == {label: 3 if label == "tx" else 1 for label in graph.LABELS}
+    assert sinks.read_graph_by_label(spark, f"{scratch_dir}/g").count() == 300
+
+
+def test_a_shard_is_brought_together_before_its_graph_is_written(spark, scratch_dir):
+    lines = spark.createDataFrame([(f"output/{k % 2}.gz", SEGWIT) for k in range(40)], "path string, value string").repartition(5)
+    out = jobs.GraphOutput(f"{scratch_dir}/g", f"{scratch_dir}/bad", f"{scratch_dir}/report")
+    jobs.queue_build_graph(lines.select(F.col("path").alias("shard")), lines, out)
+    files = [n for _, _, names in os.walk(out.elements) for n in names if n.startswith("part-")]
+    assert len(files) == 2 * len(graph.LABELS)
+    assert sinks.read_graph_by_label(spark, out.elements).filter("label = 'block'").count() == 40
