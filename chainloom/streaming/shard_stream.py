@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chainloom.operators import decode, flatten, graph, ledger
 from chainloom.plans.decoding import ingest_counts
+from chainloom.plans.jobs import replace_shards
 from chainloom.sources import shards, sinks
 
 
@@ -82,8 +83,7 @@ def stream_graph(
             )
             done = decoded.select(F.col("path").alias("shard")).distinct()
             sinks.replace_bad_blocks(bad, bad_blocks, done)
-            elements = graph.graph_elements(decode.good_blocks(decoded), graph_name, carry=("path",))
-            sinks.replace_shard_graphs(elements.withColumnRenamed("path", "shard"), output, done)
+            replace_shards(decode.good_blocks(decoded), output, done, graph_name)
         finally:
             decoded.unpersist()
 
