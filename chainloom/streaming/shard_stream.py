@@ -1,9 +1,9 @@
 """Streaming jobs over arriving shards.
 
 Inputs are streaming DataFrames of shard lines (``path``, ``value``) in
-which every file carries whole shards, so each shard is converted inside one
-micro-batch.  :func:`read_shard_stream` makes one from a folder of gzip text
-shards.
+which every micro-batch carries whole shards; a large shard may come in
+several files of it.  :func:`read_shard_stream` makes one from a folder of
+gzip text shards, a file each.
 
 Exactly-once output comes from idempotent writes: each micro-batch writes
 partitions that only it owns (its shards, or its batch id) with dynamic
